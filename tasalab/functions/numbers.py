@@ -38,7 +38,7 @@ def human_size(c) -> Column:
     b = _col(c).cast("long")
     k = (F.when(b < 1024, 0).when(b < 1024 ** 2, 1).when(b < 1024 ** 3, 2)
          .when(b < 1024 ** 4, 3).otherwise(4))
-    d = F.shiftleft(F.lit(1).cast("long"), k * 10)
+    d = F.element_at(F.array(*[F.lit(1024 ** i).cast("long") for i in range(len(SIZE_UNITS))]), k + 1)
     num = b * 10
     r = F.pmod(num, d)
     q = ((num - r) / d).cast("long")

@@ -188,3 +188,147 @@ def run_consolidation(spark: SparkSession, root: str, out: str | None = None) ->
         f"{out}/inscritos_limpios")
     consolidate_modelling_table(spark, root).write.parquet(f"{out}/tabla_modelado")
     return {k: f"{out}/{k}" for k in ("serie_limpia", "inscritos_limpios", "tabla_modelado")}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each statement states what the job of the same name returns; tests compare them.
+
+CLEAN_RATE_SERIES_SQL = """
+WITH raw AS (
+    SELECT area, row_no, anio, mes,
+           CASE WHEN isnan(tasa_desocupacion) THEN NULL ELSE tasa_desocupacion END AS td,
+           CASE WHEN isnan(tasa_ocupacion) THEN NULL ELSE tasa_ocupacion END AS tob,
+           CASE WHEN isnan(tasa_global_participacion) THEN NULL ELSE tasa_global_participacion END AS tgp
+    FROM rate_series
+),
+dedup AS (
+    SELECT * FROM raw
+    QUALIFY row_number() OVER (PARTITION BY area, anio, mes ORDER BY row_no) = 1
+),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY area ORDER BY anio, mes) AS pos
+    FROM dedup
+),
+masked AS (
+    SELECT area, anio, mes, pos,
+           CASE WHEN td BETWEEN 5 AND 25 THEN td END AS td,
+           CASE WHEN tob BETWEEN 45 AND 70 THEN tob END AS tob,
+           CASE WHEN tgp BETWEEN 55 AND 80 THEN tgp END AS tgp,
+           bool_or(td IS NOT NULL AND td NOT BETWEEN 5 AND 25) OVER (PARTITION BY area) AS td_gate,
+           bool_or(tob IS NOT NULL AND tob NOT BETWEEN 45 AND 70) OVER (PARTITION BY area) AS tob_gate,
+           bool_or(tgp IS NOT NULL AND tgp NOT BETWEEN 55 AND 80) OVER (PARTITION BY area) AS tgp_gate
+    FROM firsts
+),
+bounds AS (
+    SELECT *,
+           last_value(CASE WHEN td IS NOT NULL THEN pos END IGNORE NULLS) OVER w_before AS td_p0,
+           last_value(td IGNORE NULLS) OVER w_before AS td_v0,
+           first_value(CASE WHEN td IS NOT NULL THEN pos END IGNORE NULLS) OVER w_after AS td_p1,
+           first_value(td IGNORE NULLS) OVER w_after AS td_v1,
+           last_value(CASE WHEN tob IS NOT NULL THEN pos END IGNORE NULLS) OVER w_before AS tob_p0,
+           last_value(tob IGNORE NULLS) OVER w_before AS tob_v0,
+           first_value(CASE WHEN tob IS NOT NULL THEN pos END IGNORE NULLS) OVER w_after AS tob_p1,
+           first_value(tob IGNORE NULLS) OVER w_after AS tob_v1,
+           last_value(CASE WHEN tgp IS NOT NULL THEN pos END IGNORE NULLS) OVER w_before AS tgp_p0,
+           last_value(tgp IGNORE NULLS) OVER w_before AS tgp_v0,
+           first_value(CASE WHEN tgp IS NOT NULL THEN pos END IGNORE NULLS) OVER w_after AS tgp_p1,
+           first_value(tgp IGNORE NULLS) OVER w_after AS tgp_v1
+    FROM masked
+    WINDOW w_before AS (PARTITION BY area ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w_after AS (PARTITION BY area ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+filled AS (
+    SELECT area, anio, mes, pos,
+           CASE WHEN td IS NOT NULL OR NOT td_gate THEN td
+                WHEN td_p1 IS NULL THEN td_v0
+                ELSE td_v0 + (td_v1 - td_v0) * (pos - td_p0) / (td_p1 - td_p0) END AS tasa_desocupacion,
+           CASE WHEN tob IS NOT NULL OR NOT tob_gate THEN tob
+                WHEN tob_p1 IS NULL THEN tob_v0
+                ELSE tob_v0 + (tob_v1 - tob_v0) * (pos - tob_p0) / (tob_p1 - tob_p0) END AS tasa_ocupacion,
+           CASE WHEN tgp IS NOT NULL OR NOT tgp_gate THEN tgp
+                WHEN tgp_p1 IS NULL THEN tgp_v0
+                ELSE tgp_v0 + (tgp_v1 - tgp_v0) * (pos - tgp_p0) / (tgp_p1 - tgp_p0) END AS tasa_global_participacion
+    FROM bounds
+)
+SELECT area, make_date(anio, mes, 1) AS fecha, anio, mes, CAST((mes - 1) // 3 + 1 AS INTEGER) AS trimestre,
+       tasa_desocupacion, tasa_ocupacion, tasa_global_participacion,
+       round(tasa_desocupacion - lag(tasa_desocupacion, 12) OVER (PARTITION BY area ORDER BY pos), 2)
+           AS variacion_anual_td
+FROM filled
+"""
+
+ANNUAL_CHANGE_BY_MONTH_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL})
+SELECT c.area, c.fecha, c.tasa_desocupacion,
+       round(c.tasa_desocupacion - p.tasa_desocupacion, 2) AS variacion_anual_mes
+FROM clean c
+LEFT JOIN clean p ON p.area = c.area AND p.fecha = c.fecha - INTERVAL 12 MONTH
+"""
+
+SERIES_LAGS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL})
+SELECT area, fecha, tasa_desocupacion,
+       lag(tasa_desocupacion, 1) OVER w AS td_lag1, lag(tasa_desocupacion, 2) OVER w AS td_lag2,
+       lag(tasa_desocupacion, 3) OVER w AS td_lag3, lag(tasa_desocupacion, 12) OVER w AS td_lag12
+FROM clean
+WINDOW w AS (PARTITION BY area ORDER BY fecha)
+"""
+
+ROLLING_MEANS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL})
+SELECT area, fecha,
+       round(avg(tasa_desocupacion) OVER (PARTITION BY area ORDER BY fecha ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 3)
+           AS td_ma3,
+       round(avg(tasa_desocupacion) OVER (PARTITION BY area ORDER BY fecha ROWS BETWEEN 5 PRECEDING AND CURRENT ROW), 3)
+           AS td_ma6
+FROM clean
+"""
+
+LATEST_MONTHS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area ORDER BY fecha DESC) AS back
+    FROM clean
+)
+SELECT area, CAST(count(*) OVER (PARTITION BY area) - back + 1 AS INTEGER) AS orden, fecha,
+       tasa_desocupacion, tasa_ocupacion, tasa_global_participacion
+FROM ranked
+WHERE back <= 6
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+raw AS (SELECT area, count(*) AS filas_crudas FROM rate_series GROUP BY area),
+cov AS (
+    SELECT area, count(*) AS filas, min(fecha) AS primera, max(fecha) AS ultima
+    FROM clean GROUP BY area
+)
+SELECT r.area, r.filas_crudas, c.filas, c.primera, c.ultima,
+       CAST(date_diff('month', c.primera, c.ultima) + 1 - c.filas AS INTEGER) AS meses_faltantes
+FROM raw r LEFT JOIN cov c USING (area)
+"""
+
+SEASONAL_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL})
+SELECT area, mes, avg(tasa_desocupacion) AS td_promedio, count(tasa_desocupacion) AS n
+FROM clean
+WHERE tasa_desocupacion IS NOT NULL
+GROUP BY area, mes
+"""
+
+RANGE_VIOLATIONS_SQL = """
+WITH ranges(indicador, minimo, maximo) AS (
+    VALUES ('tasa_desocupacion', 5.0, 25.0), ('tasa_ocupacion', 45.0, 70.0), ('tasa_global_participacion', 55.0, 80.0)
+),
+vals AS (
+    SELECT 'tasa_desocupacion' AS indicador, tasa_desocupacion AS v FROM rate_series
+    UNION ALL SELECT 'tasa_ocupacion', tasa_ocupacion FROM rate_series
+    UNION ALL SELECT 'tasa_global_participacion', tasa_global_participacion FROM rate_series
+)
+SELECT r.indicador, CAST(r.minimo AS DOUBLE) AS minimo, CAST(r.maximo AS DOUBLE) AS maximo,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS evaluados,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v) AND (v < r.minimo OR v > r.maximo)) AS violaciones
+FROM ranges r JOIN vals USING (indicador)
+GROUP BY r.indicador, r.minimo, r.maximo
+"""

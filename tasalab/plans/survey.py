@@ -65,3 +65,41 @@ def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse's declared constraints checked on the loaded labour fact."""
     return quality.constraint_violations(load_microdata_fact(spark, root), departments(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+LOAD_MICRODATA_FACT_SQL = """
+SELECT p.person_id, p.source_file,
+       CAST(CAST(substr(p.source_file, 6, 4) AS INTEGER) * 100 + coalesce(p.mes, 1) AS INTEGER) AS id_periodo,
+       d.codigo_dane AS id_departamento,
+       CASE p.p6020 WHEN 1 THEN 'Hombre' WHEN 2 THEN 'Mujer' ELSE 'Sin dato' END AS sexo,
+       CASE WHEN p.p6040 BETWEEN 15 AND 28 THEN '15-28' WHEN p.p6040 BETWEEN 29 AND 45 THEN '29-45'
+            WHEN p.p6040 >= 46 THEN '46-65+' END AS grupo_edad,
+       CASE p.clase WHEN 1 THEN 'Cabecera' WHEN 2 THEN 'Resto' ELSE 'Sin dato' END AS zona,
+       CAST(p.p6210 AS VARCHAR) AS nivel_educativo, CAST(p.rama2d AS VARCHAR) AS rama_actividad,
+       CAST(p.p6430 AS VARCHAR) AS posicion_ocupacional,
+       CASE WHEN isnan(p.inglabo) THEN NULL ELSE p.inglabo END AS ingreso_laboral,
+       'GEIH' AS fuente
+FROM survey_persons p
+LEFT JOIN departments d
+  ON d.codigo_dane = CASE WHEN length(CAST(p.dpto AS VARCHAR)) >= 2 THEN CAST(p.dpto AS VARCHAR)
+                          ELSE lpad(CAST(p.dpto AS VARCHAR), 2, '0') END
+WHERE p.source_file LIKE 'geih/2024/%' OR p.source_file LIKE 'geih/2025/%'
+"""
+
+RESPONDENT_COUNTS_BY_GROUP_SQL = f"""
+WITH fact AS ({LOAD_MICRODATA_FACT_SQL})
+SELECT id_periodo, id_departamento, sexo, grupo_edad, zona, count(*) AS filas,
+       count(ingreso_laboral) AS con_ingreso
+FROM fact
+GROUP BY id_periodo, id_departamento, sexo, grupo_edad, zona
+"""
+
+DUPLICATE_COUNT_SQL = """
+WITH n AS (SELECT count(*) AS filas FROM survey_persons),
+d AS (SELECT count(*) AS distintas FROM (SELECT DISTINCT * FROM survey_persons))
+SELECT n.filas, n.filas - d.distintas AS duplicados, d.distintas
+FROM n, d
+"""

@@ -1,12 +1,13 @@
 """Per-series forecasting: additive Holt-Winters by grid search, hold-out scoring,
 forecast bands, and a trend-plus-Fourier model with a Holt-Winters fallback.
 
-Holt-Winters runs entirely inside Spark SQL.  Each series is gathered once as a
-month-ordered array (bounded by the calendar); every parameter set of the grid
-is evaluated by an ``aggregate`` fold over that array inside ``transform``, and
-``array_min`` picks the least rounded squared error with ties to the smaller
-alpha, beta and gamma.  Work is therefore parallel across series with no join,
-no cross product and no Python worker.
+Each series is gathered once as a month-ordered array (one value per calendar
+month, so its size is bounded by the calendar, never by the data volume); the
+gathering is a map-side partial ``collect_list`` followed by one shuffle on the
+series key.  The Holt-Winters recursion is then run by ``mapInPandas`` over
+those one-row-per-series batches: numpy evaluates every parameter set of the
+grid at once as a vector, so a series costs one pass over its months.  No join,
+no cross product, and series are spread over all tasks.
 
 The recursion (period m):
     f_t = l_(t-1) + b_(t-1) + s_(t-m)
@@ -14,12 +15,14 @@ The recursion (period m):
     b_t = b (l_t - l_(t-1)) + (1 - b) b_(t-1)
     s_t = g (y_t - l_(t-1) - b_(t-1)) + (1 - g) s_(t-m)
 started from l_m = mean of the first season, b_m = (mean of the second season
-- l_m) / m and s_i = y_i - l_m.
+- l_m) / m and s_i = y_i - l_m.  The chosen parameters have the least squared
+error rounded to 8 decimals, ties to the smaller alpha, then beta, then gamma.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,53 +36,111 @@ from tasalab.functions import round_clip
 TD = "tasa_desocupacion"
 
 
-def _d(x: float) -> str:
-    return f"{float(x)!r}D"
+def _seq_sum(x: np.ndarray) -> float:
+    """Left-to-right sum (as a SQL fold adds), not numpy's pairwise sum."""
+    return float(np.cumsum(x)[-1]) if len(x) else 0.0
 
 
-def grid_sql(alphas=presets.HW_ALPHAS, betas=presets.HW_BETAS, gammas=presets.HW_GAMMAS) -> str:
-    items = [f"named_struct('a', {_d(a)}, 'b', {_d(b)}, 'g', {_d(g)})" for a in alphas for b in betas for g in gammas]
-    return "array(" + ", ".join(items) + ")"
+def holt_winters_grid(y: np.ndarray, m: int, alphas: np.ndarray, betas: np.ndarray, gammas: np.ndarray):
+    """Run the recursion over ``y`` for every parameter set (a[i], b[i], g[i]) at once.
 
-
-def _init_sql(y: str, m: int) -> str:
-    l0 = f"(aggregate(slice({y}, 1, {m}), 0D, (acc, x) -> acc + x) / {m})"
-    l2 = f"(aggregate(slice({y}, {m + 1}, {m}), 0D, (acc, x) -> acc + x) / {m})"
-    return (f"named_struct('l', {l0}, 'b', ({l2} - {l0}) / {m}, "
-            f"'s', transform(slice({y}, 1, {m}), x -> x - {l0}))")
-
-
-def _fold_sql(y: str, n: str, init: str, a: str, b: str, g: str, m: int, keep_fitted: bool) -> str:
-    """SQL of the Holt-Winters fold over y_(m+1)..y_n, returning the final state."""
-    fitted = "st.l + st.b + st.s[0]"
-    level = f"{a} * (yt - st.s[0]) + (1D - {a}) * (st.l + st.b)"
-    start = f"named_struct('l', {init}.l, 'b', {init}.b, 's', {init}.s, 'sse', 0D"
-    step = (f"named_struct('l', {level}, "
-            f"'b', {b} * (({level}) - st.l) + (1D - {b}) * st.b, "
-            f"'s', concat(slice(st.s, 2, {m - 1}), array({g} * (yt - st.l - st.b) + (1D - {g}) * st.s[0])), "
-            f"'sse', st.sse + (yt - ({fitted})) * (yt - ({fitted}))")
-    if keep_fitted:
-        start += ", 'f', cast(array() as array<double>)"
-        step += f", 'f', concat(st.f, array({fitted}))"
-    return f"aggregate(slice({y}, {m + 1}, {n} - {m}), {start}), (st, yt) -> {step}))"
-
-
-def _fit_columns(df: DataFrame, y: str, n: str, prefix: str, m: int, grid: str) -> DataFrame:
-    """Add ``<prefix>_best`` (chosen parameters and final state) and ``<prefix>_fitted``."""
-    init = f"{prefix}_init"
-    ok = f"{n} >= {2 * m}"
-    df = df.withColumn(init, F.expr(f"CASE WHEN {ok} THEN {_init_sql(y, m)} END"))
-    runs = f"transform({grid}, p -> named_struct('p', p, 'st', {_fold_sql(y, n, init, 'p.a', 'p.b', 'p.g', m, False)}))"
-    ranked = (f"transform({runs}, r -> named_struct('sse_r', round(r.st.sse, 8), 'a', r.p.a, 'b', r.p.b, "
-              f"'g', r.p.g, 'sse', r.st.sse, 'l', r.st.l, 'tr', r.st.b, 's', r.st.s))")
-    df = df.withColumn(f"{prefix}_best", F.expr(f"CASE WHEN {ok} THEN array_min({ranked}) END"))
-    best = f"{prefix}_best"
-    chosen = _fold_sql(y, n, init, f"{best}.a", f"{best}.b", f"{best}.g", m, True)
-    return df.withColumn(f"{prefix}_fitted", F.expr(f"CASE WHEN {ok} THEN ({chosen}).f END"))
-
-
-def _forecast_sql(best: str, steps: str, m: int) -> str:
-    return f"transform(sequence(1, {steps}), k -> {best}.l + k * {best}.tr + {best}.s[(k - 1) % {m}])"
+    Returns (sse, level, trend, season, fitted): ``sse`` of shape (G,), final
+    level and trend (G,), the last ``m`` seasonal terms oldest first (G, m) and
+    the one-step fitted values for t = m+1..n (G, n-m).
+    """
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    a, b, g = (np.asarray(v, dtype=float) for v in (alphas, betas, gammas))
+    count = len(a)
+    l0 = _seq_sum(y[:m]) / m
+    b0 = (_seq_sum(y[m:2 * m]) / m - l0) / m
+    level = np.full(count, l0)
+    trend = np.full(count, b0)
+    season = np.tile(y[:m] - l0, (count, 1))
+    sse = np.zeros(count)
+    fitted = np.empty((count, max(n - m, 0)))
+    for t in range(m, n):
+        slot = t % m
+        s_old = season[:, slot]
+        base = level + trend
+        f = base + s_old
+        fitted[:, t - m] = f
+        err = y[t] - f
+        sse = sse + err * err
+        new_level = a * (y[t] - s_old) + (1.0 - a) * base
+        new_trend = b * (new_level - level) + (1.0 - b) * trend
+        season[:, slot] = g * (y[t] - level - trend) + (1.0 - g) * s_old
+        level, trend = new_level, new_trend
+    return sse, level, trend, np.roll(season, -(n % m), axis=1), fitted
+
+
+def _grid_arrays(alphas, betas, gammas):
+    mesh = [(a, b, g) for a in alphas for b in betas for g in gammas]
+    return tuple(np.array(v, dtype=float) for v in zip(*mesh))
+
+
+def choose_holt_winters(y: np.ndarray, m: int, grid) -> dict:
+    """Fit every grid point to ``y`` and keep the best (rounded sse, then smaller a, b, g)."""
+    a, b, g = grid
+    sse, level, trend, season, fitted = holt_winters_grid(y, m, a, b, g)
+    sse_r = np.floor(sse * 1e8 + 0.5) / 1e8
+    i = int(np.lexsort((g, b, a, sse_r))[0])
+    return {"a": float(a[i]), "b": float(b[i]), "g": float(g[i]), "sse": float(sse[i]), "l": float(level[i]),
+            "tr": float(trend[i]), "s": season[i].tolist(), "fitted": fitted[i]}
+
+
+def forecast_path(model: dict, steps: int, m: int) -> np.ndarray:
+    """l_n + k b_n + s_(n+k-m) for k = 1..steps."""
+    k = np.arange(1, steps + 1, dtype=float)
+    s = np.asarray(model["s"], dtype=float)
+    return model["l"] + k * model["tr"] + s[(np.arange(steps)) % m]
+
+
+def _mean_sd(x: np.ndarray, ddof: int) -> float | None:
+    if len(x) - ddof <= 0:
+        return None
+    mean = _seq_sum(x) / len(x)
+    return math.sqrt(_seq_sum((x - mean) * (x - mean)) / (len(x) - ddof))
+
+
+MODEL_FIELDS = [
+    T.StructField("n", T.IntegerType()), T.StructField("n_train", T.IntegerType()),
+    T.StructField("n_test", T.IntegerType()), T.StructField("estado", T.StringType()),
+    *[T.StructField(f"full_{k}", T.DoubleType()) for k in ("a", "b", "g", "sse", "l", "tr")],
+    T.StructField("full_s", T.ArrayType(T.DoubleType())),
+    T.StructField("full_fitted", T.ArrayType(T.DoubleType())),
+    T.StructField("forecast", T.ArrayType(T.DoubleType())),
+    T.StructField("test_actual", T.ArrayType(T.DoubleType())),
+    T.StructField("test_forecast", T.ArrayType(T.DoubleType())),
+    T.StructField("mae_raw", T.DoubleType()), T.StructField("rmse_raw", T.DoubleType()),
+    T.StructField("resid_sd", T.DoubleType()), T.StructField("forecast_sd", T.DoubleType()),
+]
+
+
+MODEL_NAMES = [f.name for f in MODEL_FIELDS]
+
+
+def _model_row(y: np.ndarray, m: int, grid, ratio: float, horizon: int) -> dict:
+    n = len(y)
+    n_train = int(math.floor(n * ratio))
+    row = dict.fromkeys(MODEL_NAMES)
+    row |= {"n": n, "n_train": n_train, "n_test": n - n_train, "estado": "ok" if n >= 2 * m else "serie_corta",
+           "test_actual": y[n_train:].tolist()}
+    if n >= 2 * m:
+        full = choose_holt_winters(y, m, grid)
+        fc = forecast_path(full, horizon, m)
+        resid = y[m:] - full["fitted"]
+        row.update({f"full_{k}": full[k] for k in ("a", "b", "g", "sse", "l", "tr")})
+        row.update(full_s=full["s"], full_fitted=full["fitted"].tolist(), forecast=fc.tolist(),
+                   resid_sd=_mean_sd(resid, 0), forecast_sd=_mean_sd(fc, 1))
+    if n_train >= 2 * m:
+        train = choose_holt_winters(y[:n_train], m, grid)
+        tf = forecast_path(train, n - n_train, m)
+        e = y[n_train:] - tf
+        row.update(test_forecast=tf.tolist(),
+                   mae_raw=_seq_sum(np.abs(e)) / len(e) if len(e) else None,
+                   rmse_raw=math.sqrt(_seq_sum(e * e) / len(e)) if len(e) else None)
+    return row
 
 
 def series_arrays(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "fecha", value: str = TD) -> DataFrame:
@@ -87,43 +148,37 @@ def series_arrays(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "
     pts = F.array_sort(F.collect_list(F.struct(F.col(ds).alias("ds"), F.col(value).cast("double").alias("y"))))
     return (clean.where(F.col(value).isNotNull()).groupBy(*keys).agg(pts.alias("_pts"))
             .select(*keys, F.transform("_pts", lambda p: p["y"]).alias("_y"),
-                    F.transform("_pts", lambda p: p["ds"]).alias("_ds"))
-            .withColumn("n", F.size("_y").cast("int")))
+                    F.transform("_pts", lambda p: p["ds"]).alias("_ds")))
 
 
 def holt_winters_models(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "fecha", value: str = TD,
-                        period: int = presets.SEASON_LENGTH, grid: str | None = None, ratio: float = 0.8,
+                        period: int = presets.SEASON_LENGTH, grid=None, ratio: float = 0.8,
                         horizon: int = presets.HORIZON) -> DataFrame:
     """The full model row per series: fit on all points and on the training share, with forecasts.
 
     Columns used by the projections below: ``_y``, ``_ds``, ``n``, ``full_best``,
-    ``full_fitted``, ``train_best``, ``n_train``, ``n_test``, ``estado``.
+    ``full_fitted``, ``n_train``, ``n_test``, ``estado``, ``forecast``,
+    ``test_forecast``, ``test_actual``, ``mae_raw``, ``rmse_raw``, ``resid_sd``,
+    ``forecast_sd``, ``ultima_fecha``.
     """
+    keys = list(keys)
     m = period
-    grid = grid or grid_sql()
-    df = series_arrays(clean, keys, ds, value)
-    df = df.withColumn("n_train", F.floor(F.col("n") * ratio).cast("int")).withColumn(
-        "n_test", (F.col("n") - F.col("n_train")).cast("int"))
-    df = df.withColumn("_ytr", F.expr("slice(_y, 1, greatest(n_train, 1))"))
-    df = _fit_columns(df, "_y", "n", "full", m, grid)
-    df = _fit_columns(df, "_ytr", "n_train", "train", m, grid)
-    df = df.withColumn("estado", F.when(F.col("n") >= 2 * m, "ok").otherwise("serie_corta"))
-    df = df.withColumn("forecast", F.expr(f"CASE WHEN n >= {2 * m} THEN {_forecast_sql('full_best', str(horizon), m)} END"))
-    df = df.withColumn("test_forecast", F.expr(
-        f"CASE WHEN n_train >= {2 * m} THEN {_forecast_sql('train_best', 'n_test', m)} END"))
-    df = df.withColumn("test_actual", F.expr("slice(_y, n_train + 1, n_test)"))
-    df = df.withColumn("_e", F.expr("zip_with(test_actual, test_forecast, (a, f) -> a - f)"))
-    df = df.withColumn("mae_raw", F.expr("aggregate(_e, 0D, (acc, x) -> acc + abs(x)) / n_test"))
-    df = df.withColumn("rmse_raw", F.expr("sqrt(aggregate(_e, 0D, (acc, x) -> acc + x * x) / n_test)"))
-    df = df.withColumn("_res", F.expr(f"CASE WHEN n >= {2 * m} THEN "
-                                      f"zip_with(slice(_y, {m + 1}, n - {m}), full_fitted, (a, f) -> a - f) END"))
-    df = df.withColumn("_rmean", F.expr("aggregate(_res, 0D, (acc, x) -> acc + x) / size(_res)"))
-    df = df.withColumn("resid_sd", F.expr("sqrt(aggregate(_res, 0D, (acc, x) -> acc + (x - _rmean) * (x - _rmean)) "
-                                          "/ size(_res))"))
-    df = df.withColumn("_fmean", F.expr("aggregate(forecast, 0D, (acc, x) -> acc + x) / size(forecast)"))
-    df = df.withColumn("forecast_sd", F.expr(
-        "sqrt(aggregate(forecast, 0D, (acc, x) -> acc + (x - _fmean) * (x - _fmean)) / (size(forecast) - 1))"))
-    return df.withColumn("ultima_fecha", F.element_at("_ds", -1))
+    grid = grid or _grid_arrays(presets.HW_ALPHAS, presets.HW_BETAS, presets.HW_GAMMAS)
+    arrays = series_arrays(clean, keys, ds, value)
+    schema = T.StructType(list(arrays.schema.fields) + MODEL_FIELDS)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [_model_row(np.asarray(y, dtype=float), m, grid, ratio, horizon) for y in pdf["_y"]]
+            model = pd.DataFrame(rows, columns=MODEL_NAMES, index=pdf.index, dtype=object)
+            yield pd.concat([pdf, model], axis=1)
+
+    fitted = arrays.mapInPandas(fit, schema)
+    ok = F.col("estado") == "ok"
+    best = F.struct(*[F.col(f"full_{k}").alias(k) for k in ("a", "b", "g", "sse", "l", "tr", "s")])
+    return fitted.select(*keys, "_y", "_ds", *[f.name for f in MODEL_FIELDS if not f.name.startswith("full_")],
+                         F.when(ok, best).alias("full_best"), "full_fitted",
+                         F.element_at("_ds", -1).alias("ultima_fecha"))
 
 
 def holt_winters_fit(models: DataFrame, keys: Sequence[str] = ("area",)) -> DataFrame:
@@ -148,12 +203,17 @@ def holt_winters_fitted(models: DataFrame, keys: Sequence[str] = ("area",),
             .select(*keys, "fecha", "y", "ajustado", (F.col("y") - F.col("ajustado")).alias("residuo")))
 
 
-def holt_winters_forecast(models: DataFrame, keys: Sequence[str] = ("area",)) -> DataFrame:
-    """Point forecasts for steps 1..h after each series' last month."""
+def _forecast_rows(models: DataFrame, keys: Sequence[str], *carry) -> DataFrame:
+    """One row per forecast step of each fitted series, carrying per-series columns along (no join)."""
     return (models.where(F.col("estado") == "ok")
-            .select(*keys, "ultima_fecha", F.posexplode("forecast").alias("_i", "td_predicha"))
+            .select(*keys, "ultima_fecha", *carry, F.posexplode("forecast").alias("_i", "td_predicha"))
             .select(*keys, (F.col("_i") + 1).cast("int").alias("paso"),
-                    F.add_months("ultima_fecha", F.col("_i") + 1).alias("fecha"), "td_predicha"))
+                    F.add_months("ultima_fecha", F.col("_i") + 1).alias("fecha"), "td_predicha", *carry))
+
+
+def holt_winters_forecast(models: DataFrame, keys: Sequence[str] = ("area",)) -> DataFrame:
+    """Point forecasts for steps 1..h after each series' last month."""
+    return _forecast_rows(models, keys)
 
 
 def forecast_from_models(models: DataFrame, horizon: int, keys: Sequence[str] = ("area",),
@@ -185,41 +245,45 @@ def forecast_errors(models: DataFrame, keys: Sequence[str] = ("area",), period:
                     (F.col("rmse_raw") <= rmse_limit).alias("cumple_rmse")))
 
 
-def _band(df: DataFrame, point: str, width, keys: Sequence[str]) -> DataFrame:
+def _band(df: DataFrame, point: str, width, keys: Sequence[str], *carry: str) -> DataFrame:
     return df.select(*keys, "paso", "fecha", F.round(point, 2).alias("td_predicha"),
                      F.round(F.col(point) - width, 2).alias("td_lower"),
-                     F.round(F.col(point) + width, 2).alias("td_upper"))
+                     F.round(F.col(point) + width, 2).alias("td_upper"), *carry)
 
 
 def interval_residual(models: DataFrame, keys: Sequence[str] = ("area",), z: float = presets.Z_90) -> DataFrame:
     """Point +- z times the population deviation of in-sample residuals (a 90% band for z = 1.645)."""
-    fc = holt_winters_forecast(models, keys).join(models.select(*keys, "resid_sd"), list(keys))
-    return _band(fc, "td_predicha", F.col("resid_sd") * z, keys)
+    return _band(_forecast_rows(models, keys, "resid_sd"), "td_predicha", F.col("resid_sd") * z, keys)
 
 
 def interval_spread(models: DataFrame, keys: Sequence[str] = ("area",), z: float = presets.Z_90) -> DataFrame:
     """Point +- z times the sample deviation of the forecast values themselves (same width on every step)."""
-    fc = holt_winters_forecast(models, keys).join(models.select(*keys, "forecast_sd"), list(keys))
-    return _band(fc, "td_predicha", F.col("forecast_sd") * z, keys)
+    return _band(_forecast_rows(models, keys, "forecast_sd"), "td_predicha", F.col("forecast_sd") * z, keys)
 
 
-def interval_mae(models: DataFrame, keys: Sequence[str] = ("area",), z: float = presets.Z_90) -> DataFrame:
-    """Point +- z times the series' hold-out MAE (as reported, rounded to 4)."""
-    err = forecast_errors(models, keys).select(*keys, "mae")
-    fc = holt_winters_forecast(models, keys).join(err, list(keys))
-    return _band(fc, "td_predicha", F.col("mae") * z, keys)
+def interval_mae(models: DataFrame, keys: Sequence[str] = ("area",), period: int = presets.SEASON_LENGTH,
+                 z: float = presets.Z_90) -> DataFrame:
+    """Point +- z times the series' hold-out MAE (as reported, rounded to 4); series without a score get none."""
+    scored = models.where(F.col("n_train") >= 2 * period).withColumn("_mae", F.round("mae_raw", 4))
+    return _band(_forecast_rows(scored, keys, "_mae"), "td_predicha", F.col("_mae") * z, keys)
 
 
 def publish_forecast(models: DataFrame, run_ts, keys: Sequence[str] = ("area",), z: float = presets.Z_90,
-                     modelo: str = "holt_winters") -> DataFrame:
-    """The published forecast: residual band limited to 0..100, hold-out metrics, model name and run time."""
-    band = interval_residual(models, keys, z)
-    err = forecast_errors(models, keys).select(*keys, "mae", "rmse")
-    return (band.join(err, list(keys))
-            .select(*keys, "fecha", round_clip("td_predicha").alias("td_predicha"),
-                    round_clip("td_lower").alias("td_lower"), round_clip("td_upper").alias("td_upper"),
-                    "mae", "rmse", F.lit(modelo).alias("modelo"),
-                    F.lit(run_ts).cast("timestamp").alias("fecha_generado")))
+                     modelo: str = "holt_winters", period: int = presets.SEASON_LENGTH) -> DataFrame:
+    """The published forecast: residual band limited to 0..100, hold-out metrics, model name and run time.
+
+    Only series with both a full fit and a hold-out score are published.  The
+    band, metrics and forecast all come from the same model row, so this is one
+    pass over the models.
+    """
+    scored = (models.where(F.col("n_train") >= 2 * period)
+              .withColumn("mae", F.round("mae_raw", 4)).withColumn("rmse", F.round("rmse_raw", 4)))
+    band = _band(_forecast_rows(scored, keys, "resid_sd", "mae", "rmse"), "td_predicha",
+                 F.col("resid_sd") * z, keys, "mae", "rmse")
+    return band.select(*keys, "fecha", round_clip("td_predicha").alias("td_predicha"),
+                       round_clip("td_lower").alias("td_lower"), round_clip("td_upper").alias("td_upper"),
+                       "mae", "rmse", F.lit(modelo).alias("modelo"),
+                       F.lit(run_ts).cast("timestamp").alias("fecha_generado"))
 
 
 def short_series(models: DataFrame, keys: Sequence[str] = ("area",), period: int = presets.SEASON_LENGTH) -> DataFrame:

@@ -103,3 +103,33 @@ d AS (SELECT count(*) AS distintas FROM (SELECT DISTINCT * FROM survey_persons))
 SELECT n.filas, n.filas - d.distintas AS duplicados, d.distintas
 FROM n, d
 """
+
+DESCRIBE_INCOME_BY_DEPARTMENT_SQL = f"""
+WITH fact AS ({LOAD_MICRODATA_FACT_SQL})
+SELECT id_departamento, count(ingreso_laboral) AS n,
+       round(avg(ingreso_laboral), 2) AS media, round(stddev_samp(ingreso_laboral), 2) AS desviacion,
+       round(min(ingreso_laboral), 2) AS minimo,
+       round(quantile_cont(ingreso_laboral, 0.25), 2) AS q1,
+       round(quantile_cont(ingreso_laboral, 0.5), 2) AS mediana,
+       round(quantile_cont(ingreso_laboral, 0.75), 2) AS q3,
+       round(max(ingreso_laboral), 2) AS maximo
+FROM fact
+GROUP BY id_departamento
+"""
+
+INCOME_BOX_STATS_SQL = f"""
+WITH fact AS ({LOAD_MICRODATA_FACT_SQL}),
+vals AS (SELECT id_departamento, ingreso_laboral AS v FROM fact WHERE ingreso_laboral IS NOT NULL),
+q AS (
+    SELECT id_departamento, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS mediana,
+           quantile_cont(v, 0.75) AS q3
+    FROM vals GROUP BY id_departamento
+),
+fences AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.id_departamento, f.q1, f.mediana, f.q3, f.iqr,
+       min(v.v) FILTER (WHERE v.v >= f.lo) AS bigote_inferior,
+       max(v.v) FILTER (WHERE v.v <= f.hi) AS bigote_superior,
+       count(*) FILTER (WHERE v.v < f.lo OR v.v > f.hi) AS atipicos
+FROM fences f JOIN vals v ON v.id_departamento IS NOT DISTINCT FROM f.id_departamento
+GROUP BY f.id_departamento, f.q1, f.mediana, f.q3, f.iqr
+"""

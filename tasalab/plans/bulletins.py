@@ -96,3 +96,27 @@ def series_from_fact(fact: DataFrame) -> DataFrame:
     rows = fact.where((F.col("sexo") == "Total") & (F.col("zona") == "Total") & F.col("tasa_desocupacion").isNotNull())
     return rows.select("domain", month_start(F.floor(F.col("id_periodo") / 100), F.pmod("id_periodo", F.lit(100)))
                        .alias("ds"), F.col("tasa_desocupacion").alias("y"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+BULLETIN_PERIODS_SQL = """
+WITH paths AS (SELECT DISTINCT path FROM bulletin_pages),
+named AS (
+    SELECT path, string_split(path, '/')[-1] AS fuente_archivo,
+           regexp_extract(string_split(path, '/')[-1], '^(?i)bol-geih-([a-z]{3})([0-9]{4})\\.pdf', 1) AS mmm,
+           regexp_extract(string_split(path, '/')[-1], '^(?i)bol-geih-([a-z]{3})([0-9]{4})\\.pdf', 2) AS yyyy
+    FROM paths
+),
+coded AS (
+    SELECT *, list_position(['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic'],
+                            lower(mmm)) AS m
+    FROM named
+)
+SELECT path, fuente_archivo,
+       CASE WHEN m IS NOT NULL AND m > 0 THEN CAST(yyyy AS INTEGER) END AS anio,
+       CASE WHEN m IS NOT NULL AND m > 0 THEN CAST(m AS INTEGER) END AS mes,
+       coalesce(m > 0, false) AS valido
+FROM coded
+"""

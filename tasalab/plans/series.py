@@ -332,3 +332,121 @@ SELECT r.indicador, CAST(r.minimo AS DOUBLE) AS minimo, CAST(r.maximo AS DOUBLE)
 FROM ranges r JOIN vals USING (indicador)
 GROUP BY r.indicador, r.minimo, r.maximo
 """
+
+_RATES_LONG = """
+    SELECT area, fecha, 'tasa_desocupacion' AS indicador, tasa_desocupacion AS valor FROM clean
+    UNION ALL SELECT area, fecha, 'tasa_ocupacion', tasa_ocupacion FROM clean
+    UNION ALL SELECT area, fecha, 'tasa_global_participacion', tasa_global_participacion FROM clean
+"""
+
+INDICATOR_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+long AS ({_RATES_LONG}),
+last AS (SELECT area, max(fecha) AS fecha FROM clean GROUP BY area)
+SELECT l.area, l.indicador, round(min(l.valor), 2) AS minimo, round(max(l.valor), 2) AS maximo,
+       round(avg(l.valor), 2) AS promedio,
+       round(max(CASE WHEN l.fecha = t.fecha THEN l.valor END), 2) AS ultimo
+FROM long l JOIN last t USING (area)
+GROUP BY l.area, l.indicador
+"""
+
+def _mean_half_up(x: str, digits: int = 2) -> str:
+    """SQL for the exact mean of DECIMAL(30,12) ``x`` rounded half away from zero (integer arithmetic)."""
+    units = f"CAST(sum({x}) * 1000000000000 AS HUGEINT)"
+    den = f"(CAST(count({x}) AS HUGEINT) * 1000000000000)"
+    scale = 10 ** digits
+    return (f"CAST(sign({units}) * ((2 * {scale} * abs({units}) + {den}) // (2 * {den})) AS DOUBLE) / {scale}")
+
+
+DESCRIBE_RATES_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+long AS ({_RATES_LONG}),
+exact AS (SELECT area, indicador, valor, CAST(valor AS DECIMAL(30, 12)) AS x FROM long)
+SELECT area, indicador, count(x) AS n, {_mean_half_up("x")} AS media,
+       round(stddev_samp(valor), 2) AS desviacion, CAST(round(min(x), 2) AS DOUBLE) AS minimo,
+       CAST(round(quantile_cont(x, 0.25), 2) AS DOUBLE) AS q1,
+       CAST(round(quantile_cont(x, 0.5), 2) AS DOUBLE) AS mediana,
+       CAST(round(quantile_cont(x, 0.75), 2) AS DOUBLE) AS q3, CAST(round(max(x), 2) AS DOUBLE) AS maximo
+FROM exact
+GROUP BY area, indicador
+"""
+
+RATE_CORRELATION_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+pairs AS (
+    SELECT area, 'tasa_desocupacion' AS variable_1, 'tasa_ocupacion' AS variable_2,
+           tasa_desocupacion AS x, tasa_ocupacion AS y FROM clean
+    UNION ALL SELECT area, 'tasa_desocupacion', 'tasa_global_participacion', tasa_desocupacion,
+           tasa_global_participacion FROM clean
+    UNION ALL SELECT area, 'tasa_ocupacion', 'tasa_global_participacion', tasa_ocupacion,
+           tasa_global_participacion FROM clean
+),
+both_present AS (SELECT * FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL),
+grouped AS (
+    SELECT area, variable_1, variable_2, count(*) AS n, corr(y, x) AS r,
+           min(x) = max(x) OR min(y) = max(y) AS constante
+    FROM both_present GROUP BY area, variable_1, variable_2
+),
+keys AS (SELECT DISTINCT area, variable_1, variable_2 FROM pairs)
+SELECT k.area, k.variable_1, k.variable_2, coalesce(g.n, 0) AS n,
+       CASE WHEN g.n >= 2 AND NOT g.constante THEN g.r END AS r
+FROM keys k LEFT JOIN grouped g USING (area, variable_1, variable_2)
+"""
+
+PERIOD_GROUP_DESCRIPTIVES_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+td AS (SELECT area, anio, tasa_desocupacion AS v FROM clean WHERE tasa_desocupacion IS NOT NULL),
+samples AS (
+    SELECT area, 'A' AS grupo, avg(v) AS valor FROM td WHERE anio BETWEEN 2015 AND 2024 GROUP BY area, anio
+    UNION ALL SELECT area, 'B', v FROM td WHERE anio BETWEEN 2023 AND 2024
+    UNION ALL SELECT area, 'C', v FROM td WHERE anio BETWEEN 2025 AND 2026
+)
+SELECT area, grupo, count(*) AS n, avg(valor) AS media, stddev_samp(valor) AS desviacion,
+       min(valor) AS minimo, max(valor) AS maximo
+FROM samples
+GROUP BY area, grupo
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+ranked AS (
+    SELECT area, fecha, row_number() OVER (PARTITION BY area ORDER BY fecha) AS posicion,
+           count(*) OVER (PARTITION BY area) AS n
+    FROM clean WHERE tasa_desocupacion IS NOT NULL
+)
+SELECT area, fecha, CAST(posicion AS INTEGER) AS posicion,
+       CASE WHEN posicion <= floor(CAST(0.8 AS DOUBLE) * n) THEN 'train' ELSE 'test' END AS split_ratio,
+       CASE WHEN posicion > n - greatest(6, floor(CAST(0.2 AS DOUBLE) * n)) THEN 'test' ELSE 'train' END
+           AS split_min_test
+FROM ranked
+"""
+
+INTERPOLATE_GAPS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+span AS (SELECT area, min(fecha) AS primera, max(fecha) AS ultima FROM clean GROUP BY area),
+months AS (
+    SELECT area, CAST(unnest(generate_series(CAST(primera AS TIMESTAMP), CAST(ultima AS TIMESTAMP),
+                                             INTERVAL 1 MONTH)) AS DATE) AS fecha
+    FROM span
+),
+grid AS (
+    SELECT m.area, m.fecha, c.tasa_desocupacion AS v,
+           year(m.fecha) * 12 + month(m.fecha) AS idx
+    FROM months m LEFT JOIN clean c USING (area, fecha)
+),
+bounds AS (
+    SELECT *,
+           last_value(CASE WHEN v IS NOT NULL THEN idx END IGNORE NULLS) OVER w_before AS p0,
+           last_value(v IGNORE NULLS) OVER w_before AS v0,
+           first_value(CASE WHEN v IS NOT NULL THEN idx END IGNORE NULLS) OVER w_after AS p1,
+           first_value(v IGNORE NULLS) OVER w_after AS v1
+    FROM grid
+    WINDOW w_before AS (PARTITION BY area ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w_after AS (PARTITION BY area ORDER BY idx ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT area, fecha,
+       CASE WHEN v IS NOT NULL THEN v WHEN v0 IS NULL THEN NULL WHEN v1 IS NULL THEN v0
+            ELSE v0 + (v1 - v0) * (idx - p0) / (p1 - p0) END AS td,
+       v IS NULL AS imputado
+FROM bounds
+"""

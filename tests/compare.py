@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,17 +24,22 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (str, bytes, bool, int)):
+        return v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "isoformat"):
-        return str(pd.Timestamp(v).date()) if not hasattr(v, "hour") or pd.Timestamp(v).time().isoformat() == "00:00:00" else str(v)
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
-    if pd.isna(v) if not isinstance(v, (str, bytes, bool)) else False:
-        return None
-    return v.item() if hasattr(v, "item") else v
+        ts = pd.Timestamp(v)
+        return str(ts.date()) if ts.time().isoformat() == "00:00:00" else ts.isoformat()
+    return v
 
 
 def _rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:

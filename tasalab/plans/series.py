@@ -9,6 +9,7 @@ from tasalab import presets
 from tasalab.operators import enrolment as enr
 from tasalab.operators import quality, series, stats
 from tasalab.plans.common import table, work_folder
+from tasalab.plans.enrolment import CLEAN_ENROLMENT_SQL
 from tasalab.sources.sinks import write_json
 
 KEYS = ["area"]
@@ -450,3 +451,40 @@ SELECT area, fecha,
        v IS NULL AS imputado
 FROM bounds
 """
+
+FUTURE_PERIODS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+last AS (SELECT area, max(fecha) AS ultima FROM clean GROUP BY area)
+SELECT area, CAST(paso AS INTEGER) AS paso, CAST(ultima + to_months(CAST(paso AS INTEGER)) AS DATE) AS fecha
+FROM last, range(1, 7) AS steps(paso)
+"""
+
+FEATURE_MATRIX_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+feats AS (
+    SELECT area, fecha, mes, tasa_desocupacion,
+           lag(tasa_desocupacion, 1) OVER w AS td_lag1, lag(tasa_desocupacion, 2) OVER w AS td_lag2,
+           lag(tasa_desocupacion, 3) OVER w AS td_lag3, lag(tasa_desocupacion, 12) OVER w AS td_lag12,
+           round(avg(tasa_desocupacion) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 3) AS td_ma3,
+           round(avg(tasa_desocupacion) OVER (w ROWS BETWEEN 5 PRECEDING AND CURRENT ROW), 3) AS td_ma6,
+           variacion_anual_td
+    FROM clean
+    WINDOW w AS (PARTITION BY area ORDER BY fecha)
+)
+SELECT area, fecha, tasa_desocupacion, td_lag1, td_lag2, td_lag3, td_lag12, td_ma3, td_ma6, variacion_anual_td,
+       mes = 2 AS mes_2, mes = 3 AS mes_3, mes = 4 AS mes_4, mes = 5 AS mes_5, mes = 6 AS mes_6, mes = 7 AS mes_7,
+       mes = 8 AS mes_8, mes = 9 AS mes_9, mes = 10 AS mes_10, mes = 11 AS mes_11, mes = 12 AS mes_12
+FROM feats
+WHERE tasa_desocupacion IS NOT NULL AND td_lag1 IS NOT NULL AND td_lag2 IS NOT NULL AND td_lag3 IS NOT NULL
+  AND td_lag12 IS NOT NULL AND td_ma3 IS NOT NULL AND td_ma6 IS NOT NULL AND variacion_anual_td IS NOT NULL
+"""
+
+CONSOLIDATE_MODELLING_TABLE_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+enrol AS ({CLEAN_ENROLMENT_SQL}),
+totals AS (
+    SELECT 2019 AS anio, CAST(sum(inscritos_2019) AS BIGINT) AS total_inscritos_sena FROM enrol
+    UNION ALL SELECT 2020, CAST(sum(inscritos_2020) AS BIGINT) FROM enrol
+)
+SELECT c.*, t.total_inscritos_sena FROM clean c LEFT JOIN totals t USING (anio)
+"""

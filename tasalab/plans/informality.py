@@ -88,3 +88,101 @@ def anova_informality_by_city(spark: SparkSession, root: str) -> DataFrame:
     a = a.withColumn("p", stats.f_pvalue(F.col("f"), F.col("gl_entre"), F.col("gl_dentro")))
     return a.select("grupos", "n", "ss_entre", "ss_dentro", "gl_entre", "gl_dentro", "f", "p",
                     (F.col("p") < 0.05).alias("significativo"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_SPACE = "[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _half_even(x: str, digits: int) -> str:
+    """Decimal text rounded half to even on its written digits; NULL when it is not a plain decimal number."""
+    t = _strip(x)
+    return (f"CASE WHEN regexp_full_match({t}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN round_even(CAST({t} AS DECIMAL(38, 12)), {digits}) END")
+
+
+WORKBOOK_PERIODS_SQL = f"""
+WITH head AS (SELECT file, sheet, row, col, value FROM workbook_cells WHERE row IN (10, 11) AND col >= 1),
+years AS (
+    SELECT file, sheet, col AS ycol, TRY_CAST(regexp_extract({_strip("value")}, '^([0-9]+)', 1) AS INTEGER) AS y
+    FROM head
+    WHERE row = 10 AND regexp_full_match({_strip("value")}, '[0-9]+(\\.0)?')
+),
+labels AS (SELECT file, sheet, col, lower({_strip("value")}) AS etiqueta FROM head WHERE row = 11),
+carried AS (
+    SELECT l.file, l.sheet, l.col, l.etiqueta,
+           (SELECT y.y FROM years y WHERE y.file = l.file AND y.sheet = l.sheet AND y.ycol <= l.col
+              AND y.y IS NOT NULL ORDER BY y.ycol DESC LIMIT 1) AS anio_encabezado
+    FROM labels l
+),
+starts AS (
+    SELECT *,
+           nullif(list_position(['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic'],
+                                substr(etiqueta, 1, 3)), 0) AS m0,
+           coalesce(2000 + TRY_CAST(nullif(regexp_extract(etiqueta, '\\b([0-9]{{2}})\\b', 1), '') AS INTEGER),
+                    anio_encabezado) AS y0
+    FROM carried
+),
+periods AS (
+    SELECT *, CASE WHEN m0 IS NOT NULL AND y0 IS NOT NULL THEN make_date(y0, m0, 1) + INTERVAL 1 MONTH END AS p
+    FROM starts
+)
+SELECT file, sheet, CAST(col AS INTEGER) AS col, CAST(anio_encabezado AS INTEGER) AS anio_encabezado, etiqueta,
+       CAST(year(p) AS INTEGER) AS anio, CAST(month(p) AS INTEGER) AS mes
+FROM periods
+"""
+
+INFORMALITY_CITY_RATES_SQL = f"""
+WITH periods AS ({WORKBOOK_PERIODS_SQL}),
+sheet AS (SELECT * FROM workbook_cells WHERE sheet = 'Prop informalidad' AND row >= 12),
+labels AS (
+    SELECT file, row, {_strip("value")} AS ciudad FROM sheet
+    WHERE col = 0 AND length({_strip("value")}) > 0
+),
+vals AS (
+    SELECT file, row, col, CAST({_half_even("value", 2)} AS DOUBLE) AS tasa_informalidad
+    FROM sheet WHERE col >= 1
+)
+SELECT v.file, CAST(v.row AS INTEGER) AS row, CAST(v.col AS INTEGER) AS col, l.ciudad, p.anio, p.mes,
+       v.tasa_informalidad
+FROM vals v
+JOIN labels l USING (file, row)
+JOIN periods p ON p.file = v.file AND p.sheet = 'Prop informalidad' AND p.col = v.col
+WHERE v.tasa_informalidad IS NOT NULL AND p.anio IS NOT NULL
+"""
+
+INFORMALITY_SEX_COUNTS_SQL = f"""
+WITH periods AS ({WORKBOOK_PERIODS_SQL}),
+sheet AS (SELECT * FROM workbook_cells WHERE sheet = 'Sexo' AND row >= 13),
+labels AS (
+    SELECT file, row, {_strip("value")} AS lab FROM sheet WHERE col = 0
+),
+geo AS (
+    SELECT file, row, lab,
+           last_value(CASE WHEN lab NOT IN ('Hombres', 'Mujeres', 'Formal', 'Informal') AND lab <> '' THEN lab END
+                      IGNORE NULLS)
+               OVER (PARTITION BY file ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS geografia
+    FROM labels
+),
+markers AS (
+    SELECT file, row, geografia, CASE lab WHEN 'Hombres' THEN 'Hombre' ELSE 'Mujer' END AS sexo
+    FROM geo WHERE lab IN ('Hombres', 'Mujeres')
+),
+nums AS (
+    SELECT file, row, col, {_half_even("value", 1)} AS v FROM sheet WHERE col >= 1
+)
+SELECT m.file, CAST(m.row AS INTEGER) AS row, CAST(f.col AS INTEGER) AS col, m.geografia, m.sexo, p.anio, p.mes,
+       CAST(f.v AS DOUBLE) AS formal, CAST(i.v AS DOUBLE) AS informal,
+       CAST(round_even(f.v + i.v, 1) AS DOUBLE) AS total
+FROM markers m
+JOIN nums f ON f.file = m.file AND f.row = m.row + 1
+JOIN nums i ON i.file = m.file AND i.row = m.row + 2 AND i.col = f.col
+JOIN periods p ON p.file = m.file AND p.sheet = 'Sexo' AND p.col = f.col
+WHERE f.v IS NOT NULL AND i.v IS NOT NULL AND p.anio IS NOT NULL
+"""

@@ -186,3 +186,72 @@ JOIN nums i ON i.file = m.file AND i.row = m.row + 2 AND i.col = f.col
 JOIN periods p ON p.file = m.file AND p.sheet = 'Sexo' AND p.col = f.col
 WHERE f.v IS NOT NULL AND i.v IS NOT NULL AND p.anio IS NOT NULL
 """
+
+LOAD_INFORMALITY_FACT_SQL = f"""
+WITH rates AS ({INFORMALITY_CITY_RATES_SQL}),
+counts AS ({INFORMALITY_SEX_COUNTS_SQL}),
+rows AS (
+    SELECT file, row, col, ciudad, 'Total' AS sexo, anio * 100 + mes AS id_periodo, tasa_informalidad,
+           CAST(NULL AS DOUBLE) AS ocupados_total, CAST(NULL AS DOUBLE) AS ocupados_formal,
+           CAST(NULL AS DOUBLE) AS ocupados_informal
+    FROM rates
+    UNION ALL
+    SELECT file, row, col, geografia, sexo, anio * 100 + mes, CAST(NULL AS DOUBLE), total, formal, informal
+    FROM counts
+),
+editions AS (
+    SELECT *,
+           TRY_CAST(regexp_extract(file, '(?i)-([a-z]{{3}})([0-9]{{4}})-([a-z]{{3}})([0-9]{{4}})', 4) AS INTEGER) * 100
+           + nullif(list_position(['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic'],
+                                  lower(regexp_extract(file, '(?i)-([a-z]{{3}})([0-9]{{4}})-([a-z]{{3}})([0-9]{{4}})', 3))),
+                    0) AS edicion
+    FROM rows
+    WHERE id_periodo BETWEEN 201001 AND 202612
+)
+SELECT CAST(id_periodo AS INTEGER) AS id_periodo, ciudad, sexo, tasa_informalidad, ocupados_total, ocupados_formal,
+       ocupados_informal, 'DANE_GEIH_EISS' AS fuente
+FROM editions
+QUALIFY row_number() OVER (PARTITION BY id_periodo, ciudad, sexo
+                           ORDER BY edicion DESC NULLS LAST, file DESC, row DESC, col DESC) = 1
+"""
+
+INFORMALITY_BY_SEX_SQL = f"""
+WITH fact AS ({LOAD_INFORMALITY_FACT_SQL}),
+pct AS (
+    SELECT ciudad, id_periodo, sexo,
+           CASE WHEN ocupados_total <> 0 THEN 100 * ocupados_informal / ocupados_total END AS p
+    FROM fact WHERE sexo IN ('Hombre', 'Mujer')
+)
+SELECT ciudad, id_periodo, max(p) FILTER (WHERE sexo = 'Hombre') AS pct_hombre,
+       max(p) FILTER (WHERE sexo = 'Mujer') AS pct_mujer,
+       max(p) FILTER (WHERE sexo = 'Mujer') - max(p) FILTER (WHERE sexo = 'Hombre') AS brecha
+FROM pct
+GROUP BY ciudad, id_periodo
+"""
+
+CITY_INFORMALITY_TREND_SQL = f"""
+WITH fact AS ({LOAD_INFORMALITY_FACT_SQL}),
+yearly AS (
+    SELECT ciudad, CAST(id_periodo // 100 AS INTEGER) AS anio, avg(tasa_informalidad) AS tasa_promedio
+    FROM fact
+    WHERE sexo = 'Total' AND ciudad IN ('Aurora', 'Dorado', 'Marbella', 'Zafiro') AND tasa_informalidad IS NOT NULL
+    GROUP BY ciudad, anio
+)
+SELECT ciudad, anio, tasa_promedio,
+       max(tasa_promedio) OVER (PARTITION BY anio) - min(tasa_promedio) OVER (PARTITION BY anio) AS brecha
+FROM yearly
+"""
+
+LATEST_YEAR_BY_CITY_SQL = f"""
+WITH fact AS ({LOAD_INFORMALITY_FACT_SQL}),
+latest AS (SELECT max(id_periodo // 100) AS y FROM fact),
+rows AS (
+    SELECT f.ciudad, f.sexo, f.id_periodo, f.tasa_informalidad
+    FROM fact f JOIN cities c ON c.ciudad = f.ciudad, latest
+    WHERE f.id_periodo // 100 = latest.y
+)
+SELECT CAST(row_number() OVER (ORDER BY tasa_informalidad DESC NULLS FIRST, ciudad, sexo, id_periodo) AS INTEGER)
+           AS orden,
+       ciudad, sexo, id_periodo, tasa_informalidad
+FROM rows
+"""

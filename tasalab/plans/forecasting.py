@@ -9,7 +9,7 @@ from tasalab import presets
 from tasalab.operators import forecasting as fc
 from tasalab.operators import quality, stats
 from tasalab.plans.common import work_folder
-from tasalab.plans.series import KEYS, clean_series
+from tasalab.plans.series import CLEAN_RATE_SERIES_SQL, KEYS, clean_series
 from tasalab.sources.sinks import replace_by_key, write_json
 from tasalab.sources.store import TableStore
 
@@ -174,3 +174,14 @@ def trend_seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
 def forecast_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Trend-seasonal forecast per area, Holt-Winters where it cannot be fitted; ``modelo`` says which."""
     return fc.forecast_with_fallback(clean_series(spark, root), KEYS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+FUTURE_PERIODS_SQL = f"""
+WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
+last AS (SELECT area, max(fecha) AS ultima FROM clean GROUP BY area)
+SELECT area, CAST(paso AS INTEGER) AS paso, CAST(ultima + to_months(CAST(paso AS INTEGER)) AS DATE) AS fecha
+FROM last, range(1, 7) AS steps(paso)
+"""

@@ -452,13 +452,6 @@ SELECT area, fecha,
 FROM bounds
 """
 
-FUTURE_PERIODS_SQL = f"""
-WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
-last AS (SELECT area, max(fecha) AS ultima FROM clean GROUP BY area)
-SELECT area, CAST(paso AS INTEGER) AS paso, CAST(ultima + to_months(CAST(paso AS INTEGER)) AS DATE) AS fecha
-FROM last, range(1, 7) AS steps(paso)
-"""
-
 FEATURE_MATRIX_SQL = f"""
 WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
 feats AS (

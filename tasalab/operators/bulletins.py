@@ -56,17 +56,26 @@ def bulletin_periods(pages: DataFrame) -> DataFrame:
 def leading_pages(pages: DataFrame, n_pages: int = 5) -> DataFrame:
     """One row per path: its latest landing's pages 0..n-1 (a repeated page once), in page order.
 
+    Two partial aggregates do the work, so a path landed many times never
+    gathers its landings in one task: the latest landing per path, and per
+    (path, page) of the leading pages the page of its own latest landing.  The
+    two path-sized results are joined and a page is kept only when its landing
+    is the path's latest.  Paths whose latest landing has no leading page get
+    an empty list.
+
     Columns: path, ``_pages`` ARRAY<STRUCT<page, text, tables>>.
     """
-    lead = F.when(F.col("page").between(0, n_pages - 1),
-                  F.struct("landed_at", "page", F.coalesce("text", F.lit("")).alias("text"), "tables"))
-    agg = pages.groupBy("path").agg(F.max("landed_at").alias("_latest"), F.collect_list(lead).alias("_all"))
-    latest = F.filter("_all", lambda p: p["landed_at"] == F.col("_latest"))
-    ordered = F.array_sort(F.transform(latest, lambda p: F.struct(p["page"].alias("page"), p["text"].alias("text"),
-                                                                 p["tables"].alias("tables"))))
-    agg = agg.select("path", ordered.alias("_sorted"))
-    once = F.filter("_sorted", lambda p, i: (i == 0) | (p["page"] != F.element_at(F.col("_sorted"), i)["page"]))
-    return agg.select("path", once.alias("_pages"))
+    latest = pages.groupBy("path").agg(F.max("landed_at").alias("_latest"))
+    lead = (pages.where(F.col("page").between(0, n_pages - 1))
+            .groupBy("path", "page")
+            .agg(F.max_by(F.struct(F.coalesce("text", F.lit("")).alias("text"), "tables"), "landed_at").alias("_v"),
+                 F.max("landed_at").alias("_t")))
+    kept = (lead.join(latest, "path").where(F.col("_t") == F.col("_latest"))
+            .groupBy("path")
+            .agg(F.array_sort(F.collect_list(F.struct("page", "_v.text", "_v.tables"))).alias("_pages")))
+    empty = F.array().cast(kept.schema["_pages"].dataType)
+    return (latest.join(kept, "path", "left")
+            .select("path", F.coalesce(F.col("_pages"), empty).alias("_pages")))
 
 
 def leading_text(lead: DataFrame) -> DataFrame:

@@ -120,3 +120,34 @@ SELECT path, fuente_archivo,
        coalesce(m > 0, false) AS valido
 FROM coded
 """
+
+BULLETIN_LEADING_TEXT_SQL = """
+WITH latest AS (SELECT path, max(landed_at) AS t FROM bulletin_pages GROUP BY path),
+lead AS (
+    SELECT DISTINCT p.path, p.page, coalesce(p.text, '') AS text
+    FROM bulletin_pages p JOIN latest l ON l.path = p.path AND p.landed_at = l.t
+    WHERE p.page BETWEEN 0 AND 4
+)
+SELECT l.path, coalesce(string_agg(d.text, chr(10) ORDER BY d.page), '') AS texto,
+       CAST(count(d.page) AS INTEGER) AS n_paginas
+FROM latest l LEFT JOIN lead d USING (path)
+GROUP BY l.path
+"""
+
+MISSING_BULLETINS_SQL = f"""
+WITH periods AS ({BULLETIN_PERIODS_SQL}),
+domains AS (SELECT DISTINCT string_split(path, '/')[2] AS domain FROM bulletin_pages),
+found AS (
+    SELECT DISTINCT string_split(path, '/')[2] AS domain, anio, mes FROM periods WHERE valido
+),
+months AS (
+    SELECT CAST(m AS DATE) AS fecha
+    FROM unnest(generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2026-02-01', INTERVAL 1 MONTH)) AS t(m)
+)
+SELECT d.domain, m.fecha,
+       'bol-GEIH-' || ['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic'][month(m.fecha)]
+           || CAST(year(m.fecha) AS VARCHAR) || '.pdf' AS archivo_esperado,
+       f.domain IS NOT NULL AS presente
+FROM domains d CROSS JOIN months m
+LEFT JOIN found f ON f.domain = d.domain AND f.anio = year(m.fecha) AND f.mes = month(m.fecha)
+"""

@@ -481,3 +481,31 @@ totals AS (
 )
 SELECT c.*, t.total_inscritos_sena FROM clean c LEFT JOIN totals t USING (anio)
 """
+
+_SERIES_CHECKS_SQL = """
+WITH rows AS (
+    SELECT *, lag(anio * 100 + mes) OVER (PARTITION BY area ORDER BY row_no) AS prev
+    FROM rate_series
+)
+SELECT area, count(*) AS filas, count(*) >= 12 AS minimo_filas,
+       count(*) FILTER (WHERE tasa_desocupacion IS NULL OR isnan(tasa_desocupacion) OR tasa_ocupacion IS NULL
+                        OR isnan(tasa_ocupacion) OR tasa_global_participacion IS NULL
+                        OR isnan(tasa_global_participacion)) = 0 AS sin_nulos,
+       count(*) FILTER (WHERE (NOT isnan(tasa_desocupacion) AND tasa_desocupacion NOT BETWEEN 5 AND 25)
+                        OR (NOT isnan(tasa_ocupacion) AND tasa_ocupacion NOT BETWEEN 45 AND 70)
+                        OR (NOT isnan(tasa_global_participacion)
+                            AND tasa_global_participacion NOT BETWEEN 55 AND 80)) = 0 AS en_rango,
+       count(*) FILTER (WHERE prev > anio * 100 + mes) = 0 AS ordenada,
+       count(DISTINCT (anio, mes)) = count(*) AS sin_duplicados,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                           AND try_strptime(fecha, '%Y-%m-%d') IS NOT NULL, false)) = 0
+           AS fechas_validas
+FROM rows
+GROUP BY area
+"""
+
+SERIES_CONTRACT_SQL = f"""
+WITH checks AS ({_SERIES_CHECKS_SQL})
+SELECT *, minimo_filas AND sin_nulos AND en_rango AND ordenada AND sin_duplicados AND fechas_validas AS cumple
+FROM checks
+"""

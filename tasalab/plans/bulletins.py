@@ -57,7 +57,8 @@ def run_bulletin_parse(spark: SparkSession, root: str, out: str | None = None, r
     """Parse all bulletins once and write the series (partitioned by domain), the reject log and a summary.
 
     Returns the output folders.  The parsed pages are persisted so the series,
-    rejects and summary come from one parse.
+    rejects and summary come from one parse.  The reject log is one JSON line
+    per rejected bulletin, so it never becomes a single huge record.
     """
     out = out or work_folder(spark, "boletines")
     ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
@@ -65,8 +66,8 @@ def run_bulletin_parse(spark: SparkSession, root: str, out: str | None = None, r
     series = bt.with_annual_change(bt.accepted_bulletins(parsed)).drop("path")
     rejected = bt.rejected_bulletins(parsed)
     series.write.partitionBy("domain").parquet(f"{out}/serie_temporal")
-    write_json(rejected.agg(F.collect_list(F.struct("path", "fuente_archivo", "motivo")).alias("sin_datos"))
-               .withColumn("generado", ts), f"{out}/boletines_sin_datos")
+    write_json(rejected.select("path", "fuente_archivo", "motivo", ts.alias("generado")),
+               f"{out}/boletines_sin_datos")
     write_json(bt.series_report(series, rejected), f"{out}/resumen")
     parsed.unpersist()
     return {"serie_temporal": f"{out}/serie_temporal", "rechazos": f"{out}/boletines_sin_datos",

@@ -84,3 +84,43 @@ def safe_download_names(spark: SparkSession, root: str) -> DataFrame:
     """A safe local file name for every data link label of the portal pages."""
     return portal.data_links(portal_pages(spark, root)).select("page_id", "posicion", "etiqueta", "nombre_archivo")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+FILE_INVENTORY_SQL = """
+WITH named AS (
+    SELECT path, length, modification_time, content, regexp_extract(path, '^([^/]*)', 1) AS fuente,
+           regexp_extract(path, '([^/]*)$', 1) AS nombre,
+           lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1)) AS ext
+    FROM landed_files
+),
+kept AS (
+    SELECT * FROM named
+    WHERE contains(path, '/') AND (
+        (fuente = 'sena' AND ext IN ('.csv'))
+        OR (fuente = 'boletines' AND ext IN ('.pdf'))
+        OR (fuente = 'geih' AND ext IN ('.zip', '.csv', '.sav', '.dta'))
+        OR (fuente = 'informalidad' AND ext IN ('.xlsx', '.csv', '.xls')))
+),
+scaled AS (
+    SELECT *, CASE WHEN length >= 1099511627776 THEN 4 WHEN length >= 1073741824 THEN 3
+                   WHEN length >= 1048576 THEN 2 WHEN length >= 1024 THEN 1 ELSE 0 END AS k
+    FROM kept
+),
+tenths AS (
+    SELECT *, CAST(length AS HUGEINT) * 10 // CAST(1024 ** k AS HUGEINT) AS q,
+           CAST(length AS HUGEINT) * 10 % CAST(1024 ** k AS HUGEINT) AS r, CAST(1024 ** k AS HUGEINT) AS d
+    FROM scaled
+),
+rounded AS (
+    SELECT *, CAST(q + CASE WHEN 2 * r > d OR (2 * r = d AND q % 2 = 1) THEN 1 ELSE 0 END AS BIGINT) AS t
+    FROM tenths
+)
+SELECT path, fuente, nombre, CAST(length AS BIGINT) AS bytes,
+       CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) || ' ' || ['B', 'KB', 'MB', 'GB', 'TB'][k + 1]
+           AS tamanio,
+       strftime(modification_time, '%Y-%m-%d %H:%M') AS modificado, md5(content) AS md5
+FROM rounded
+"""

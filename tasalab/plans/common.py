@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tasalab.session import checkpoint_root
+from tasalab.session import scratch_root
 from tasalab.sources.tables import read_table
 
 
@@ -17,16 +14,5 @@ def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name for one run's staged tables, below the cluster's shared checkpoint folder.
-
-    In local mode without a configured checkpoint folder a new temporary
-    folder is used instead (one machine holds driver and executors).  Writers
-    create the folder.
-    """
-    try:
-        base = checkpoint_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        base = tempfile.mkdtemp(prefix="tasalab-")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name for one run's staged tables, in the cluster's shared checkpoint folder; writers create it."""
+    return scratch_root(spark, purpose)

@@ -33,13 +33,9 @@ def build_session(master: str | None = None, app_name: str = "tasalab",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the cluster."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for staged tables")
-    return root.rstrip("/")
+    """The shared checkpoint folder configured for the cluster, or one in its warehouse where none is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:

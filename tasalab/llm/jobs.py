@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasalab.llm import byte_bpe, decontamination, pii, quality, simhash
+from tasalab.llm import (byte_bpe, decontamination, html_text, pii, quality, repeated_passages, simhash, token_packing,
+                         toxicity, vector_search)
 from tasalab.llm.common import vocabulary_path
 from tasalab.plans.common import table
 
@@ -20,6 +21,36 @@ def _fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold, and where these stood."""
+    return (repeated_passages.without_repeats(table(spark, root, "documents", "doc_id", "text"))
+            .select("doc_id", "text", "removed", F.size("removed").alias("n_removed")))
+
+
+def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as rows of 2048 token ids."""
+    return token_packing.pack(table(spark, root, "documents", "doc_id", "text"), byte_bpe.load_ranks(vocabulary_path()))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return (html_text.with_main_text(table(spark, root, "pages", "page_id", "url", "html"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with the quarter of them that no label was learnt from marked."""
+    docs = table(spark, root, "documents", "doc_id", "text")
+    model = toxicity.fit(docs, table(spark, root, "labels").where(_fold(4) != 2))
+    return (toxicity.scored(docs, model)
+            .select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector by inner product."""
+    return vector_search.nearest(table(spark, root, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
 def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
     """A quality model that knows two thirds of the labels."""
     return quality.fit(table(spark, root, "documents"), table(spark, root, "labels").where(_fold(3) != 1))

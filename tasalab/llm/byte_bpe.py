@@ -24,7 +24,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NONE = np.iinfo(np.int32).max
 CHUNK_CHARS = 1 << 20
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 17
 LONGEST_ROW = 128
 
 
@@ -218,7 +218,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, nam
     def per_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _Encoder(shared.value)
         for texts in batches:
-            yield pd.Series([ids for chunk in _chunks(texts) for ids in encoder.encode(chunk)], dtype=object)
+            for chunk in _chunks(texts):
+                yield pd.Series(encoder.encode(chunk), dtype=object)
 
     return docs.withColumn(name, per_text(whole_text()))
 

@@ -9,7 +9,7 @@ and for reworded passages the words of the answer, then decide.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tasalab.llm.common import staged, whole_text
 
 HALF = 32  # words; a window is two halves, and windows start at each half
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 MATCHES = "array<struct<item_id long, start int, end int, similarity float, overlap float>>"
 
 _words = re.compile(r"[^\W_]+").findall
@@ -45,11 +45,35 @@ def _bits(words: list[str]) -> dict[str, int]:
     return dict(where)
 
 
+@dataclass(frozen=True)
+class Words:
+    """A run of words, with what comparing it with many others needs."""
+
+    all: list[str]
+    counts: dict[str, int]
+    places: dict[str, int]
+
+    @staticmethod
+    def of(words: list[str]) -> Words:
+        return Words(words, dict(Counter(words)), _bits(words))
+
+    def share_in(self, words: list[str], distinct: set[str], least: float) -> float:
+        """Share of these words that follow in order in ``words``, or 0 if it is below ``least``.
+
+        The subsequence can't hold words that are missing, which rules out most cases by one look at the sets.
+        """
+        length = len(self.all)
+        if not length or sum(map(self.counts.__getitem__, self.counts.keys() & distinct)) < least * length:
+            return 0.0
+        share = common_words(self.places, length, words) / length
+        return share if share >= least else 0.0
+
+
 @dataclass(frozen=True)
 class Passage:
     item_id: int
-    words: list[str]
-    answer: list[str]
+    words: Words
+    answer: Words
 
 
 def passages(items: pd.DataFrame) -> list[Passage]:
@@ -58,9 +82,9 @@ def passages(items: pd.DataFrame) -> list[Passage]:
     for row in items.itertuples():
         words = _words((row.text or "").lower())
         last = re.split(r"[.!?]\s+", (row.text or "").strip())[-1]
-        answer = _words((getattr(row, "answer", None) or last).lower())
+        answer = Words.of(_words((getattr(row, "answer", None) or last).lower()))
         parts = max(1, -(-len(words) // (2 * HALF)))
-        out += [Passage(row.item_id, part.tolist(), answer) for part in np.array_split(np.array(words, object), parts)
+        out += [Passage(row.item_id, Words.of(part.tolist()), answer) for part in np.array_split(np.array(words, object), parts)
                 if len(part)]
     return out
 
@@ -91,26 +115,28 @@ class PassageIndex:
             windows = sums[:-1] + sums[1:]
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
             cosine = windows @ self.latent.T
-            for window, part in np.argwhere(cosine >= near).tolist():
+            for window in np.flatnonzero((cosine >= near).any(axis=1)).tolist():
                 doc = int(np.searchsorted(first, window, "right")) - 1
                 start = max(0, (window - int(first[doc])) * HALF - HALF // 2)
-                overlap = self._overlap(self.parts[part], split[doc][start:start + 3 * HALF], same, reworded)
-                best = (overlap, float(cosine[window, part]), start)
-                if overlap and best > found[doc].get(part, (0,)):
-                    found[doc][part] = best
+                words = split[doc][start:start + 3 * HALF]
+                distinct = set(words)
+                for part in np.flatnonzero(cosine[window] >= near).tolist():
+                    overlap = self._overlap(self.parts[part], words, distinct, same, reworded)
+                    best = (overlap, float(cosine[window, part]), start)
+                    if overlap and best > found[doc].get(part, (0,)):
+                        found[doc][part] = best
         return [[self._match(part, *best, text) for part, best in sorted(hits.items())]
                 for text, hits in zip(texts, found, strict=True)]
 
-    def _overlap(self, part: Passage, words: list[str], same: float, reworded: float) -> float:
+    def _overlap(self, part: Passage, words: list[str], distinct: set[str], same: float, reworded: float) -> float:
         """Share of the passage's words that follow in order, or 0 if that is too little."""
-        length = len(part.words)
-        share = common_words(_bits(part.words), length, words) / length
-        if length < 8:  # too short to tell from common phrases unless it stands there in one piece
-            return float(f" {' '.join(part.words)} " in f" {' '.join(words)} ")
-        if share >= same:
-            return share
-        answered = len(part.answer) > 2 and common_words(_bits(part.answer), len(part.answer), words) >= same * len(part.answer)
-        return share if share >= reworded and answered else 0.0
+        share = part.words.share_in(words, distinct, reworded)
+        if not share:
+            return 0.0
+        if len(part.words.all) < 8:  # too short to tell from common phrases unless it stands there in one piece
+            return float(f" {' '.join(part.words.all)} " in f" {' '.join(words)} ")
+        answered = len(part.answer.all) > 2 and part.answer.share_in(words, distinct, same)
+        return share if share >= same or answered else 0.0
 
     def _match(self, part: int, overlap: float, cosine: float, start: int, text: str) -> dict:
         spans = [m.span() for m in re.finditer(r"[^\W_]+", text)][start:start + 3 * HALF]
@@ -118,22 +144,23 @@ class PassageIndex:
                 "overlap": overlap}
 
 
-def build_index(docs: DataFrame, items: DataFrame, rank: int = 256, seed: int = 5) -> PassageIndex:
+def build_index(docs: DataFrame, items: DataFrame, rank: int = 256, frequent: float = 0.25, seed: int = 5) -> PassageIndex:
     """Index the passages of ``items``, a block of a benchmark that fits one machine.
 
-    Word weights come from the document frequencies in all of ``docs``.  The
+    Word weights come from the document frequencies in all of ``docs``; words
+    in over the share ``frequent`` of them don't count.  The
     singular vectors come from a randomised decomposition: a random matrix is
     multiplied by the passages' TF-IDF matrix and its transpose, as sums over
     Spark's partitions, which gives a small basis to solve in.
     """
     parts = passages(items.toPandas())
-    terms = {term: i for i, term in enumerate(sorted({word for part in parts for word in part.words}))}
+    terms = {term: i for i, term in enumerate(sorted({word for part in parts for word in part.words.all}))}
     if not terms:
         return PassageIndex([], {}, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32))
     total, frequency = document_frequencies(docs, terms)
     weight = np.log((total + 1) / (frequency + 0.5)).clip(0)
-    weight[frequency > total / 4] = 0  # function words say nothing about a passage
-    rows = items.sparkSession.createDataFrame([(part.words,) for part in parts], "words array<string>")
+    weight[frequency > total * frequent] = 0  # function words say nothing about a passage
+    rows = items.sparkSession.createDataFrame([(part.words.all,) for part in parts], "words array<string>")
 
     def product(right: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,7 +179,7 @@ def build_index(docs: DataFrame, items: DataFrame, rank: int = 256, seed: int =
     basis, _ = np.linalg.qr(product(np.random.default_rng(seed).normal(size=(len(terms), width))))
     _, inner = np.linalg.eigh(basis.T @ product(basis))
     axes = weight[:, None] * (basis @ inner[:, ::-1][:, :rank])
-    latent = np.stack([axes[[terms[word] for word in part.words]].sum(axis=0) for part in parts])
+    latent = np.stack([axes[[terms[word] for word in part.words.all]].sum(axis=0) for part in parts])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     used = {term: i for term, i in terms.items() if weight[i] > 0}
     return PassageIndex(parts, used, axes.astype(np.float32), latent.astype(np.float32))
@@ -177,7 +204,7 @@ def document_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[int, n
     return int(out[-1]), out[:-1]
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, same: float = 0.8, reworded: float = 0.6,
+def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same: float = 0.8, reworded: float = 0.6,
                  block_items: int = 2000, name: str = "matches") -> DataFrame:
     """``docs`` with an array of the benchmark items found in each text.
 

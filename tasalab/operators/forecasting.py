@@ -144,9 +144,10 @@ def _model_row(y: np.ndarray, m: int, grid, ratio: float, horizon: int) -> dict:
 
 
 def series_arrays(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "fecha", value: str = TD) -> DataFrame:
-    """One row per series: its non-NULL values and dates in month order (gaps ignored)."""
-    pts = F.array_sort(F.collect_list(F.struct(F.col(ds).alias("ds"), F.col(value).cast("double").alias("y"))))
-    return (clean.where(F.col(value).isNotNull()).groupBy(*keys).agg(pts.alias("_pts"))
+    """One row per series, also if it has no values: its non-NULL values and dates in month order (gaps ignored)."""
+    point = F.struct(F.col(ds).alias("ds"), F.col(value).cast("double").alias("y"))
+    pts = F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), point)))
+    return (clean.groupBy(*keys).agg(pts.alias("_pts"))
             .select(*keys, F.transform("_pts", lambda p: p["y"]).alias("_y"),
                     F.transform("_pts", lambda p: p["ds"]).alias("_ds")))
 
@@ -178,7 +179,7 @@ def holt_winters_models(clean: DataFrame, keys: Sequence[str] = ("area",), ds: s
     best = F.struct(*[F.col(f"full_{k}").alias(k) for k in ("a", "b", "g", "sse", "l", "tr", "s")])
     return fitted.select(*keys, "_y", "_ds", *[f.name for f in MODEL_FIELDS if not f.name.startswith("full_")],
                          F.when(ok, best).alias("full_best"), "full_fitted",
-                         F.element_at("_ds", -1).alias("ultima_fecha"))
+                         F.try_element_at("_ds", F.lit(-1)).alias("ultima_fecha"))
 
 
 def holt_winters_fit(models: DataFrame, keys: Sequence[str] = ("area",)) -> DataFrame:
@@ -313,14 +314,19 @@ def _fourier(t_months: np.ndarray, period: float, order: int) -> np.ndarray:
 
 def _design(t: np.ndarray, changepoints: np.ndarray, t_scale: float) -> np.ndarray:
     trend = [np.ones_like(t), t / t_scale] + [np.maximum(0.0, t - c) / t_scale for c in changepoints]
-    return np.column_stack(trend + [_fourier(t, 12.0, 5), _fourier(t, 4.0, 5)])
+    # Of monthly values, the four-month wave is the third harmonic of the year; the two below it complete the season.
+    return np.column_stack(trend + [_fourier(t, 12.0, 2), _fourier(t, 4.0, 1)])
 
 
-def fit_trend_seasonal(y: np.ndarray, horizon: int, n_changepoints: int = 10, changepoint_prior: float = 0.1,
-                       band_z: float = 1.2816, multiplicative: bool = True, min_points: int = 24):
+def fit_trend_seasonal(y: np.ndarray, horizon: int, months: np.ndarray | None = None, n_changepoints: int = 10,
+                       changepoint_prior: float = 0.1, band_z: float = 1.2816, multiplicative: bool = True,
+                       min_points: int = 36):
     """Ridge fit of a piecewise-linear trend with yearly and four-month Fourier terms.
 
-    Returns (point, lower, upper, status) arrays for ``horizon`` steps.  The
+    ``months`` numbers the month of each value, so that missing months don't
+    shift the season; without it the values follow each other month by month.
+    Returns (point, lower, upper) arrays for the ``horizon`` months after the
+    last one, and a status.  The
     multiplicative variant fits on log(y).  The band is point +- z times the
     residual deviation (z = 1.2816 gives 80%).  Too-short or non-positive
     series return status instead of a forecast.
@@ -330,9 +336,10 @@ def fit_trend_seasonal(y: np.ndarray, horizon: int, n_changepoints: int = 10, ch
     if n < min_points or not np.all(np.isfinite(y)) or (multiplicative and np.any(y <= 0)):
         return None, "no_ajustable"
     target = np.log(y) if multiplicative else y
-    t = np.arange(n, dtype=float)
-    cps = np.linspace(0, 0.8 * (n - 1), n_changepoints + 2)[1:-1]
-    X = _design(t, cps, float(n))
+    t = np.arange(n, dtype=float) if months is None else np.asarray(months, dtype=float) - months[0]
+    span = t[-1] + 1
+    cps = np.linspace(0, 0.8 * t[-1], n_changepoints + 2)[1:-1]
+    X = _design(t, cps, span)
     n_trend = 2 + len(cps)
     penalty = np.zeros(X.shape[1])
     penalty[2:n_trend] = 1.0 / changepoint_prior
@@ -341,8 +348,7 @@ def fit_trend_seasonal(y: np.ndarray, horizon: int, n_changepoints: int = 10, ch
     beta = np.linalg.solve(A, X.T @ target)
     resid = target - X @ beta
     sd = float(np.sqrt(np.mean(resid ** 2)))
-    tf = np.arange(n, n + horizon, dtype=float)
-    point = _design(tf, cps, float(n)) @ beta
+    point = _design(t[-1] + np.arange(1.0, horizon + 1), cps, span) @ beta
     lower, upper = point - band_z * sd, point + band_z * sd
     if multiplicative:
         point, lower, upper = np.exp(point), np.exp(lower), np.exp(upper)
@@ -363,7 +369,9 @@ def trend_seasonal_forecast(clean: DataFrame, keys: Sequence[str] = ("area",), d
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ds)
-        res, status = fit_trend_seasonal(pdf[value].to_numpy(), horizon, multiplicative=multiplicative)
+        dates = pd.to_datetime(pdf[ds]).dt
+        res, status = fit_trend_seasonal(pdf[value].to_numpy(), horizon, (12 * dates.year + dates.month).to_numpy(),
+                                         multiplicative=multiplicative)
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         if res is None:
             return pd.DataFrame([{**key_vals, "paso": None, "fecha": None, "td_predicha": None, "td_lower": None,

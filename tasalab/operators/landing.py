@@ -72,7 +72,7 @@ def missing_columns(headers: DataFrame, folder: str = "sena", required=presets.E
 
 def _null_over_limit(records: DataFrame, max_pct: float) -> DataFrame:
     n = F.count(F.lit(1))
-    worst = F.greatest(*[100.0 * F.count_if(F.col(c).isNull()) / n for c in records.columns])
+    worst = F.greatest(*[F.try_divide(100.0 * F.count_if(F.col(c).isNull()), n) for c in records.columns])
     return records.agg(F.coalesce(worst > max_pct, F.lit(False)).alias("_nulls_high"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasalab import presets
@@ -29,15 +29,23 @@ def anchors(pages: DataFrame) -> DataFrame:
     """Every anchor of each page's latest fetch with its 1-based position, href and label."""
     pg = latest_pages(pages).where(F.col("html").isNotNull())
     a = pg.select("page_id", F.posexplode(F.regexp_extract_all("html", F.lit(ANCHOR), 0)).alias("_i", "_a"))
-    tag = F.regexp_extract(F.col("_a"), OPEN_TAG, 0)
-    inner = F.regexp_replace(F.regexp_replace(F.col("_a"), OPEN_TAG, ""), r"(?is)</a\s*>$", "")
-    text = strip_space(F.regexp_replace(inner, r"(?s)<[^>]*>", ""))
-    href = _attr(tag, HREF)
-    title = _attr(tag, TITLE)
-    last = F.regexp_extract(F.coalesce(href, F.lit("")), r"([^/]*)$", 1)
-    label = F.when(text != "", text).when(title.isNotNull() & (title != ""), title).otherwise(last)
-    return a.select("page_id", (F.col("_i") + 1).cast("int").alias("posicion"), href.alias("href"),
-                    label.alias("etiqueta"))
+    a = _once(a, ["page_id", "_i"], tag=F.regexp_extract("_a", OPEN_TAG, 0),
+              inner=F.regexp_replace(F.regexp_replace("_a", OPEN_TAG, ""), r"(?is)</a\s*>$", ""))
+    a = _once(a, ["page_id", "_i"], text=strip_space(F.regexp_replace("inner", r"(?s)<[^>]*>", "")),
+              href=_attr(F.col("tag"), HREF), title=_attr(F.col("tag"), TITLE))
+    last = F.regexp_extract(F.coalesce("href", F.lit("")), r"([^/]*)$", 1)
+    label = F.when(F.col("text") != "", F.col("text")).when(F.col("title") != "", F.col("title")).otherwise(last)
+    return _once(a, [], page_id=F.col("page_id"), posicion=(F.col("_i") + 1).cast("int"), href=F.col("href"),
+                 etiqueta=label)
+
+
+def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """``df`` with columns that later steps read but don't recompute.
+
+    Plain projections are merged by the optimizer, which copies nested regular
+    expressions into every use until the generated code is too long to compile.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def data_links(pages: DataFrame, fragments=presets.LINK_TARGET_FRAGMENTS) -> DataFrame:

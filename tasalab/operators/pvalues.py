@@ -2,7 +2,7 @@
 
 Spark SQL has neither distribution, so these run as vectorised pandas UDFs over
 rows that are already aggregated (one row per group comparison).  The F tail
-uses the regularised incomplete beta function by Lentz's continued fraction;
+uses the regularised incomplete beta function by its power series;
 the studentized range uses Gauss-Legendre quadrature of its defining double
 integral (Copenhaver and Holland 1988).
 """
@@ -17,60 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
+_erf = np.frompyfunc(math.erf, 1, 1)
 
 
-def _betacf(a, b, x, iters: int = 300, eps: float = 1e-16):
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < eps):
-            break
-    return h
+def _beta_series(a, b, x):
+    """I_x(a, b) by its power series, whose terms are all positive; quick while x is below the distribution's mean.
+
+    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) * (1 + sum of the products of (a + b + i) x / (a + 1 + i), i from 0).
+    """
+    term, total, i = np.ones_like(x), np.ones_like(x), 0
+    while (term > 1e-17 * total).any() and i < 100_000:
+        term = term * x * (a + b + i) / (a + 1 + i)
+        total = total + term
+        i += 1
+    log_beta = (_lgamma(a) + _lgamma(b) - _lgamma(a + b)).astype(float)
+    return total * np.exp(a * np.log(x) + b * np.log1p(-x) - log_beta) / a
 
 
 def betainc_reg(a, b, x):
-    """Regularised incomplete beta I_x(a, b), elementwise."""
-    a, b, x = (np.asarray(v, dtype=float) for v in (a, b, x))
-    a, b, x = np.broadcast_arrays(a, b, x)
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0)
-    out[ok & (x <= 0)] = 0.0
-    out[ok & (x >= 1)] = 1.0
-    mid = ok & (x > 0) & (x < 1)
-    if mid.any():
-        am, bm, xm = a[mid], b[mid], x[mid]
-        lbt = (_lgamma(am + bm).astype(float) - _lgamma(am).astype(float) - _lgamma(bm).astype(float)
-               + am * np.log(xm) + bm * np.log1p(-xm))
-        front = np.exp(lbt)
-        direct = xm < (am + 1.0) / (am + bm + 2.0)
-        res = np.empty_like(xm)
-        if direct.any():
-            res[direct] = front[direct] * _betacf(am[direct], bm[direct], xm[direct]) / am[direct]
-        flip = ~direct
-        if flip.any():
-            res[flip] = 1.0 - front[flip] * _betacf(bm[flip], am[flip], 1.0 - xm[flip]) / bm[flip]
-        out[mid] = res
+    """Regularised incomplete beta I_x(a, b), elementwise; NaN where it is not defined."""
+    a, b, x = np.broadcast_arrays(*(np.asarray(v, dtype=float) for v in (a, b, x)))
+    valid = np.isfinite(a) & np.isfinite(b) & (a > 0) & (b > 0) & np.isfinite(x)
+    out = np.where(valid, np.clip(x, 0, 1).round(), np.nan)
+    below = valid & (x > 0) & (x < 1) & (x * (a + b) <= a)
+    above = valid & (x > 0) & (x < 1) & ~below
+    out[below] = _beta_series(a[below], b[below], x[below])
+    out[above] = 1 - _beta_series(b[above], a[above], 1 - x[above])
     return out
 
 
@@ -83,13 +55,8 @@ def f_sf(f, df1, df2):
 
 
 def _norm_cdf(z):
-    # erfc by Chebyshev fitting (fractional error below 1.2e-7), vectorised.
-    x = np.abs(z) / math.sqrt(2.0)
-    t = 1.0 / (1.0 + 0.5 * x)
-    poly = (-x * x - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (
-        -0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277)))))))))
-    erfc = t * np.exp(poly)
-    return np.where(z >= 0, 1.0 - 0.5 * erfc, 0.5 * erfc)
+    """Standard normal distribution function."""
+    return 0.5 + 0.5 * _erf(z / math.sqrt(2)).astype(float)
 
 
 _GL_Z = np.polynomial.legendre.leggauss(160)

@@ -46,11 +46,12 @@ def interpolate_linear(df: DataFrame, value: str, keys: Sequence[str], order: st
     out = out or value
     w = _w(keys, order)
     back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The next known value is the last one in reverse order, which Spark carries along row by row.
+    ahead = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v, pos = F.col(value), F.col(position)
     known_pos = F.when(v.isNotNull(), pos)
     prev_v, prev_p = F.last(v, True).over(back), F.last(known_pos, True).over(back)
-    next_v, next_p = F.first(v, True).over(ahead), F.first(known_pos, True).over(ahead)
+    next_v, next_p = F.last(v, True).over(ahead), F.last(known_pos, True).over(ahead)
     filled = (F.when(v.isNotNull(), v)
               .when(prev_v.isNull(), F.lit(None).cast("double"))
               .when(next_v.isNull(), prev_v)

@@ -99,6 +99,23 @@ def series_from_fact(fact: DataFrame) -> DataFrame:
                        .alias("ds"), F.col("tasa_desocupacion").alias("y"))
 
 
+def monthly_series_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """The rates of each domain and month with the bulletin they come from, for time-series charts."""
+    rows = bulletins_to_series(spark, root).where(in_calendar(period_id("anio", "mes").cast("int")))
+    best = rows.groupBy("domain", "anio", "mes").agg(
+        F.min_by(F.struct(*RATES), "fuente_archivo").alias("_v"), F.min("fuente_archivo").alias("fuente_archivo"))
+    return best.select("domain", month_start("anio", "mes").alias("fecha"), F.col("anio").cast("int").alias("anio"),
+                       F.col("mes").cast("int").alias("mes"), "_v.*", "fuente_archivo")
+
+
+def bulletins_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Present and missing months per domain, with the files still to download, oldest first."""
+    gap = F.when(~F.col("presente"), F.struct("fecha", "archivo_esperado"))
+    return missing_bulletins(spark, root).groupBy("domain").agg(
+        F.count_if("presente").alias("presentes"), F.count_if(~F.col("presente")).alias("faltantes"),
+        F.array_sort(F.collect_list(gap))["archivo_esperado"].alias("por_descargar"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 

@@ -53,11 +53,14 @@ def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
     return merge_insert_only(existing, new, FACT_KEYS)
 
 
-def informality_merge_counts(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows of a new batch that the merge adds and skips."""
-    tagged = new.join(existing.select(*FACT_KEYS).withColumn("_seen", F.lit(True)), FACT_KEYS, "left")
-    return tagged.agg(F.count_if(F.col("_seen").isNull()).alias("agregadas"),
-                      F.count_if(F.col("_seen")).alias("omitidas"))
+def informality_quarter_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's informality rate next to that of the same moving quarter a year earlier."""
+    rates = (load_informality_fact(spark, root).where(F.col("sexo") == "Total")
+             .select("ciudad", "id_periodo", "tasa_informalidad"))
+    earlier = rates.select("ciudad", (F.col("id_periodo") + 100).alias("id_periodo"),
+                           F.col("tasa_informalidad").alias("tasa_anterior"))
+    change = F.round(F.col("tasa_informalidad") - F.col("tasa_anterior"), 2)
+    return rates.join(earlier, ["ciudad", "id_periodo"], "left").withColumn("variacion", change)
 
 
 def city_informality_map(spark: SparkSession, root: str) -> DataFrame:

@@ -152,7 +152,7 @@ def anova_td_by_period(spark: SparkSession, root: str) -> DataFrame:
     df = df.select(*KEYS, "ss_entre", "ss_dentro", (F.col("ss_entre") + F.col("ss_dentro")).alias("ss_total"),
                    F.lit(2).alias("gl_entre"), (F.col("_n") - 3).cast("int").alias("gl_dentro"),
                    (F.col("_n") - 1).cast("int").alias("gl_total"))
-    df = df.withColumn("ms_entre", F.col("ss_entre") / 2).withColumn("ms_dentro", F.col("ss_dentro") / F.col("gl_dentro"))
+    df = df.withColumn("ms_entre", F.col("ss_entre") / 2).withColumn("ms_dentro", F.try_divide("ss_dentro", "gl_dentro"))
     df = df.withColumn("f", F.when(F.col("ms_dentro") != 0, F.col("ms_entre") / F.col("ms_dentro")))
     df = df.withColumn("p", stats.f_pvalue_two_groups_between(F.col("f"), F.col("gl_dentro")))
     return df.withColumn("significativo", F.col("p") < 0.05)
@@ -163,12 +163,13 @@ def tukey_td_by_period(spark: SparkSession, root: str) -> DataFrame:
     w = _period_moments(spark, root)
     n = F.col("A.n") + F.col("B.n") + F.col("C.n")
     ssw = sum((F.col(f"{g}.n") - 1) * F.col(f"{g}.desviacion") ** 2 for g in "ABC")
-    w = w.withColumn("_df", n - 3).withColumn("_msw", ssw / (n - 3))
+    w = w.withColumn("_df", n - 3).withColumn("_msw", F.try_divide(ssw, n - 3))
     pairs = F.array(*[F.struct(F.lit(a).alias("grupo_1"), F.lit(b).alias("grupo_2"), F.col(a).alias("g1"),
                                F.col(b).alias("g2")) for a, b in [("A", "B"), ("A", "C"), ("B", "C")]])
     df = w.select(*KEYS, "_df", "_msw", F.inline(pairs))
     diff = F.col("g2.media") - F.col("g1.media")
-    q = F.abs(diff) / F.sqrt(F.col("_msw") / 2 * (1 / F.col("g1.n") + 1 / F.col("g2.n")))
+    spread = F.sqrt(F.col("_msw") / 2 * (F.try_divide(F.lit(1.0), F.col("g1.n")) + F.try_divide(F.lit(1.0), F.col("g2.n"))))
+    q = F.try_divide(F.abs(diff), spread)  # NULL where the samples don't vary at all
     df = df.select(*KEYS, "grupo_1", "grupo_2", diff.alias("diferencia"), q.alias("_q"), "_df")
     df = df.withColumn("p", stats.tukey_pvalue(F.col("_q"), F.lit(3), F.col("_df")))
     return df.select(*KEYS, "grupo_1", "grupo_2", "diferencia", "p", (F.col("p") < 0.05).alias("significativo"))

@@ -31,6 +31,11 @@ def describe_income_by_department(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_large(load_microdata_fact(spark, root), ["id_departamento"], "ingreso_laboral")
 
 
+def income_by_sex_and_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Income statistics per department, sex and zone."""
+    return stats.describe_large(load_microdata_fact(spark, root), ["id_departamento", "sexo", "zona"], "ingreso_laboral")
+
+
 def income_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of income per department."""
     return stats.box_stats(load_microdata_fact(spark, root), ["id_departamento"], "ingreso_laboral")

@@ -2,8 +2,10 @@
 
 A file-source stream picks up new Parquet files of respondent rows.  Each
 micro-batch decodes its rows as the batch load does and appends them to the
-fact, partitioned by survey year and batch id.  A source file already present
-in an earlier batch is skipped, and a replayed batch overwrites exactly its own
+fact, partitioned by survey year and batch id.  A small table next to the fact
+records the landing that each source file counts in, its first.  All parts of
+that landing are loaded, in whichever batches they come; another landing of the
+same source file is skipped.  A replayed batch overwrites exactly its own
 partitions (dynamic partition overwrite), so the fact holds every file once
 after any number of restarts.  There is no lateness cut-off: a file that lands
 months after its survey month is loaded like any other.
@@ -29,24 +31,29 @@ PERSON_SCHEMA = T.StructType([
 ])
 
 
-def _loaded_files(spark: SparkSession, fact_path: str, before_batch: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(fact_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return spark.read.parquet(fact_path).where(F.col("lote") < before_batch).select("source_file").distinct()
+def _landings(spark: SparkSession, fact_path: str, before_batch: int) -> DataFrame:
+    """The landing of each source file that earlier batches have loaded."""
+    folder = f"{fact_path}_landings"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    schema = "source_file string, first timestamp, lote int"
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col("lote") < before_batch)
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, epoch: int, departments: DataFrame, fact_path: str) -> None:
     """Decode one batch and write it as the batch's own partitions of the fact."""
-    rows = md.microdata_fact(batch, departments)
-    done = _loaded_files(spark, fact_path, epoch)
-    if done is not None:
-        rows = rows.join(done, "source_file", "left_anti")
+    known = _landings(spark, fact_path, epoch).select("source_file", "first")
+    new = (batch.groupBy("source_file").agg(F.min("landed_at").alias("first"))
+           .join(known, "source_file", "left_anti").withColumn("lote", F.lit(epoch)).persist())
+    counted = known.unionByName(new.drop("lote")).withColumnRenamed("first", "landed_at")
+    rows = md.microdata_fact(batch.join(counted, ["source_file", "landed_at"], "left_semi"), departments)
     out = rows.withColumn("anio", F.floor(F.col("id_periodo") / 100).cast("int")).withColumn("lote", F.lit(epoch))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio", "lote")
      .parquet(fact_path))
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote")
+     .parquet(f"{fact_path}_landings"))
+    new.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing: str, departments: DataFrame, fact_path: str, checkpoint: str,

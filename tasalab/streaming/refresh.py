@@ -3,18 +3,18 @@
 New bulletin pages land as Parquet files in a landing folder.  A file-source
 stream reads them in modification-time order; each micro-batch:
 
-1. keeps, per path, only its first landing in the batch, and drops paths
-   already parsed in earlier batches (the parsed-bulletin table is the record
-   of files seen);
-2. parses the new paths and appends them to the parsed-bulletin table;
-3. recomputes the indicator fact of every domain the batch touched from all
-   parsed bulletins of those domains, so the annual change is always taken
-   over the merged history;
-4. refits Holt-Winters on those domains' series and replaces their earlier
-   forecast rows.
-
-Every step is a function of the stored tables and the batch, so replaying a
-batch after a failure, or restarting from the checkpoint, changes nothing.
+1. stores the pages that belong to the first landing of their path, whichever
+   batches that landing's pages come in, and skips later landings;
+2. parses the paths it added pages to, from all their stored pages;
+3. recomputes the indicator fact of every domain the batch touched from the
+   parsed bulletins of those domains, so the annual change is always taken over
+   the merged history;
+4. refits Holt-Winters on those domains' series and replaces their forecasts.
+
+Pages and parsed bulletins are partitioned by batch, facts and forecasts by
+domain, and a batch only overwrites partitions of its own.  So the cost of a
+batch follows what it touches, and replaying it after a failure, or restarting
+from the checkpoint, changes nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tasalab.operators import bulletins as bt
 from tasalab.operators import forecasting as fc
 from tasalab.plans import bulletins as pb
-from tasalab.sources.sinks import replace_by_key
-from tasalab.sources.store import TableStore
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("page", T.IntegerType()),
@@ -36,16 +34,24 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
     T.StructField("landed_at", T.TimestampType()),
 ])
+PAGES = "paginas"
 PARSED = "boletines_procesados"
 FACT = "fact_indicadores"
 FORECAST = "prediccion_td"
 RATES = pb.RATES
 
 
-def first_landing(batch: DataFrame) -> DataFrame:
-    """Pages of each path's earliest landing in the batch."""
-    first = batch.groupBy("path").agg(F.min("landed_at").alias("_first"))
-    return batch.join(first, "path").where(F.col("landed_at") == F.col("_first")).drop("_first")
+def _read(spark: SparkSession, warehouse: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table of the refresh, empty before its first write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{warehouse}/{name}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{warehouse}/{name}").select(*schema.names)
+
+
+def _write(df: DataFrame, warehouse: str, name: str, partition: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+     .parquet(f"{warehouse}/{name}"))
 
 
 def parsed_records(pages: DataFrame) -> DataFrame:
@@ -61,44 +67,45 @@ def fact_for(parsed: DataFrame) -> DataFrame:
         "domain", "id_periodo", *RATES, "variacion_anual_td")
 
 
-def process_batch(spark: SparkSession, store: TableStore, batch: DataFrame, horizon: int = 6) -> None:
+def process_batch(spark: SparkSession, warehouse: str, batch: DataFrame, epoch: int, horizon: int = 6) -> None:
     """One idempotent refresh step for a batch of landed pages."""
-    batch = first_landing(batch).persist()
-    parsed_schema = parsed_records(spark.createDataFrame([], PAGE_SCHEMA)).schema
-    seen = store.read(PARSED, parsed_schema)
-    new_pages = batch.join(seen.select("path"), "path", "left_anti")
-    new = parsed_records(new_pages)
-    touched = batch.select(bt.domain_of("path").alias("domain")).where(F.col("domain").isNotNull()).distinct()
-    if not new.isEmpty():
-        store.write(PARSED, seen.unionByName(new))
-    all_parsed = store.read(PARSED, parsed_schema)
-    fact_schema = fact_for(all_parsed.limit(0)).schema
-    old_fact = store.read(FACT, fact_schema)
-    fresh = fact_for(all_parsed.join(touched, "domain", "left_semi"))
-    store.write(FACT, old_fact.join(touched, "domain", "left_anti").unionByName(fresh))
-    fact = store.read(FACT, fact_schema).join(touched, "domain", "left_semi")
+    lot = T.StructField("lote", T.IntegerType())
+    stored = _read(spark, warehouse, PAGES, T.StructType([*PAGE_SCHEMA.fields, lot])).where(F.col("lote") < epoch)
+    first = (stored.select("path", "landed_at", F.lit(0).alias("later"))
+             .unionByName(batch.select("path", "landed_at", F.lit(1).alias("later")))
+             .groupBy("path").agg(F.min(F.struct("later", "landed_at"))["landed_at"].alias("landed_at")))
+    _write(batch.join(first, ["path", "landed_at"], "left_semi").withColumn("lote", F.lit(epoch)), warehouse, PAGES, "lote")
+    pages = _read(spark, warehouse, PAGES, T.StructType([*PAGE_SCHEMA.fields, lot])).where(F.col("lote") <= epoch)
+    added = pages.where(F.col("lote") == epoch).select("path").distinct()
+
+    new = parsed_records(pages.drop("lote").join(added, "path", "left_semi")).withColumn("lote", F.lit(epoch))
+    _write(new, warehouse, PARSED, "lote")
+    versions = _read(spark, warehouse, PARSED, new.schema).where(F.col("lote") <= epoch)
+    touched = (versions.where((F.col("lote") == epoch) & F.col("domain").isNotNull()).select("domain").distinct()).persist()
+    values = [c for c in new.columns if c not in ("path", "lote")]
+    parsed = (versions.join(touched, "domain", "left_semi").groupBy("path")
+              .agg(F.max_by(F.struct(*values), "lote").alias("_v")).select("path", "_v.*"))
+
+    fresh = fact_for(parsed)
+    _write(fresh, warehouse, FACT, "domain")
+    fact = _read(spark, warehouse, FACT, fresh.schema).join(touched, "domain", "left_semi")
     series = pb.series_from_fact(fact.withColumn("sexo", F.lit("Total")).withColumn("zona", F.lit("Total"))).select(
         F.col("domain").alias("area"), F.col("ds").alias("fecha"), F.col("y").alias("tasa_desocupacion"))
     models = fc.holt_winters_models(series, ["area"], horizon=horizon)
-    new_fc = fc.interval_residual(models, ["area"]).withColumn("modelo", F.lit("holt_winters"))
-    old_fc = store.read(FORECAST, new_fc.schema)
-    refreshed = replace_by_key(old_fc.join(touched.withColumnRenamed("domain", "area"), "area", "left_anti"),
-                               new_fc, ["area", "modelo"])
-    store.write(FORECAST, refreshed)
-    batch.unpersist()
+    _write(fc.interval_residual(models, ["area"]).withColumn("modelo", F.lit("holt_winters")), warehouse, FORECAST, "area")
+    touched.unpersist()
 
 
 def start_refresh(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
                   files_per_batch: int = 1) -> StreamingQuery:
     """Run the refresh over everything landed so far (``availableNow``), resuming from ``checkpoint``."""
-    store = TableStore(spark, warehouse)
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true")
               .parquet(landing))
-    return (stream.writeStream.foreachBatch(lambda df, _epoch: process_batch(spark, store, df))
+    return (stream.writeStream.foreachBatch(lambda df, epoch: process_batch(spark, warehouse, df, epoch))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def refreshed_fact(spark: SparkSession, warehouse: str) -> DataFrame:
     """The indicator fact as the refresh left it."""
-    return TableStore(spark, warehouse).read(FACT)
+    return _read(spark, warehouse, FACT, fact_for(parsed_records(spark.createDataFrame([], PAGE_SCHEMA))).schema)

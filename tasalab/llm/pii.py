@@ -76,14 +76,13 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidate_features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format and close context of a candidate."""
+    """Format and close context of a candidate, without the quotes and signs that come with a naming word."""
     span, before, after = text[start:end], text[max(0, start - 1):start], text[end:end + 1]
     groups = [len(group) for group in _NOT_DIGIT.split(span) if group]
     digits, letters = sum(groups), sum(map(str.isalpha, span))
     return [list(_CANDIDATES).index(kind), len(span), digits, letters, len(span) - digits - letters, len(groups),
             max(groups, default=0), min(groups, default=0), len(set(span)) / len(span), span.count("."),
-            before == "+", before.isspace() or not before, before in ('"', "'"), after.isspace() or not after,
-            after in ('"', "'"), after.isalnum(), text[max(0, start - 4):start].count("="), span.isupper()]
+            before == "+", before.isalnum(), after.isalnum(), span.isupper()]
 
 
 @dataclass(frozen=True)

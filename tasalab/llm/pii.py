@@ -113,11 +113,13 @@ class PiiModel:
         return found + sorted(more)
 
 
-def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000, recall: float = 0.95) -> PiiModel:
+def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000) -> PiiModel:
     """Learn from the candidates of about ``max_docs`` documents, ``max_candidates`` of them at most.
 
-    The threshold of a kind lets ``recall`` of its confirmed candidates pass.
-    A kind of which no candidate is confirmed is never taken.
+    Only some of the personal data is confirmed, so the trees' score is the
+    chance of being personal data times the share of it that is confirmed.  The
+    mean score of a kind's confirmed candidates estimates that share, and half
+    of it is the threshold.  A kind of which none is confirmed is never taken.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,10 +139,9 @@ def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000, r
         return PiiModel(BoostedTrees(), {})
     x, sure = np.stack(learnt["x"]), learnt["sure"].to_numpy(bool)
     order = np.lexsort(x.T)  # the same sums whatever order the rows came in
-    trees = fit_trees(x[order], sure[order].astype(float))
+    trees = fit_trees(x[order], sure[order].astype(float), shrink=5.0)
     scores, kinds = trees.score(x), learnt["kind"].to_numpy()
-    return PiiModel(trees, {str(kind): float(np.quantile(scores[sure & (kinds == kind)], 1 - recall, method="lower"))
-                            for kind in np.unique(kinds[sure])})
+    return PiiModel(trees, {str(kind): float(scores[sure & (kinds == kind)].mean() / 2) for kind in np.unique(kinds[sure])})
 
 
 def with_spans(docs: DataFrame, model: PiiModel, name: str = "spans") -> DataFrame:

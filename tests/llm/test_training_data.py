@@ -125,7 +125,8 @@ def test_personal_data_is_redacted(spark, odd):
     rows = [(i, f"{prose(i, 20)} token = \"{xxhash.xxh3_128_hexdigest(str(i))}\" and v{i}.2", "x", 0) for i in range(40)]
     rows.append((99, f"{prose(9, 5)} {xxhash.xxh3_128_hexdigest('new')} to me@mail.example.com", "x", 0))
     docs = odd.union(spark.createDataFrame(rows, odd.schema))
-    out = {row["doc_id"]: row for row in pii.redacted(docs, pii.fit(docs)).where("doc_id = 99 OR text IS NULL").collect()}
+    model = pii.fit(docs.where("doc_id <> 99"))  # document 99 has a code that no naming word confirms
+    out = {row["doc_id"]: row for row in pii.redacted(docs, model).where("doc_id = 99 OR text IS NULL").collect()}
     assert out[99]["text"].endswith("[SECRET] to [EMAIL]") and out[0]["text"] is None
     assert pii.redacted(odd.limit(0), pii.fit(odd.limit(0))).isEmpty()
 

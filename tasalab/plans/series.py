@@ -341,25 +341,25 @@ _RATES_LONG = """
     UNION ALL SELECT area, fecha, 'tasa_global_participacion', tasa_global_participacion FROM clean
 """
 
+def _mean_half_up(x: str, digits: int = 2) -> str:
+    """SQL for the exact mean of DECIMAL(30,12) ``x`` rounded half away from zero (integer arithmetic)."""
+    units = f"CAST(sum({x}) * 1000000000000 AS HUGEINT)"
+    den = f"(CAST(count({x}) AS HUGEINT) * 1000000000000)"
+    scale = 10 ** digits
+    return (f"CAST(sign({units}) * ((2 * {scale} * abs({units}) + {den}) // (2 * {den})) AS DOUBLE) / {scale}")
+
+
 INDICATOR_SUMMARY_SQL = f"""
 WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
 long AS ({_RATES_LONG}),
 last AS (SELECT area, max(fecha) AS fecha FROM clean GROUP BY area)
 SELECT l.area, l.indicador, round(min(l.valor), 2) AS minimo, round(max(l.valor), 2) AS maximo,
-       round(avg(l.valor), 2) AS promedio,
+       {_mean_half_up("CAST(l.valor AS DECIMAL(30, 12))")} AS promedio,
        round(max(CASE WHEN l.fecha = t.fecha THEN l.valor END), 2) AS ultimo
 FROM long l JOIN last t USING (area)
 GROUP BY l.area, l.indicador
 """
 
-def _mean_half_up(x: str, digits: int = 2) -> str:
-    """SQL for the exact mean of DECIMAL(30,12) ``x`` rounded half away from zero (integer arithmetic)."""
-    units = f"CAST(sum({x}) * 1000000000000 AS HUGEINT)"
-    den = f"(CAST(count({x}) AS HUGEINT) * 1000000000000)"
-    scale = 10 ** digits
-    return (f"CAST(sign({units}) * ((2 * {scale} * abs({units}) + {den}) // (2 * {den})) AS DOUBLE) / {scale}")
-
-
 DESCRIBE_RATES_SQL = f"""
 WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
 long AS ({_RATES_LONG}),

@@ -84,7 +84,7 @@ def run_forecasting(spark: SparkSession, root: str, warehouse: str, run_ts=None)
     out = {"prediccion_td": store.write("prediccion_td", merged)}
     out["modelos"] = store.write("modelos_hw", fc.holt_winters_fit(m, KEYS))
     out["series_cortas"] = store.write("series_cortas", fc.short_series(m, KEYS))
-    report = metrics_report_from(clean_series(spark, root), m, new)
+    report = metrics_report_from(clean_series(spark, root), m)
     out["reporte"] = write_json(report_records(report), f"{warehouse}/reportes/metricas-{_stamp()}")
     m.unpersist()
     return out
@@ -107,16 +107,15 @@ def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.history_with_forecast(clean, fc.holt_winters_models(clean, KEYS), KEYS)
 
 
-def metrics_report_from(clean: DataFrame, m: DataFrame, published: DataFrame) -> DataFrame:
-    """Coverage, errors, horizon and latest values per area."""
+def metrics_report_from(clean: DataFrame, m: DataFrame) -> DataFrame:
+    """Coverage, errors, horizon and latest values per area; the areas with errors are those with a forecast."""
     cov = clean.groupBy(*KEYS).agg(F.min("fecha").alias("inicio"), F.max("fecha").alias("fin"),
                                    F.count(F.lit(1)).alias("observaciones"))
-    err = fc.forecast_errors(m, KEYS).select(*KEYS, "mae", "rmse", "n_test")
-    hor = published.groupBy(*KEYS).agg(F.lit(presets.HORIZON).alias("horizonte"))
+    err = fc.forecast_errors(m, KEYS).select(*KEYS, "mae", "rmse", "n_test", F.lit(presets.HORIZON).alias("horizonte"))
     last = stats.indicator_summary(clean, KEYS, list(presets.RATE_COLUMNS)).groupBy(*KEYS).agg(
         *[F.max(F.when(F.col("indicador") == c, F.col("ultimo"))).alias(a)
           for c, a in zip(presets.RATE_COLUMNS, ["ultimo_td", "ultimo_to", "ultimo_tgp"])])
-    return (cov.join(err, KEYS, "left").join(hor, KEYS, "left").join(last, KEYS, "left")
+    return (cov.join(err, KEYS, "left").join(last, KEYS, "left")
             .select(*KEYS, "inicio", "fin", "observaciones", "mae", "rmse", "n_test",
                     F.col("horizonte").cast("int").alias("horizonte"), "ultimo_td", "ultimo_to", "ultimo_tgp"))
 
@@ -133,7 +132,7 @@ def metrics_report(spark: SparkSession, root: str) -> DataFrame:
     """One run report row per area of the clean series."""
     clean = clean_series(spark, root)
     m = fc.holt_winters_models(clean, KEYS)
-    return metrics_report_from(clean, m, fc.publish_forecast(m, F.current_timestamp(), KEYS))
+    return metrics_report_from(clean, m)
 
 
 def replace_model_forecasts(spark: SparkSession, root: str) -> DataFrame:

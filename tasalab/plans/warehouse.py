@@ -8,19 +8,28 @@ write, so re-running a load with the same inputs changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasalab import presets
+from tasalab.operators import bulletins as bt
 from tasalab.operators import enrolment as enr
 from tasalab.operators import forecasting as fc
 from tasalab.operators import microdata as md
 from tasalab.operators import workbooks as wb
+from tasalab.operators.joins import staged
 from tasalab.plans import bulletins as pb
 from tasalab.plans.common import table, work_folder
 from tasalab.plans.series import clean_series
-from tasalab.sources.sinks import insert_if_absent, replace_by_key
+from tasalab.sources.sinks import anti_join, insert_if_absent, replace_by_key, semi_join, write_json
 from tasalab.sources.store import TableStore
 from tasalab.sources.tables import with_fallback
 
@@ -49,10 +58,31 @@ SCHEMAS = {
                              ("td_upper", D), ("mae", D), ("rmse", D), ("modelo", S), ("fecha_generado", T.TimestampType())),
 }
 TABLES = list(SCHEMAS)
+PARTITIONS = {"fact_mercado_laboral": ["anio"]}
+
+
+class FactLoad(NamedTuple):
+    """Where a source's rows go, the key that tells stored rows, and whether a reload replaces those."""
+
+    table: str
+    keys: list[str]
+    replaces: bool
+
+
+FACT_LOADS = {
+    "SENA": FactLoad("fact_demanda_sena", ["landed_file"], True),
+    "DANE_BOLETIN": FactLoad("fact_mercado_laboral", ["domain", "id_periodo"], False),
+    "GEIH": FactLoad("fact_mercado_laboral", ["source_file"], True),
+    "DANE_GEIH_EISS": FactLoad("fact_informalidad", ["id_periodo", "ciudad", "sexo"], False),
+}
+LOAD_REPORT = _schema(("fuente", S), ("estado", S), ("error", S), ("leidas", L), ("agregadas", L), ("existentes", L),
+                      ("total", L))
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Project to the table schema: casts, and typed NULLs for absent columns."""
+    """Project to the table schema: casts, the year of the period, and typed NULLs for other absent columns."""
+    if "id_periodo" in df.columns and "anio" not in df.columns:
+        df = df.withColumn("anio", F.floor(F.col("id_periodo") / 100))
     cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in SCHEMAS[name].fields]
     return df.select(*cols)
@@ -71,7 +101,7 @@ def month_calendar(spark: SparkSession, first_year: int = presets.CALENDAR_FIRST
 
 def create_tables(store: TableStore) -> list[str]:
     """Create every warehouse table that has no committed version; returns the created names."""
-    return [n for n, s in SCHEMAS.items() if store.create_if_absent(n, s)]
+    return [n for n, s in SCHEMAS.items() if store.create_if_absent(n, s, PARTITIONS.get(n))]
 
 
 def _insert(store: TableStore, name: str, new: DataFrame, keys: list[str]) -> str:
@@ -100,58 +130,99 @@ def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return store.read("dim_departamento")
 
 
-def load_all(store: TableStore, spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse entry point: calendar, dimensions, enrolments, bulletin indicators and microdata.
+def fact_sources(read: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the fact rows of each source; ``read`` gives a landed table by name."""
+    return {
+        "SENA": lambda: enr.enrolment_fact(read("enrolment_records")),
+        "DANE_BOLETIN": lambda: pb.indicator_fact_rows(bt.bulletins_to_series(read("bulletin_pages"))),
+        "GEIH": lambda: md.microdata_fact(read("survey_persons"), read("departments")),
+        "DANE_GEIH_EISS": lambda: wb.informality_fact(read("workbook_cells")),
+    }
+
+
+def _read_source(build: Callable[[], DataFrame], name: str) -> tuple[DataFrame | None, str | None]:
+    """The source's fact rows, written once to the shared folder, or the error that reading them raised."""
+    try:
+        return staged(_conform(build(), name), "carga"), None
+    except (PySparkException, Py4JJavaError) as exc:
+        return None, str(exc).split("\n", 1)[0]
 
-    Each source is built independently; one that fails is reported and the
-    others still load.  Every table gets one write.  Returns one row per
-    table with its row count after the run and the status of each source.
-    """
-    status = {}
-    seed(store, table(spark, root, "departments"), table(spark, root, "cities"))
 
-    def attempt(name, build):
-        try:
-            df = build()
-            df.schema
-            status[name] = "ok"
-            return df
-        except Exception as exc:  # a broken source is reported, the rest still load
-            status[name] = f"error: {type(exc).__name__}"
-            return None
-
-    enrol = attempt("enrolment_records", lambda: enr.enrolment_fact(table(spark, root, "enrolment_records")))
-    indic = attempt("bulletin_pages", lambda: pb.indicator_fact_rows(pb.bulletins_to_series(spark, root)))
-    micro = attempt("survey_persons", lambda: md.microdata_fact(table(spark, root, "survey_persons"),
-                                                               table(spark, root, "departments")))
-    if enrol is not None:
-        existing = store.read("fact_demanda_sena", SCHEMAS["fact_demanda_sena"])
-        store.write("fact_demanda_sena", replace_by_key(existing, _conform(enrol, "fact_demanda_sena"), ["landed_file"]))
-    labour = store.read("fact_mercado_laboral", SCHEMAS["fact_mercado_laboral"])
-    changed = False
-    if micro is not None:
-        rows = _conform(micro.withColumn("anio", F.floor(F.col("id_periodo") / 100).cast("int")), "fact_mercado_laboral")
-        labour = replace_by_key(labour, rows, ["source_file"])
-        changed = True
-    if indic is not None:
-        rows = _conform(indic.withColumn("anio", F.floor(F.col("id_periodo") / 100).cast("int")), "fact_mercado_laboral")
-        stored = labour.where(F.col("fuente") == "DANE_BOLETIN")
-        labour = labour.unionByName(insert_if_absent(rows, stored, ["domain", "id_periodo"]))
-        changed = True
-    if changed:
-        store.write("fact_mercado_laboral", labour, partition_by=["anio"])
-    counts = [store.read(n, SCHEMAS[n]).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("tabla"), "filas")
-              for n in TABLES]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+def load_facts(store: TableStore, sources: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Load sources into their facts, with one write per table, and report each source.
+
+    Every source is read and written to the shared folder first, so a missing or
+    damaged file fails there: the source is reported with its error and the
+    others still load.  A table is appended to unless a load replaces stored
+    files; only then is it rewritten.  Loading the same rows again adds nothing.
+
+    Columns: fuente, estado ('ok' or 'error'), error, leidas (rows read), agregadas
+    and existentes (rows read whose key was new or stored), total (rows stored now).
+    """
+    create_tables(store)
+    report, by_table = {}, {}
+    for source, build in sources.items():
+        load = FACT_LOADS[source]
+        rows, error = _read_source(build, load.table)
+        report[source] = [source, "ok" if error is None else "error", error, None, 0, 0]
+        if rows is not None:
+            stored = store.read(load.table, SCHEMAS[load.table]).where(F.col("fuente") == source)
+            per_key = rows.groupBy(*load.keys).agg(F.count(F.lit(1)).alias("n"))
+            known = semi_join(per_key, stored, load.keys).agg(F.sum("n")).first()[0] or 0
+            read = rows.count()
+            report[source][3:] = [read, read - known, known]
+            by_table.setdefault(load.table, []).append((source, rows, stored, known))
+    for name, loads in by_table.items():
+        _write_loads(store, name, loads)
+    totals = {}
+    for name in {FACT_LOADS[source].table for source in sources}:
+        totals |= {r["fuente"]: r["count"] for r in store.read(name, SCHEMAS[name]).groupBy("fuente").count().collect()}
+    return store.spark.createDataFrame([(*row, totals.get(source, 0)) for source, row in report.items()], LOAD_REPORT)
+
+
+def _write_loads(store: TableStore, name: str, loads: list[tuple[str, DataFrame, DataFrame, int]]) -> None:
+    """Append the new rows, or rewrite the table when stored files are replaced."""
+    rewrite = any(FACT_LOADS[source].replaces and known for source, _, _, known in loads)
+    parts = []
+    for source, rows, stored, _ in loads:
+        load = FACT_LOADS[source]
+        if not load.replaces:
+            rows = insert_if_absent(rows, stored, load.keys)
+        if rewrite:
+            rows = (anti_join(stored, rows, load.keys) if load.replaces else stored).unionByName(rows)
+        parts.append(rows)
+    if rewrite:
+        loaded = F.coalesce(F.col("fuente").isin([source for source, *_ in loads]), F.lit(False))
+        parts.append(store.read(name, SCHEMAS[name]).where(~loaded))
+    write = store.write if rewrite else store.append
+    write(name, reduce(DataFrame.unionByName, parts), PARTITIONS.get(name))
+
+
+def refresh_forecasts(store: TableStore) -> DataFrame:
+    """Forecast each domain of the labour fact and replace its stored rows of the same model; returns all stored rows."""
+    fact = store.read("fact_mercado_laboral", SCHEMAS["fact_mercado_laboral"])
+    series = pb.series_from_fact(fact).select("domain", F.col("ds").alias("fecha"), F.col("y").alias("tasa_desocupacion"))
+    out = fc.forecast_with_fallback(series, ["domain"]).withColumnRenamed("domain", "area")
+    new = staged(_conform(out.withColumn("fecha_generado", F.current_timestamp()), "prediccion_td"), "pronostico")
+    existing = store.read("prediccion_td", SCHEMAS["prediccion_td"])
+    store.write("prediccion_td", replace_by_key(existing, new, ["area", "modelo"]))
+    return store.read("prediccion_td", SCHEMAS["prediccion_td"])
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Build a fresh warehouse in one run and return the row count of every table."""
+    """Build a fresh warehouse in one run and return the row count of every table.
+
+    Loads the calendar, dimensions, enrolments, bulletin indicators and microdata.  The
+    report of the sources is written as JSON next to the tables.
+    """
     store = TableStore(spark, work_folder(spark, "almacen"))
-    return load_all(store, spark, root)
+    seed(store, table(spark, root, "departments"), table(spark, root, "cities"))
+    sources = fact_sources(lambda name: table(spark, root, name))
+    report = load_facts(store, {name: sources[name] for name in ("SENA", "DANE_BOLETIN", "GEIH")})
+    write_json(report, f"{store.root}/informes/carga")
+    return reduce(DataFrame.unionByName, [
+        store.read(name, SCHEMAS[name]).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
+        for name in TABLES])
 
 
 def yearly_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -187,9 +258,7 @@ def read_series_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Load the indicator fact into a warehouse, write the primary-layer series file, then read with fallback."""
     folder = work_folder(spark, "lectura")
     store = TableStore(spark, f"{folder}/almacen")
-    create_tables(store)
-    rows = pb.load_indicator_fact(spark, root).withColumn("anio", F.floor(F.col("id_periodo") / 100).cast("int"))
-    store.write("fact_mercado_laboral", _conform(rows, "fact_mercado_laboral"), partition_by=["anio"])
+    load_facts(store, {"DANE_BOLETIN": fact_sources(lambda name: table(spark, root, name))["DANE_BOLETIN"]})
     clean_series(spark, root).write.parquet(f"{folder}/serie_limpia")
     return read_series(spark, f"{folder}/almacen", f"{folder}/serie_limpia")
 
@@ -197,13 +266,6 @@ def read_series_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 def forecast_from_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Series from the labour fact, trend-seasonal model with Holt-Winters fallback, stored by replacing
     the earlier rows of each series and model.  Returns the stored forecasts."""
-    folder = work_folder(spark, "pronostico")
-    store = TableStore(spark, folder)
-    create_tables(store)
-    fact = pb.load_indicator_fact(spark, root)
-    series = pb.series_from_fact(fact).select("domain", F.col("ds").alias("fecha"), F.col("y").alias("tasa_desocupacion"))
-    out = fc.forecast_with_fallback(series, ["domain"]).withColumnRenamed("domain", "area")
-    new = _conform(out.withColumn("fecha_generado", F.current_timestamp()), "prediccion_td")
-    existing = store.read("prediccion_td", SCHEMAS["prediccion_td"])
-    store.write("prediccion_td", replace_by_key(existing, new, ["area", "modelo"]))
-    return store.read("prediccion_td").select("area", "fecha", "td_predicha", "td_lower", "td_upper", "modelo")
+    store = TableStore(spark, work_folder(spark, "pronostico"))
+    load_facts(store, {"DANE_BOLETIN": fact_sources(lambda name: table(spark, root, name))["DANE_BOLETIN"]})
+    return refresh_forecasts(store).select("area", "fecha", "td_predicha", "td_lower", "td_upper", "modelo")

@@ -65,11 +65,11 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(p)
 
-    def create_if_absent(self, name: str, schema: StructType) -> bool:
+    def create_if_absent(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> bool:
         """Commit an empty first version when the table has none; True when it was created."""
         if self.exists(name):
             return False
-        self.write(name, self.spark.createDataFrame([], schema))
+        self.write(name, self.spark.createDataFrame([], schema), partition_by)
         return True
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -84,3 +84,18 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return target
+
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Add rows to the table's current version, leaving its stored files as they are.
+
+        A run that stops while committing may leave part of the rows, so the
+        caller must leave out or replace stored keys when it runs again.
+        """
+        target = self.path(name)
+        if target is None:
+            return self.write(name, df, partition_by)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return target

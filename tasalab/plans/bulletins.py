@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tasalab.functions import in_calendar, month_start, period_id
 from tasalab.operators import bulletins as bt
+from tasalab.operators import regional as rg
+from tasalab.operators import workbooks as wb
 from tasalab.plans.common import table, work_folder
 from tasalab.sources.sinks import write_json
 
@@ -116,6 +118,28 @@ def bulletins_to_fetch(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_list(gap))["archivo_esperado"].alias("por_descargar"))
 
 
+def _regional_bulletins(spark: SparkSession, root: str) -> DataFrame:
+    return rg.bulletins_with_tables(table(spark, root, "regional_bulletins", "path", "page", "tables", "landed_at"))
+
+
+def regional_bulletins_to_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly TD, TO and TGP per region and area from the tables of regional bulletins."""
+    return rg.regional_series(rg.regional_rates(_regional_bulletins(spark, root)))
+
+
+def regional_bulletins_without_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Regional bulletins that gave no figures, with the reason."""
+    bulletins = _regional_bulletins(spark, root)
+    return rg.bulletins_without_rates(bulletins, rg.regional_rates(bulletins))
+
+
+def city_labour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Unemployment next to informality for each city and year, ranked within the year."""
+    cells = table(spark, root, "workbook_cells", "file", "sheet", "row", "col", "value")
+    return rg.city_labour_profile(regional_bulletins_to_series(spark, root), wb.informality_fact(cells),
+                                  table(spark, root, "cities"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tasalab.operators import microdata as md
 from tasalab.operators import quality, stats
+from tasalab.operators import weighted_rates as wr
 from tasalab.plans.common import table
 
 PERSON_COLUMNS = ["person_id", "household_id", "source_file", "mes", "p6020", "p6040", "p6210", "dpto", "clase",
@@ -36,6 +37,29 @@ def income_by_sex_and_zone(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_large(load_microdata_fact(spark, root), ["id_departamento", "sexo", "zona"], "ingreso_laboral")
 
 
+def respondents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per surveyed person with groups, labour status, weight and the reason if the person does not count."""
+    return wr.respondents(
+        persons(spark, root, "person_id", "household_id", "source_file", "mes", "p6020", "p6040", "dpto", "clase"),
+        table(spark, root, "survey_labour", "person_id", "condicion", "informal", "fex", "landed_at"),
+        departments(spark, root))
+
+
+def microdata_labour_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted population totals and rates per month, overall and per population group."""
+    return wr.labour_rates(respondents(spark, root))
+
+
+def respondents_left_out(spark: SparkSession, root: str) -> DataFrame:
+    """Persons that the weighted rates leave out, with the reason."""
+    return wr.left_out(respondents(spark, root))
+
+
+def labour_rate_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling error of the unemployment rate per month and department."""
+    return wr.rate_precision(respondents(spark, root))
+
+
 def income_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of income per department."""
     return stats.box_stats(load_microdata_fact(spark, root), ["id_departamento"], "ingreso_laboral")
@@ -138,3 +162,78 @@ SELECT f.id_departamento, f.q1, f.mediana, f.q3, f.iqr,
 FROM fences f JOIN vals v ON v.id_departamento IS NOT DISTINCT FROM f.id_departamento
 GROUP BY f.id_departamento, f.q1, f.mediana, f.q3, f.iqr
 """
+
+_RESPONDENTS_SQL = """
+lines AS (
+    SELECT person_id, household_id, CAST(regexp_extract(source_file, '^geih/([0-9]{4})/', 1) AS INTEGER) AS anio,
+           mes, p6020, p6040, dpto, clase
+    FROM survey_persons WHERE regexp_matches(source_file, '^geih/(2024|2025)/')
+),
+people AS (
+    SELECT person_id, any_value(household_id) AS household_id, count(DISTINCT household_id) AS hogares_distintos,
+           first(anio) AS anio, first(mes) AS mes, first(p6020) AS p6020, first(p6040) AS p6040, first(dpto) AS dpto,
+           first(clase) AS clase
+    FROM lines GROUP BY person_id
+    HAVING count(DISTINCT concat_ws('|', anio, coalesce(CAST(mes AS VARCHAR), '-'), coalesce(CAST(p6020 AS VARCHAR), '-'),
+                                    coalesce(CAST(p6040 AS VARCHAR), '-'), coalesce(CAST(dpto AS VARCHAR), '-'),
+                                    coalesce(CAST(clase AS VARCHAR), '-'))) = 1
+),
+answers AS (
+    SELECT person_id, condicion, informal, fex FROM survey_labour
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY landed_at DESC) = 1
+),
+counted AS (
+    SELECT p.person_id, household_id, hogares_distintos, CAST(anio * 100 + coalesce(mes, 1) AS INTEGER) AS id_periodo,
+           (SELECT codigo_dane FROM departments WHERE codigo_dane = CASE WHEN dpto BETWEEN 0 AND 9 THEN '0' ELSE '' END || dpto)
+               AS departamento,
+           CASE p6020 WHEN 1 THEN 'Hombre' WHEN 2 THEN 'Mujer' ELSE 'Sin dato' END AS sexo,
+           CASE WHEN p6040 <= 28 THEN '15-28' WHEN p6040 <= 45 THEN '29-45' ELSE '46-65+' END AS grupo_edad,
+           CASE clase WHEN 1 THEN 'Cabecera' WHEN 2 THEN 'Resto' ELSE 'Sin dato' END AS zona, condicion, informal, fex
+    FROM people p JOIN answers USING (person_id)
+    WHERE p6040 >= 15 AND condicion IN (1, 2, 3) AND isfinite(fex) AND fex > 0
+)
+"""
+
+MICRODATA_LABOUR_RATES_SQL = f"""
+WITH {_RESPONDENTS_SQL},
+cuts AS (
+    SELECT *, 'total' AS corte, 'Total' AS valor FROM counted
+    UNION ALL SELECT *, 'departamento', departamento FROM counted
+    UNION ALL SELECT *, 'sexo', sexo FROM counted
+    UNION ALL SELECT *, 'grupo_edad', grupo_edad FROM counted
+    UNION ALL SELECT *, 'zona', zona FROM counted
+),
+sums AS (
+    SELECT id_periodo, corte, valor, sum(fex) AS poblacion, coalesce(sum(fex) FILTER (condicion = 1), 0) AS ocupados,
+           coalesce(sum(fex) FILTER (condicion = 2), 0) AS desocupados,
+           coalesce(sum(fex) FILTER (condicion = 1 AND informal = 1), 0) AS informales,
+           sum(fex) FILTER (condicion = 1 AND informal IN (0, 1)) AS conocidos
+    FROM cuts GROUP BY ALL
+)
+SELECT id_periodo, corte, valor, poblacion, ocupados, desocupados,
+       100 * desocupados / nullif(ocupados + desocupados, 0) AS tasa_desocupacion,
+       100 * ocupados / poblacion AS tasa_ocupacion,
+       100 * (ocupados + desocupados) / poblacion AS tasa_global_participacion,
+       100 * informales / conocidos AS tasa_informalidad
+FROM sums
+"""
+
+LABOUR_RATE_PRECISION_SQL = f"""
+WITH {_RESPONDENTS_SQL},
+households AS (
+    SELECT id_periodo, departamento, household_id, sum(fex) AS a, coalesce(sum(fex) FILTER (condicion = 2), 0) AS d
+    FROM counted WHERE condicion IN (1, 2) AND hogares_distintos = 1 GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(a) OVER g AS total, sum(d) OVER g / sum(a) OVER g AS r FROM households
+    WINDOW g AS (PARTITION BY id_periodo, departamento)
+),
+errors AS (
+    SELECT id_periodo, departamento, count(*) AS hogares, 100 * any_value(r) AS td,
+           CASE WHEN count(*) > 1 THEN 100 * sqrt(count(*) / (count(*) - 1) * sum(((d - r * a) / total) ** 2)) END AS e
+    FROM shares GROUP BY ALL
+)
+SELECT id_periodo, departamento AS id_departamento, hogares, td AS tasa_desocupacion, round(e, 6) AS error_estandar,
+       round(100 * e / nullif(td, 0), 6) AS cv
+FROM errors
+"""

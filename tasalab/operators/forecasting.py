@@ -162,10 +162,15 @@ def holt_winters_models(clean: DataFrame, keys: Sequence[str] = ("area",), ds: s
     ``test_forecast``, ``test_actual``, ``mae_raw``, ``rmse_raw``, ``resid_sd``,
     ``forecast_sd``, ``ultima_fecha``.
     """
+    return fit_arrays(series_arrays(clean, keys, ds, value), keys, period, grid, ratio, horizon)
+
+
+def fit_arrays(arrays: DataFrame, keys: Sequence[str], period: int = presets.SEASON_LENGTH, grid=None,
+               ratio: float = 0.8, horizon: int = presets.HORIZON) -> DataFrame:
+    """The model rows of series given as arrays (``_y`` and ``_ds``); a ``ratio`` of 0 skips the training-share fit."""
     keys = list(keys)
     m = period
     grid = grid or _grid_arrays(presets.HW_ALPHAS, presets.HW_BETAS, presets.HW_GAMMAS)
-    arrays = series_arrays(clean, keys, ds, value)
     schema = T.StructType(list(arrays.schema.fields) + MODEL_FIELDS)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -287,6 +292,29 @@ def publish_forecast(models: DataFrame, run_ts, keys: Sequence[str] = ("area",),
                        F.lit(run_ts).cast("timestamp").alias("fecha_generado"))
 
 
+def forecast_vs_actual(series: DataFrame, keys: Sequence[str] = ("area",), ds: str = "fecha", value: str = TD,
+                       period: int = presets.SEASON_LENGTH, z: float = presets.Z_90) -> DataFrame:
+    """Errors of the forecasts that each month's data would have given, for the months published since.
+
+    Each month that completes two seasons is an origin, and its model sees only the
+    months up to it.  A series has at most one value a month, so its origins are few.
+    """
+    keys = list(keys)
+    arrays = series_arrays(series, keys, ds, value).where(F.size("_y") >= 2 * period)
+    origins = (arrays.select("*", F.explode(F.sequence(F.lit(2 * period), F.size("_y"))).alias("_n"))
+               .select(*keys, F.element_at("_ds", F.col("_n")).alias("origen"), F.slice("_y", 1, F.col("_n")).alias("_y"),
+                       F.slice("_ds", 1, F.col("_n")).alias("_ds")))
+    made = _forecast_rows(fit_arrays(origins, [*keys, "origen"], period, ratio=0.0), [*keys, "origen"], "resid_sd")
+    actual = series.where(F.col(value).isNotNull()).select(*[F.col(k).alias(f"_{k}") for k in keys],
+                                                           F.col(ds).alias("_fecha"), F.col(value).alias("td_real"))
+    same = F.col("fecha") == F.col("_fecha")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    error = F.col("td_real") - F.col("td_predicha")
+    return made.join(actual, same).select(*keys, "origen", "paso", "fecha", "td_real", "td_predicha", error.alias("error"),
+                                          (F.abs(error) <= z * F.col("resid_sd")).alias("en_banda"))
+
+
 def short_series(models: DataFrame, keys: Sequence[str] = ("area",), period: int = presets.SEASON_LENGTH) -> DataFrame:
     """Series too short for the full fit or for hold-out scoring, with their status."""
     return (models.where((F.col("n") < 2 * period) | (F.col("n_train") < 2 * period))

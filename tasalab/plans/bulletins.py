@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tasalab.functions import in_calendar, month_start, period_id
 from tasalab.operators import bulletins as bt
+from tasalab.operators import forecasting as fc
 from tasalab.operators import regional as rg
 from tasalab.operators import workbooks as wb
+from tasalab.operators.joins import staged
 from tasalab.plans.common import table, work_folder
 from tasalab.sources.sinks import write_json
 
@@ -118,6 +120,11 @@ def bulletins_to_fetch(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_list(gap))["archivo_esperado"].alias("por_descargar"))
 
 
+def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Error of every six-month forecast per domain once its months are published."""
+    return fc.forecast_vs_actual(staged(national_series(spark, root), "serie"), ["domain"], "ds", "y")
+
+
 def _regional_bulletins(spark: SparkSession, root: str) -> DataFrame:
     return rg.bulletins_with_tables(table(spark, root, "regional_bulletins", "path", "page", "tables", "landed_at"))
 

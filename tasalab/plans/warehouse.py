@@ -198,6 +198,37 @@ def _write_loads(store: TableStore, name: str, loads: list[tuple[str, DataFrame,
     write(name, reduce(DataFrame.unionByName, parts), PARTITIONS.get(name))
 
 
+def fact_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Domain-months whose three rates differ between two states of the indicator fact, with both figures."""
+    sides = {"antes": before, "despues": after}
+    rows = reduce(DataFrame.unionByName, [
+        df.select("domain", "id_periodo", F.struct(*pb.RATES).alias("_v"), F.lit(side).alias("_side"))
+        for side, df in sides.items()])
+    pairs = rows.groupBy("domain", "id_periodo").agg(
+        *[F.max(F.when(F.col("_side") == side, F.col("_v"))).alias(side) for side in sides])
+    change = F.when(F.col("antes").isNull(), "nuevo").when(F.col("despues").isNull(), "retirado").otherwise("revisado")
+    return pairs.where(~F.col("antes").eqNullSafe(F.col("despues"))).select(
+        "domain", "id_periodo", change.alias("cambio"),
+        *[F.col(f"{side}.{rate}").alias(f"{short}_{side}")
+          for rate, short in zip(pb.RATES, ("td", "to", "tgp"), strict=True) for side in sides])
+
+
+def apply_bulletin_revisions(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Bring the stored bulletin indicators up to the latest landing of each bulletin and log every change.
+
+    The annual change is renewed with the rates.  The log table ``revisiones`` keeps the
+    earlier figures; it is written first, so a run that stops in between can be repeated.
+    Returns the changes of this run; repeating it gives none.
+    """
+    labour = store.read("fact_mercado_laboral", SCHEMAS["fact_mercado_laboral"])
+    bulletin = F.col("fuente").eqNullSafe("DANE_BOLETIN")
+    after = staged(_conform(pb.indicator_fact_rows(bt.bulletins_to_series(pages)), "fact_mercado_laboral"), "revision")
+    changes = staged(fact_revisions(labour.where(bulletin), after), "revision")
+    store.append("revisiones", changes.withColumn("registrado", F.current_timestamp()))
+    store.write("fact_mercado_laboral", labour.where(~bulletin).unionByName(after), PARTITIONS["fact_mercado_laboral"])
+    return changes
+
+
 def refresh_forecasts(store: TableStore) -> DataFrame:
     """Forecast each domain of the labour fact and replace its stored rows of the same model; returns all stored rows."""
     fact = store.read("fact_mercado_laboral", SCHEMAS["fact_mercado_laboral"])

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from tasalab.operators import forecasting as operators
 from tasalab.plans import forecasting, warehouse
 from tasalab.sources.store import TableStore
 
@@ -73,3 +77,33 @@ def test_metrics_report_agrees_with_the_published_forecasts(spark, small):
     report = {r["area"]: r["horizonte"] for r in forecasting.metrics_report(spark, small).collect()}
     published = {r["area"]: r["count"] for r in forecasting.backtest_and_forecast(spark, small).groupBy("area").count().collect()}
     assert {area: n for area, n in report.items() if n is not None} == published
+
+
+def test_revisions_correct_the_fact_once(spark, small, store):
+    pages = spark.read.parquet(f"{small}/bulletin_pages.parquet")
+    warehouse.load_facts(store, {"DANE_BOLETIN": warehouse.fact_sources(lambda _: pages)["DANE_BOLETIN"]})
+    stored = store.read("fact_mercado_laboral", warehouse.SCHEMAS["fact_mercado_laboral"])
+    first = stored.orderBy("domain", "id_periodo").first()
+    gone = (F.col("domain") == first["domain"]) & (F.col("id_periodo") == first["id_periodo"])
+    other = F.col("id_periodo") == stored.agg(F.max("id_periodo")).first()[0]
+    changed = stored.where(~gone).withColumn("tasa_ocupacion", F.when(other, 1.0).otherwise(F.col("tasa_ocupacion")))
+    store.write("fact_mercado_laboral", changed, ["anio"])
+    changes = warehouse.apply_bulletin_revisions(store, pages).collect()
+    assert [r["td_despues"] for r in changes if r["cambio"] == "nuevo"] == [first["tasa_desocupacion"]]
+    assert {r["to_antes"] for r in changes if r["cambio"] == "revisado"} == {1.0}
+    assert len(changes) == 1 + stored.where(other).count()
+    assert warehouse.apply_bulletin_revisions(store, pages).isEmpty()
+
+
+def test_forecast_errors_use_earlier_months_only(spark):
+    rows = [("a", dt.date(2020 + i // 12, i % 12 + 1, 1), 10 + i % 12 / 4 + i * i / 500) for i in range(30) if i != 5]
+    series = spark.createDataFrame(rows, "area string, fecha date, tasa_desocupacion double")
+    errors = {(r["origen"], r["paso"]): r for r in operators.forecast_vs_actual(series).collect()}
+    origins = [day for _, day, _ in rows[23:-1]]
+    assert {day for day, _ in errors} == set(origins)
+    for k, origin in enumerate(origins):
+        known = operators.holt_winters_models(series.where(F.col("fecha") <= F.lit(origin)))
+        for r in operators.holt_winters_forecast(known).collect():
+            row = errors.get((origin, r["paso"]))
+            assert (row is not None) == (r["paso"] <= len(origins) - k)
+            assert row is None or row["td_predicha"] == pytest.approx(r["td_predicha"])

@@ -2,7 +2,8 @@
 
 Word windows of every document and the benchmark's passages meet in a latent
 semantic space, the leading singular vectors of the passages' TF-IDF matrix.
-Close pairs are candidates.  The longest common subsequence of their words,
+Close pairs are candidates.  Word weights come from the passages alone, so
+that a passage weighs the same however many documents hold it.  The longest common subsequence of their words,
 and for reworded passages the words of the answer, then decide.
 """
 
@@ -96,7 +97,8 @@ class PassageIndex:
     parts: list[Passage]
     terms: dict[str, int]
     axes: np.ndarray  # TF-IDF weight of each term times its place in the latent space
-    latent: np.ndarray
+    latent: np.ndarray  # directions of the passages
+    norms: np.ndarray  # and their lengths
 
     def search(self, texts: list[str], near: float, same: float, reworded: float) -> list[list[dict]]:
         """Passages that occur in each text, each with its best window."""
@@ -113,14 +115,16 @@ class PassageIndex:
             starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
             sums[at[starts]] = np.add.reduceat(self.axes[codes], starts)
             windows = sums[:-1] + sums[1:]
-            windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            cosine = windows @ self.latent.T
-            for window in np.flatnonzero((cosine >= near).any(axis=1)).tolist():
+            norms = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+            cosine = windows @ self.latent.T / norms
+            # Other words of a window must not hide a short passage: it is near if enough of its own weight is there.
+            close = cosine * np.maximum(norms / self.norms, 1) >= near
+            for window in np.flatnonzero(close.any(axis=1)).tolist():
                 doc = int(np.searchsorted(first, window, "right")) - 1
                 start = max(0, (window - int(first[doc])) * HALF - HALF // 2)
                 words = split[doc][start:start + 3 * HALF]
                 distinct = set(words)
-                for part in np.flatnonzero(cosine[window] >= near).tolist():
+                for part in np.flatnonzero(close[window]).tolist():
                     overlap = self._overlap(self.parts[part], words, distinct, same, reworded)
                     best = (overlap, float(cosine[window, part]), start)
                     if overlap and best > found[doc].get(part, (0,)):
@@ -144,22 +148,20 @@ class PassageIndex:
                 "overlap": overlap}
 
 
-def build_index(docs: DataFrame, items: DataFrame, rank: int = 256, frequent: float = 0.25, seed: int = 5) -> PassageIndex:
+def build_index(items: DataFrame, rank: int = 256, seed: int = 5) -> PassageIndex:
     """Index the passages of ``items``, a block of a benchmark that fits one machine.
 
-    Word weights come from the document frequencies in all of ``docs``; words
-    in over the share ``frequent`` of them don't count.  The
-    singular vectors come from a randomised decomposition: a random matrix is
-    multiplied by the passages' TF-IDF matrix and its transpose, as sums over
-    Spark's partitions, which gives a small basis to solve in.
+    A word weighs more the fewer passages have it, and none weighs nothing.
+    The singular vectors come from a randomised decomposition: a random matrix
+    is multiplied by the passages' TF-IDF matrix and its transpose, as sums
+    over Spark's partitions, which gives a small basis to solve in.
     """
     parts = passages(items.toPandas())
-    terms = {term: i for i, term in enumerate(sorted({word for part in parts for word in part.words.all}))}
+    frequency = Counter(chain.from_iterable(part.words.counts for part in parts))
+    terms = {term: i for i, term in enumerate(sorted(frequency))}
     if not terms:
-        return PassageIndex([], {}, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32))
-    total, frequency = document_frequencies(docs, terms)
-    weight = np.log((total + 1) / (frequency + 0.5)).clip(0)
-    weight[frequency > total * frequent] = 0  # function words say nothing about a passage
+        return PassageIndex([], {}, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
+    weight = np.log((len(parts) + 1) / (np.array([frequency[term] for term in terms]) + 0.5))
     rows = items.sparkSession.createDataFrame([(part.words.all,) for part in parts], "words array<string>")
 
     def product(right: np.ndarray) -> np.ndarray:
@@ -180,28 +182,9 @@ def build_index(docs: DataFrame, items: DataFrame, rank: int = 256, frequent: fl
     _, inner = np.linalg.eigh(basis.T @ product(basis))
     axes = weight[:, None] * (basis @ inner[:, ::-1][:, :rank])
     latent = np.stack([axes[[terms[word] for word in part.words.all]].sum(axis=0) for part in parts])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    used = {term: i for term, i in terms.items() if weight[i] > 0}
-    return PassageIndex(parts, used, axes.astype(np.float32), latent.astype(np.float32))
-
-
-def document_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.ndarray]:
-    """Number of documents, and in how many of them each term occurs."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, known = np.zeros(len(terms) + 1, np.int64), terms.keys()
-        for batch in batches:
-            seen[-1] += len(batch)
-            for text in batch["text"]:
-                seen[[terms[word] for word in known & set(_words(text.lower()))]] += 1
-        yield pd.DataFrame({"term": np.flatnonzero(seen), "docs": seen[seen > 0]})
-
-    rows = (docs.select(whole_text().alias("text")).mapInPandas(count, "term int, docs long")
-            .groupBy("term").agg(F.sum("docs").alias("docs")).collect())  # one row a benchmark word at most
-    out = np.zeros(len(terms) + 1)
-    for row in rows:
-        out[row["term"]] = row["docs"]
-    return int(out[-1]), out[:-1]
+    norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+    latent /= norms[:, None]
+    return PassageIndex(parts, terms, axes.astype(np.float32), latent.astype(np.float32), norms.astype(np.float32))
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same: float = 0.8, reworded: float = 0.6,
@@ -210,7 +193,8 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same:
 
     ``benchmark`` has ``item_id, text`` and perhaps ``answer``; any number of
     items is searched, ``block_items`` at a time.  A candidate is a window
-    with cosine ``near`` or more to a passage.  It counts if ``same`` of the
+    with cosine ``near`` or more to a passage, or with that share of the
+    passage's weight.  It counts if ``same`` of the
     passage's words follow in order there, or if ``reworded`` of them do and
     the answer is there too.  A match tells the item, the code points of the
     window, the cosine and that share.  NULL and empty texts match nothing,
@@ -223,7 +207,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same:
     columns = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        columns.append(_searcher(docs.sparkSession.sparkContext.broadcast(build_index(docs, part)), near, same, reworded))
+        columns.append(_searcher(docs.sparkSession.sparkContext.broadcast(build_index(part)), near, same, reworded))
     return docs.withColumn(name, reduce(F.concat, [search(whole_text()) for search in columns]))
 
 

@@ -113,6 +113,16 @@ def test_benchmark_items_are_found_copied_and_reworded(spark, odd):
     assert decontamination.keep_clean(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_in_many_documents_are_found(spark):
+    items = [(i, prose(50 + i, 30)) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(i, f"{prose(300 + i, 70)} {items[5][1] if i % 3 == 0 else ''} {prose(700 + i, 70)}") for i in range(90)]
+    for docs in (rows, rows[:1]):
+        found = decontamination.with_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+        assert {row["doc_id"] for row in found.where("matches.item_id = array(5L)").collect()} == {i for i, _ in docs if i % 3 == 0}
+        assert found.where("size(matches) > 0 AND doc_id % 3 > 0").isEmpty()
+
+
 def test_exact_formats_of_personal_data():
     text = "a@b.c, x.y+1@mail.example.com 300.1.1.1 10.0.0.255, 4111 1111 1111 1111, 4111111111111112; +1 (017) 555-7713 +12"
     assert [(kind, text[start:end]) for kind, start, end in pii.exact_spans(text)] == [

@@ -69,24 +69,43 @@ class Words:
         share = common_words(self.places, length, words) / length
         return share if share >= least else 0.0
 
+    def in_one_piece(self, words: list[str]) -> bool:
+        return bool(self.all) and f" {' '.join(self.all)} " in f" {' '.join(words)} "
+
 
 @dataclass(frozen=True)
 class Passage:
     item_id: int
     words: Words
     answer: Words
+    rarer: Words  # stands for the answer where the item has none of use
+
+    def answered(self, words: list[str], distinct: set[str], same: float, reworded: float) -> bool:
+        if len(self.answer.all) > 2:
+            return self.answer.share_in(words, distinct, same) > 0
+        return self.answer.in_one_piece(words) or self.rarer.share_in(words, distinct, reworded) > 0
 
 
 def passages(items: pd.DataFrame) -> list[Passage]:
-    """Parts of at most one window of each item.  Without an ``answer`` column the item's last sentence stands for it."""
+    """Parts of at most one window of each item.
+
+    Without an ``answer`` column the item's last sentence stands for it.  If
+    that is the whole item or only a word or two, the half of a part's words
+    that the fewest items have will do as well.
+    """
     out = []
-    for row in items.itertuples():
-        words = _words((row.text or "").lower())
-        last = re.split(r"[.!?]\s+", (row.text or "").strip())[-1]
-        answer = Words.of(_words((getattr(row, "answer", None) or last).lower()))
+    split = [_words((text or "").lower()) for text in items["text"]]
+    frequency = Counter(chain.from_iterable(map(set, split)))
+    for row, words in zip(items.itertuples(), split, strict=True):
+        given = _words((getattr(row, "answer", None) or "").lower())
+        last = _words(re.split(r"[.!?]\s+", (row.text or "").strip())[-1].lower())
+        answer = given or (last if len(last) < len(words) else [])
         parts = max(1, -(-len(words) // (2 * HALF)))
-        out += [Passage(row.item_id, Words.of(part.tolist()), answer) for part in np.array_split(np.array(words, object), parts)
-                if len(part)]
+        for part in np.array_split(np.array(words, object), parts):
+            rare = sorted(range(len(part)), key=lambda i: frequency[part[i]])[:-(-len(part) // 2)]
+            rarer = [] if given or len(answer) > 2 else part[sorted(rare)].tolist()
+            if len(part):
+                out.append(Passage(row.item_id, Words.of(part.tolist()), Words.of(answer), Words.of(rarer)))
     return out
 
 
@@ -138,9 +157,8 @@ class PassageIndex:
         if not share:
             return 0.0
         if len(part.words.all) < 8:  # too short to tell from common phrases unless it stands there in one piece
-            return float(f" {' '.join(part.words.all)} " in f" {' '.join(words)} ")
-        answered = len(part.answer.all) > 2 and part.answer.share_in(words, distinct, same)
-        return share if share >= same or answered else 0.0
+            return float(part.words.in_one_piece(words))
+        return share if share >= same or part.answered(words, distinct, same, reworded) else 0.0
 
     def _match(self, part: int, overlap: float, cosine: float, start: int, text: str) -> dict:
         spans = [m.span() for m in re.finditer(r"[^\W_]+", text)][start:start + 3 * HALF]
@@ -196,7 +214,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same:
     with cosine ``near`` or more to a passage, or with that share of the
     passage's weight.  It counts if ``same`` of the
     passage's words follow in order there, or if ``reworded`` of them do and
-    the answer is there too.  A match tells the item, the code points of the
+    the answer is there too, one of a word or two in one piece.  A match tells the item, the code points of the
     window, the cosine and that share.  NULL and empty texts match nothing,
     and NULL or empty items are never found.  An older column of that name is
     replaced.

@@ -123,6 +123,16 @@ def test_benchmark_items_in_many_documents_are_found(spark):
         assert found.where("size(matches) > 0 AND doc_id % 3 > 0").isEmpty()
 
 
+def test_reworded_items_without_a_long_last_sentence_are_found(spark):
+    texts = {1: f"{prose(41, 26).replace('.', '')}. Kamiren.", 2: prose(42, 30).replace(".", ""), 3: prose(43, 30).replace(".", "")}
+    benchmark = spark.createDataFrame([(i, text, "sa vo" if i == 3 else None) for i, text in texts.items()],
+                                      "item_id long, text string, answer string")
+    reworded = {i: " ".join("other" if j % 4 == 1 else word for j, word in enumerate(text.split())) for i, text in texts.items()}
+    rows = [(1, reworded[1]), (2, reworded[2]), (3, f"{reworded[3]} sa vo"), (4, f"{reworded[3]} vo sa")]
+    found = decontamination.with_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {row["doc_id"]: [m["item_id"] for m in row["matches"]] for row in found} == {1: [1], 2: [2], 3: [3], 4: []}
+
+
 def test_exact_formats_of_personal_data():
     text = "a@b.c, x.y+1@mail.example.com 300.1.1.1 10.0.0.255, 4111 1111 1111 1111, 4111111111111112; +1 (017) 555-7713 +12"
     assert [(kind, text[start:end]) for kind, start, end in pii.exact_spans(text)] == [

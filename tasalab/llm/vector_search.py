@@ -33,7 +33,11 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                   k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query the row ids and products of its ``k`` best rows, ties to the smaller id, itself left out."""
+    """For each query the ids and products of its ``k`` best ids, ties to the smaller one, itself left out.
+
+    An id may have several rows and counts with the best of them.
+    """
+    single = len(np.unique(ids)) == len(ids)
     coarse, fine = (segment_statistics(rows, n) for n in SEGMENTS)
     own_coarse, own_fine = (segment_statistics(queries, n) for n in SEGMENTS)
     for start in range(0, len(queries), 256):
@@ -41,16 +45,36 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
         for i, bound in enumerate(bounds, start):
             bound[ids == query_ids[i]] = -np.inf
             first = np.argpartition(-bound, min(4 * k, len(ids) - 1))[:4 * k]
-            known = np.sort(rows[first[bound[first] > -np.inf]] @ queries[i])
+            first = first[bound[first] > -np.inf]
+            known = rows[first] @ queries[i]
+            known = np.sort(known if single else known[_best_of_each(ids[first], known)])
             # Slack for the bounds' rounding; the products themselves are whole numbers.
             least = known[-k] - 0.5 if len(known) >= k else -np.finfo(float).max
             left = np.flatnonzero(bound >= least)
             left = left[fine[left] @ own_fine[i] >= least]
             products = rows[left] @ queries[i]
+            if not single:
+                best = _best_of_each(ids[left], products)
+                left, products = left[best], products[best]
             order = np.lexsort((ids[left], -products))[:k]
             yield np.full(len(order), query_ids[i]), ids[left[order]], products[order]
 
 
+def _best_of_each(ids: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Places of the largest product of each id."""
+    order = np.lexsort((-products, ids))
+    return order[np.r_[True, ids[order][1:] != ids[order][:-1]][:len(order)]]
+
+
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each id and vector."""
+    if len(np.unique(ids)) < len(ids):
+        kept = list({(row_id, vector.tobytes()): i for i, (row_id, vector) in enumerate(zip(ids.tolist(), vectors, strict=True))}
+                    .values())
+        ids, vectors = ids[kept], vectors[kept]
+    return ids, vectors
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row, among all rows but the query itself.
 
@@ -80,8 +104,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64
     def search(cell: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         if len(cell) and len(asked):
-            found = best_products(np.stack(asked["x"]), asked["vec_id"].to_numpy(), np.stack(cell["x"]),
-                                  cell["vec_id"].to_numpy(), k)
+            ids, x = _distinct(cell["vec_id"].to_numpy(), np.stack(cell["x"]))
+            query_ids, wanted = _distinct(asked["vec_id"].to_numpy(), np.stack(asked["x"]))
+            found = best_products(wanted, query_ids, x, ids, k)
             columns = (np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True))
             out = pd.DataFrame(dict(zip(out.columns, columns, strict=True)))
         return out

@@ -215,6 +215,18 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.nearest(table.limit(0), F.col("vec_id") % 20 == 0).isEmpty()
 
 
+def test_search_counts_repeated_rows_once(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=8).round(1).tolist()) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    many = spark.createDataFrame(rows * 2 + rows[7:8] * 200, once.schema)
+    want, found = (sorted(vector_search.nearest(table, F.col("vec_id") % 20 == 0).collect()) for table in (once, many))
+    assert len(want) == 60 and found == want
+    other = spark.createDataFrame([(7, [float(i)] * 8) for i in range(100, 200)], once.schema)  # one id with many vectors
+    found = vector_search.nearest(once.union(other), F.col("vec_id") == 0).collect()
+    assert len({row["vec_id"] for row in found}) == 20
+
+
 def test_main_text_by_what_a_host_has_in_common(spark):
     def page(body: str) -> str:
         return (f"<html><body><nav><a href=/>Home</a></nav><div class='post p{len(body)}'>{body}</div>"

@@ -148,11 +148,22 @@ def _forests(rows: pd.DataFrame, starts: np.ndarray, max_distance: int) -> pd.Da
     return pd.DataFrame({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
 
-def keep_first(docs: DataFrame, **settings: int) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
+def keep_first(docs: DataFrame, max_distance: int = 3, blocks: int = 6, **settings: int) -> DataFrame:
+    """``docs`` without near-duplicates: of each group one row stays, that with the smallest doc_id.
 
-    Takes the settings of :func:`near_duplicates`.  Rows without a doc_id stay.
+    Takes the settings of :func:`near_duplicates`.  Each row is grouped by its
+    own text, whether its doc_id is repeated or NULL; a row without a doc_id
+    stays only if none of its group has one.
     """
-    groups = near_duplicates(docs, **settings)
-    dropped = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", whole_text()))
+    prints = staged(fingerprints(keyed.select("doc_id", "_row", "text"), **settings, name="_print").drop("text"), "simhash")
+    classes = staged(prints.select(F.col("_print").alias("fingerprint"), F.col("_print").alias("first")).distinct(), "simhash")
+    components = connected_components(close_pairs(classes, max_distance, blocks)).withColumnRenamed("id", "_print")
+    # The smallest row of each fingerprint first, so that the join meets no fingerprint twice.
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")).alias("kept")
+    kept = (prints.groupBy("_print").agg(smallest).join(components, "_print", "left")
+            .groupBy(F.coalesce("component", "_print")).agg(F.min("kept").alias("kept")))
+    kept = staged(kept.select("kept._row", F.col("kept.doc_id").alias("_id")), "simhash-kept")
+    return (keyed.dropDuplicates(["_row", "doc_id"]).alias("docs")
+            .join(kept.alias("kept"), (F.col("docs._row") == F.col("kept._row")) & F.col("doc_id").eqNullSafe(F.col("_id")),
+                  "left_semi").select(*docs.columns))

@@ -85,6 +85,15 @@ def test_fingerprint_and_groups_equal_brute_force(spark, odd):
     assert simhash.near_duplicates(odd.limit(0)).isEmpty()
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d = (prose(seed, 200) for seed in (21, 22, 23, 24))
+    rows = [(1, a), (1, a), (2, a), (3, b), (4, b), (4, c), (None, c), (None, d), (None, d), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (4, c), (None, d), (5, None)], key=str)
+    assert simhash.keep_first(docs.limit(0)).isEmpty()
+
+
 def test_large_tiles_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 8)
     classes = spark.createDataFrame([(int(i ^ (i >> 1)), i) for i in range(100)], "fingerprint long, first long")

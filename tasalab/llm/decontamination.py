@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
@@ -111,7 +110,7 @@ def passages(items: pd.DataFrame) -> list[Passage]:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages in the latent space; its size is bounded by the number of benchmark items in a block."""
+    """Passages in a latent space that has an axis for each, so that none of them is only approximated."""
 
     parts: list[Passage]
     terms: dict[str, int]
@@ -119,9 +118,8 @@ class PassageIndex:
     latent: np.ndarray  # directions of the passages
     norms: np.ndarray  # and their lengths
 
-    def search(self, texts: list[str], near: float, same: float, reworded: float) -> list[list[dict]]:
-        """Passages that occur in each text, each with its best window."""
-        split = [_words(text.lower()) for text in texts]
+    def search(self, texts: list[str], split: list[list[str]], near: float, same: float, reworded: float) -> list[list[dict]]:
+        """Passages that occur in each text, each with its best window; ``split`` has the words of the texts."""
         sizes = np.array([len(words) for words in split])
         halves = -(-sizes // HALF) + 1  # one empty half keeps neighbours apart
         first = np.cumsum(halves) - halves
@@ -166,40 +164,24 @@ class PassageIndex:
                 "overlap": overlap}
 
 
-def build_index(items: DataFrame, rank: int = 256, seed: int = 5) -> PassageIndex:
-    """Index the passages of ``items``, a block of a benchmark that fits one machine.
+def build_indexes(items: pd.DataFrame, rank: int = 256) -> list[PassageIndex]:
+    """Index the passages of ``items``, at most ``rank`` together, as so many singular vectors hold them exactly."""
+    parts = passages(items)
+    size = -(-len(parts) // max(1, -(-len(parts) // rank)))
+    return [build_index(parts[start:start + size]) for start in range(0, len(parts), max(1, size))]
 
-    A word weighs more the fewer passages have it, and none weighs nothing.
-    The singular vectors come from a randomised decomposition: a random matrix
-    is multiplied by the passages' TF-IDF matrix and its transpose, as sums
-    over Spark's partitions, which gives a small basis to solve in.
-    """
-    parts = passages(items.toPandas())
+
+def build_index(parts: list[Passage]) -> PassageIndex:
+    """The latent space of some passages.  A word weighs more the fewer of them have it, and none weighs nothing."""
     frequency = Counter(chain.from_iterable(part.words.counts for part in parts))
     terms = {term: i for i, term in enumerate(sorted(frequency))}
-    if not terms:
-        return PassageIndex([], {}, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
     weight = np.log((len(parts) + 1) / (np.array([frequency[term] for term in terms]) + 0.5))
-    rows = items.sparkSession.createDataFrame([(part.words.all,) for part in parts], "words array<string>")
-
-    def product(right: np.ndarray) -> np.ndarray:
-        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out = np.zeros(right.shape)
-            for batch in batches:
-                for words in batch["words"]:
-                    codes, counts = np.unique([terms[word] for word in words], return_counts=True)
-                    values = counts * weight[codes]
-                    out[codes] += np.outer(values, values @ right[codes])
-            yield pd.DataFrame({"part": [out.tobytes()]})
-
-        sums = rows.repartition(4).mapInPandas(partial, "part binary").collect()
-        return sum(np.frombuffer(row["part"]).reshape(right.shape) for row in sums)
-
-    width = min(rank + 8, len(terms), len(parts))
-    basis, _ = np.linalg.qr(product(np.random.default_rng(seed).normal(size=(len(terms), width))))
-    _, inner = np.linalg.eigh(basis.T @ product(basis))
-    axes = weight[:, None] * (basis @ inner[:, ::-1][:, :rank])
-    latent = np.stack([axes[[terms[word] for word in part.words.all]].sum(axis=0) for part in parts])
+    counts = np.zeros((len(parts), len(terms)))
+    for row, part in zip(counts, parts, strict=True):
+        row[[terms[word] for word in part.words.counts]] = list(part.words.counts.values())
+    _, _, vectors = np.linalg.svd(counts * weight, full_matrices=False)
+    axes = weight[:, None] * vectors.T
+    latent = counts @ axes
     norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     latent /= norms[:, None]
     return PassageIndex(parts, terms, axes.astype(np.float32), latent.astype(np.float32), norms.astype(np.float32))
@@ -225,16 +207,19 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, same:
     columns = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        columns.append(_searcher(docs.sparkSession.sparkContext.broadcast(build_index(part)), near, same, reworded))
+        columns.append(_searcher(docs.sparkSession.sparkContext.broadcast(build_indexes(part.toPandas())), near, same, reworded))
     return docs.withColumn(name, reduce(F.concat, [search(whole_text()) for search in columns]))
 
 
-def _searcher(index, near: float, same: float, reworded: float):
+def _searcher(indexes, near: float, same: float, reworded: float):
     @F.pandas_udf(MATCHES)
     def search(texts: pd.Series) -> pd.Series:
-        ends = texts.str.len().cumsum() // CHUNK_CHARS
-        return pd.Series([hits for _, chunk in texts.groupby(ends.to_numpy(), sort=False)
-                          for hits in index.value.search(chunk.tolist(), near, same, reworded)], dtype=object)
+        ends, out = texts.str.len().cumsum() // CHUNK_CHARS, []
+        for _, chunk in texts.groupby(ends.to_numpy(), sort=False):
+            split = [_words(text.lower()) for text in chunk]
+            found = [index.search(chunk.tolist(), split, near, same, reworded) for index in indexes.value]
+            out += [list(chain.from_iterable(hits)) for hits in zip(*found, strict=True)] if found else [[] for _ in split]
+        return pd.Series(out, dtype=object)
 
     return search
 

@@ -142,6 +142,18 @@ def test_reworded_items_without_a_long_last_sentence_are_found(spark):
     assert {row["doc_id"]: [m["item_id"] for m in row["matches"]] for row in found} == {1: [1], 2: [2], 3: [3], 4: []}
 
 
+def test_every_copy_is_found_with_thousands_of_items(spark):
+    def common(seed: int, words: int) -> str:
+        draw = random.Random(seed)
+        return " ".join(f"w{int(3000 * draw.random() ** 3)}" for _ in range(words))
+
+    items = [(i, common(i, 12 + i % 50)) for i in range(4000)]
+    rows = [(i, f"{common(-i - 1, 40 + i % 32)} {text} {common(-i - 9000, 60)}") for i, text in items[::4]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = decontamination.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("exists(matches, m -> m.item_id = doc_id)").count() == len(rows)
+
+
 def test_exact_formats_of_personal_data():
     text = "a@b.c, x.y+1@mail.example.com 300.1.1.1 10.0.0.255, 4111 1111 1111 1111, 4111111111111112; +1 (017) 555-7713 +12"
     assert [(kind, text[start:end]) for kind, start, end in pii.exact_spans(text)] == [

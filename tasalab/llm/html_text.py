@@ -3,16 +3,19 @@
 Every page scores its containers by the text that stands directly in them and
 names the path of the best one, as tags and classes without numbers.  The
 pages of a host vote on these paths, and all of them are then read again at
-the winning ones.  A page that has none of these is read at its own best.
+the winning ones.  A page that has none of these is read at its own best.  As the
+best container may hold only the body of an article, the text is that of the
+whole article around it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -149,13 +152,36 @@ def best_path(page: str) -> tuple[str, float] | None:
     return None if best is None or not scores[best] else (paths[best], scores[best])
 
 
+def _article(inner: list[_Element], titled: set[int], worth: dict[int, int]) -> int:
+    """Number of the element that holds the whole article of which the last of ``inner`` is a part.
+
+    That is the closest article or main element.  Without one it is the
+    closest container below the body that has the title, or else one that has
+    further text besides links.  ``titled`` has the numbers of the elements
+    with a title, and ``worth`` has the length of each one's text without links.
+    """
+    above = [element for element in reversed(inner) if element.tag in _CONTAINER - {"body"}]
+    wider = [element.number for element in above if worth[element.number] > worth[inner[-1].number]]
+    return next(chain((element.number for element in above if element.tag in ("article", "main")),
+                      (element.number for element in above if element.number in titled), wider, [inner[-1].number]))
+
+
 def text_at(page: str, paths: list[str]) -> str:
-    """Text of the elements at the first of ``paths`` that has any; without such a path, of the page's own best."""
+    """Text of the articles at the first of ``paths`` that has any; without such a path, of the page's own best."""
     read = list(blocks(page))
     own = best_path(page)
+    titled, worth = set(), Counter()
+    for elements, text, linked in read:
+        numbers = [element.number for element in elements]
+        worth.update(dict.fromkeys(numbers, max(0, len(text) - 2 * linked)))
+        if any(element.tag == "h1" for element in elements):
+            titled.update(numbers)
     for path in [*paths, *([own[0]] if own else [])]:
-        if found := [text for elements, text, _ in read if any(element.path == path for element in elements)]:
-            return "\n".join(found)
+        parts = {element.number: elements[:i + 1] for elements, _, _ in read for i, element in enumerate(elements)
+                 if element.path == path}
+        if parts:
+            whole = {_article(inner, titled, worth) for inner in parts.values()}
+            return "\n".join(text for elements, text, _ in read if any(element.number in whole for element in elements))
     return "\n".join(text for _, text, _ in read)
 
 

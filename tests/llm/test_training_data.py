@@ -260,3 +260,15 @@ def test_main_text_by_what_a_host_has_in_common(spark):
     out = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
     texts = {row["page_id"]: row["text"] for row in out.collect()}
     assert texts == {**{i: f"T&T\n{prose(1, 60)}\nb c de" for i in range(5)}, 6: "Short.", 7: "", 8: ""}
+
+
+def test_main_text_holds_the_whole_article(spark):
+    lead, body, other = prose(31, 12), prose(32, 80), prose(33, 20)
+    inner = f"<h1>Title</h1><div class=lead><p>{lead}</div><div class=body><p>{body}</div>"
+    pages = [f"<body><nav>Home</nav><article>{inner}</article><div><p>{other}</div>",
+             f"<body><main>{inner}<aside>{other}</aside></main><footer>(c)</footer>",
+             f"<body><div class=page><div class=post>{inner}</div><section>{other}</section></div>",
+             f"<body><div class=page><div class=post>{inner.replace('h1', 'p')}</div></div><section>{other}</section>"]
+    rows = [(i, f"http://{i}.example/{j}", page) for i, page in enumerate(pages) for j in range(2)]
+    out = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [row["text"] for row in out] == [f"Title\n{lead}\n{body}"] * 8

@@ -152,35 +152,39 @@ def best_path(page: str) -> tuple[str, float] | None:
     return None if best is None or not scores[best] else (paths[best], scores[best])
 
 
-def _article(inner: list[_Element], titled: set[int], worth: dict[int, int]) -> int:
-    """Number of the element that holds the whole article of which the last of ``inner`` is a part.
+def _articles(parts: list[list[_Element]], read: list[tuple[list[_Element], str, int]]) -> set[int]:
+    """Numbers of the elements that hold the whole articles of which the last elements of ``parts`` are parts.
 
     That is the closest article or main element.  Without one it is the
     closest container below the body that has the title, or else one that has
-    further text besides links.  ``titled`` has the numbers of the elements
-    with a title, and ``worth`` has the length of each one's text without links.
+    further text besides links.
     """
-    above = [element for element in reversed(inner) if element.tag in _CONTAINER - {"body"}]
-    wider = [element.number for element in above if worth[element.number] > worth[inner[-1].number]]
-    return next(chain((element.number for element in above if element.tag in ("article", "main")),
-                      (element.number for element in above if element.number in titled), wider, [inner[-1].number]))
-
-
-def text_at(page: str, paths: list[str]) -> str:
-    """Text of the articles at the first of ``paths`` that has any; without such a path, of the page's own best."""
-    read = list(blocks(page))
-    own = best_path(page)
+    whole = [next((element.number for element in reversed(inner) if element.tag in ("article", "main")), None) for inner in parts]
+    if None not in whole:
+        return set(whole)
     titled, worth = set(), Counter()
     for elements, text, linked in read:
         numbers = [element.number for element in elements]
         worth.update(dict.fromkeys(numbers, max(0, len(text) - 2 * linked)))
         if any(element.tag == "h1" for element in elements):
             titled.update(numbers)
+    for i, inner in enumerate(parts):
+        if whole[i] is None:
+            above = [element.number for element in reversed(inner) if element.tag in _CONTAINER - {"body"}]
+            wider = (number for number in above if worth[number] > worth[inner[-1].number])
+            whole[i] = next(chain((number for number in above if number in titled), wider, [inner[-1].number]))
+    return set(whole)
+
+
+def text_at(page: str, paths: list[str]) -> str:
+    """Text of the articles at the first of ``paths`` that has any; without such a path, of the page's own best."""
+    read = list(blocks(page))
+    own = best_path(page)
     for path in [*paths, *([own[0]] if own else [])]:
         parts = {element.number: elements[:i + 1] for elements, _, _ in read for i, element in enumerate(elements)
                  if element.path == path}
         if parts:
-            whole = {_article(inner, titled, worth) for inner in parts.values()}
+            whole = _articles(list(parts.values()), read)
             return "\n".join(text for elements, text, _ in read if any(element.number in whole for element in elements))
     return "\n".join(text for _, text, _ in read)
 

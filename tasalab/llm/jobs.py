@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasalab.llm import (byte_bpe, decontamination, html_text, pii, quality, repeated_passages, simhash, token_packing,
-                         toxicity, vector_search)
+from tasalab.llm import (byte_bpe, decontamination, html_text, pii, quality, repeated_passages, sequence_packing,
+                         simhash, token_packing, toxicity, vector_search)
 from tasalab.llm.common import vocabulary_path
 from tasalab.plans.common import table
 
@@ -100,3 +100,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents", "doc_id", "text")
     return (decontamination.with_matches(docs, table(spark, root, "benchmark"))
             .select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 4096 tokens, with a checksum of every piece."""
+    with open(vocabulary_path(name="word_bpe_49k.json"), encoding="utf-8") as definition:
+        packed = sequence_packing.pack(table(spark, root, "documents", "doc_id", "text"), definition.read())
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                         F.crc32("input_ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -7,11 +7,13 @@ are easy to compare between runs, such as digests.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasalab.llm import (byte_bpe, decontamination, html_text, pii, quality, repeated_passages, sequence_packing,
-                         simhash, token_packing, toxicity, vector_search)
+from tasalab.llm import (byte_bpe, decontamination, html_text, merkle_manifest, pii, quality, repeated_passages,
+                         sequence_packing, simhash, token_packing, toxicity, vector_search)
 from tasalab.llm.common import vocabulary_path
 from tasalab.plans.common import table
 
@@ -108,3 +110,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
         packed = sequence_packing.pack(table(spark, root, "documents", "doc_id", "text"), definition.read())
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
                          F.crc32("input_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Hash and proof of every document, and whether the proof notices that a third of the texts lost their capitals."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+
+    def digest(text: Column) -> Column:
+        return merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, digest(lowered)).otherwise(digest(F.col("text")))
+    made = merkle_manifest.manifest(table(spark, root, "documents"), digest(F.col("text")), "lang", ["doc_id"],
+                                    [F.col("doc_id"), found.alias("found")])
+    return (made.select("row.doc_id", "leaf", "subroot", "root", merkle_manifest.proof(F.col("path")).alias("proof_sha256"),
+                        merkle_manifest.folded(F.col("row.found"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -8,13 +8,14 @@ are easy to compare between runs, such as digests.
 from __future__ import annotations
 
 import string
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasalab.llm import (byte_bpe, decontamination, html_text, merkle_manifest, pii, quality, repeated_passages,
-                         sequence_packing, simhash, token_packing, toxicity, vector_search)
-from tasalab.llm.common import vocabulary_path
+                         sequence_packing, simhash, token_alignment, token_packing, toxicity, vector_search)
+from tasalab.llm.common import staged, vocabulary_path
 from tasalab.plans.common import table
 
 
@@ -106,8 +107,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 4096 tokens, with a checksum of every piece."""
-    with open(vocabulary_path(name="word_bpe_49k.json"), encoding="utf-8") as definition:
-        packed = sequence_packing.pack(table(spark, root, "documents", "doc_id", "text"), definition.read())
+    tokenizer = Path(vocabulary_path(name="word_bpe_49k.json")).read_text(encoding="utf-8")
+    packed = sequence_packing.pack(table(spark, root, "documents", "doc_id", "text"), tokenizer)
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
                          F.crc32("input_ids").alias("ids_crc32"), "sequence_id", "offset")
 
@@ -125,3 +126,15 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     return (made.select("row.doc_id", "leaf", "subroot", "root", merkle_manifest.proof(F.col("path")).alias("proof_sha256"),
                         merkle_manifest.folded(F.col("row.found"), F.col("path")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def aligned_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual these matches are."""
+    ranks, model = (Path(vocabulary_path(name=name)).read_bytes() for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = token_alignment.align(table(spark, root, "documents", "doc_id", "text"), ranks, model).select(
+        F.col("doc_id").cast("long").alias("doc_id"), *[f"aligned.{name}" for name in ("n_a", "n_b", "n_groups", "n_links")],
+        F.coalesce(F.sha2("aligned.groups", 256), F.lit("")).alias("groups_sha256"), "aligned.pairs", "aligned.times")
+    aligned = staged(aligned, "aligned")
+    counts = staged(token_alignment.pair_counts(aligned), "pair-counts")
+    return (token_alignment.with_link_counts(aligned, counts)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

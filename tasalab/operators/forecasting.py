@@ -152,6 +152,11 @@ def series_arrays(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "
                     F.transform("_pts", lambda p: p["ds"]).alias("_ds")))
 
 
+def spread(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same series over a few tasks a core: they are small, so Spark would fit them all in one task."""
+    return arrays.repartition(4 * arrays.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def holt_winters_models(clean: DataFrame, keys: Sequence[str] = ("area",), ds: str = "fecha", value: str = TD,
                         period: int = presets.SEASON_LENGTH, grid=None, ratio: float = 0.8,
                         horizon: int = presets.HORIZON) -> DataFrame:

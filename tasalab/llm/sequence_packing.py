@@ -36,6 +36,8 @@ RATE = 0.1
 UNPLACED = 0.001  # share of the tokens without a place at which the rounds end
 CHOICE = 16  # lengths that one knapsack chooses from
 PREFER_LONG = 1.01  # keeps short pieces for the gaps at the end
+NOT_PLAIN = r"[^\t\r\n -~À-ÖØ-öø-ÿ]|<\|"  # a special token begins with <|
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t\r\na-z0-9ß-öø-ÿ]+"
 CACHED_WORDS = 1 << 18
 BATCH_TOKENS = 1 << 21
 PIECES = "piece int, start long, length int, input_ids binary, task int, place long"
@@ -173,26 +175,54 @@ class Plan:
         return self.sequence[row] + nth // self.held[row], self.offset[row] + nth % self.held[row] * length
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+def _byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes the UTF-8 bytes of each accented letter: visible bytes as themselves."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    letters = [chr(byte if byte in visible else next(hidden)) for byte in range(256)]
+    return {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(192, 256)}
+
 
+class _TextEncoder:
+    """Token ids of texts for vocabularies whose tokens never cross white space; keeps those of a bounded number of words.
 
-class _WordEncoder:
-    """Token ids of texts for vocabularies whose tokens never cross white space; keeps a bounded number of words."""
+    A text of ASCII and western accented letters is lower-cased and split here by
+    the vocabulary's own rule, so that its parts go straight to the merges.
+    Other texts go through the whole tokenizer word by word.
+    """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer, self.known, self.words = _tokenizer(definition), {}, re.compile(r"[^ \t\r\n]+").findall
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), _byte_letters()
+        self.other, self.parts = re.compile(NOT_PLAIN).search, re.compile(PARTS).findall
+        self.words = re.compile(r"[^ \t\r\n]+").findall
+        self.known_parts: dict[str, tuple[int, ...]] = {}
+        self.known_words: dict[str, tuple[int, ...]] = {}
+
+    def _merged(self, part: str) -> tuple[int, ...]:
+        written = part if part.isascii() else part.translate(self.letters)
+        return tuple(token.id for token in self.tokenizer.model.tokenize(written))
+
+    def _encoded(self, word: str) -> tuple[int, ...]:
+        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def __call__(self, text: str) -> list[int]:
+        if self.other(text):
+            units, known, encode = self.words(text), self.known_words, self._encoded
+        else:
+            units, known, encode = self.parts(text.lower()), self.known_parts, self._merged
+        new = {unit: encode(unit) for unit in set(units).difference(known)}
+        known.update(new)
+        ids = list(chain.from_iterable(map(known.__getitem__, units)))
+        if len(known) > CACHED_WORDS:  # the earlier ones stay, which are the usual ones
+            for unit in new:
+                del known[unit]
+        return ids
 
-    def __call__(self, text: str) -> Iterator[int]:
-        words = self.words(text)
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((word, coded.ids) for word, coded in zip(new, found, strict=True))
-        return chain.from_iterable(map(self.known.__getitem__, words))
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _TextEncoder:
+    """One encoder for all tasks of a Python process, so that the words it knows last."""
+    return _TextEncoder(definition)
 
 
 def _pieces(docs: DataFrame, definition: str, length: int, end_id: int) -> DataFrame:
@@ -200,13 +230,13 @@ def _pieces(docs: DataFrame, definition: str, length: int, end_id: int) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # bounded by the vocabulary
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, task = _WordEncoder(shared.value), TaskContext.get().partitionId()
+        encode, task = _encoder(shared.value), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         rows, held = [], 0
         names = ["doc_id", "piece", "start", "length", "input_ids", "task", "place"]
         for batch in batches:
             for doc_id, text in batch.itertuples(index=False):
-                ids = np.fromiter(chain(encode(text), (end_id,)), "<u4")
+                ids = np.array([*encode(text), end_id], "<u4")
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start:start + length]
                     rows.append((None if pd.isna(doc_id) else doc_id, piece, start, len(part), part.tobytes(), task,

@@ -31,39 +31,32 @@ COMMON_PAIRS = 1 << 19
 LARGE_GROUP = 1 << 16  # links above which a group is counted by distinct tokens
 
 
-def _equal_run(a: bytes, b: bytes, i: int, j: int, limit: int) -> int:
-    """How many 4-byte numbers agree from number ``i`` of ``a`` and ``j`` of ``b`` on, up to ``limit``."""
-    run, width, growing = 0, 1, True
-    while run < limit and width:
-        width = min(width, limit - run)
-        if a[4 * (i + run):4 * (i + run + width)] == b[4 * (j + run):4 * (j + run + width)]:
-            run += width
-            width = width * 2 if growing else width // 2
-        else:
-            growing, width = False, width // 2
-    return run
-
-
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of A and of B lie before the end of each group, given the byte at which each token ends."""
-    a, b = a.astype("<u4"), b.astype("<u4")
-    bytes_a, bytes_b, list_a, list_b = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
-    ends_a, ends_b, i, j = [], [], 0, 0
-    while i < len(list_a):
-        run = _equal_run(bytes_a, bytes_b, i, j, min(len(list_a) - i, len(list_b) - j))
-        ends_a.extend(range(i + 1, i + run + 1))
-        ends_b.extend(range(j + 1, j + run + 1))
-        i, j = i + run, j + run
-        if i < len(list_a):
-            while list_a[i] != list_b[j]:
-                if list_a[i] < list_b[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, j = i + 1, j + 1
-            ends_a.append(i)
-            ends_b.append(j)
-    return np.array(ends_a, np.int64), np.array(ends_b, np.int64)
+    bytes_a, bytes_b, list_a, list_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes(), a.tolist(), b.tolist()
+    starts_a, starts_b, stops, i, j, last = [0], [0], [], 0, 0, len(list_a)
+    while True:
+        while i < last and list_a[i] == list_b[j]:  # one token against one, at the current shift
+            i, j, width = i + 1, j + 1, 16
+            while bytes_a[4 * i:4 * i + width] == bytes_b[4 * j:4 * j + width] and 4 * i + width <= len(bytes_a):
+                i, j, width = i + width // 4, j + width // 4, width * 2
+        stops.append(i)
+        if i == last:
+            break
+        end_a, end_b = list_a[i], list_b[j]
+        while end_a != end_b:
+            if end_a < end_b:
+                i += 1
+                end_a = list_a[i]
+            else:
+                j += 1
+                end_b = list_b[j]
+        starts_a.append(i)  # from this group's last tokens on, the shift holds again
+        starts_b.append(j)
+        i, j = i + 1, j + 1
+    lengths = np.array(stops) - starts_a
+    nth = np.arange(1, lengths.sum() + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(starts_a, lengths) + nth, np.repeat(starts_b, lengths) + nth
 
 
 def _linked(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +105,8 @@ class Aligner:
         none = (0, 0, 0, 0, None, [], [])
         if not text:
             return none
-        list_a, list_b, whole = self.encode_a(" " + text), self.encode_b(text), (" " + text).encode()
+        whole = " " + text
+        list_a, list_b, whole = self.encode_a(whole), self.encode_b(text), whole.encode()
         if (b"".join(map(self.bytes_b.__getitem__, list_b)) != whole
                 or b"".join(map(self.bytes_a.__getitem__, list_a)) != whole):
             return none

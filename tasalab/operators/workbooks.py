@@ -8,11 +8,11 @@ windows keyed by workbook, so any number of workbooks is processed at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasalab.functions import in_calendar, month_number, nonblank, period_id, round_text_half_even, strip_space
-from tasalab.operators.joins import dimension
+from tasalab.operators.joins import dimension, staged
 
 RATES_SHEET = "Prop informalidad"
 SEX_SHEET = "Sexo"
@@ -48,20 +48,56 @@ def workbook_periods(cells: DataFrame) -> DataFrame:
                          F.year(period).alias("anio"), F.month(period).alias("mes"))
 
 
-def _periods(cells: DataFrame) -> DataFrame:
-    return workbook_periods(cells).where(F.col("anio").isNotNull()).select("file", "sheet", "col", "anio", "mes")
+def _sheet_rows(cells: DataFrame, first_row: int) -> DataFrame:
+    """One row per sheet row from ``first_row`` on: its label and the cells to its right. A row has a value per period."""
+    right = F.struct("col", "value")
+    return (cells.where(F.col("row") >= first_row).groupBy("file", "sheet", "row")
+            .agg(F.max(F.when(F.col("col") == 0, F.col("value"))).alias("label"),
+                 F.collect_list(F.when(F.col("col") >= 1, right)).alias("cells")))
+
+
+def _with_period(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with the period of their column; columns without one are dropped."""
+    periods = workbook_periods(cells).where(F.col("anio").isNotNull()).select("file", "sheet", "col", "anio", "mes")
+    return rows.join(periods, ["file", "sheet", "col"])
+
+
+def _rate_values(rows: DataFrame) -> DataFrame:
+    """The rates of rows with a label, rounded to 2 (halves to even)."""
+    labelled = rows.withColumn("ciudad", nonblank("label")).where(F.col("ciudad").isNotNull())
+    return (labelled.select("file", "sheet", "row", "ciudad", F.inline("cells"))
+            .withColumn("tasa_informalidad", round_text_half_even("value", 2)).drop("value")
+            .where(F.col("tasa_informalidad").isNotNull()))
+
+
+def _sex_values(rows: DataFrame) -> DataFrame:
+    """Formal and informal head counts of each marker row, from the two rows below it by row number."""
+    below = Window.partitionBy("file", "sheet").orderBy("row")
+    label = strip_space("label")
+    place = F.when(~label.isin(*BLOCK_LABELS) & (label != ""), label)
+    sexes = F.create_map(*[x for k, v in SEX_MARKERS.items() for x in (F.lit(k), F.lit(v))])
+    first, second = (F.lead(F.struct("row", "cells"), away).over(below) for away in (1, 2))
+    blocks = (rows.select("*", F.last(place, True).over(below.rowsBetween(Window.unboundedPreceding, -1)).alias("geografia"),
+                          sexes[label].alias("sexo"), first.alias("first"), second.alias("second"))
+              .where(F.col("sexo").isNotNull()))
+
+    def at(away: int) -> Column:
+        found = [F.when(F.col(f"{name}.row") == F.col("row") + away, F.col(f"{name}.cells")) for name in ("first", "second")]
+        return F.transform(F.coalesce(*found), lambda cell: F.struct(cell["col"].alias("col"), cell["value"].alias("value"), F.lit(away).alias("away")))
+
+    values = (blocks.select("file", "sheet", "row", "geografia", "sexo", F.inline(F.concat(at(1), at(2))))
+              .groupBy("file", "sheet", "row", "col", "geografia", "sexo")
+              .agg(*[F.max(F.when(F.col("away") == away, round_text_half_even("value", 1))).alias(name)
+                     for away, name in ((1, "formal"), (2, "informal"))])
+              .where(F.col("formal").isNotNull() & F.col("informal").isNotNull()))
+    total = F.bround((F.col("formal").cast("decimal(38,1)") + F.col("informal").cast("decimal(38,1)")), 1)
+    return values.withColumn("total", total.cast("double"))
 
 
 def city_rates(cells: DataFrame, first_row: int = 12, sheet: str = RATES_SHEET) -> DataFrame:
     """One row per workbook, city row and period column with the rate rounded to 2 (halves to even)."""
-    sh = cells.where(F.col("sheet") == sheet)
-    labels = sh.where((F.col("col") == 0) & (F.col("row") >= first_row)).select(
-        "file", "row", nonblank("value").alias("ciudad")).where(F.col("ciudad").isNotNull())
-    vals = sh.where((F.col("col") >= 1) & (F.col("row") >= first_row)).select(
-        "file", "row", "col", round_text_half_even("value", 2).alias("tasa_informalidad")).where(
-        F.col("tasa_informalidad").isNotNull())
-    per = _periods(sh).drop("sheet")
-    return (vals.join(labels, ["file", "row"]).join(per, ["file", "col"])
+    cells = cells.where(F.col("sheet") == sheet)
+    return (_with_period(_rate_values(_sheet_rows(cells, first_row)), cells)
             .select("file", "row", "col", "ciudad", "anio", "mes", "tasa_informalidad"))
 
 
@@ -72,26 +108,12 @@ def sex_counts(cells: DataFrame, first_row: int = 13, sheet: str = SEX_SHEET) ->
     row and then the informal row, by row number.  The geography is the nearest
     label above the marker that is not a block label.
     """
-    sh = cells.where((F.col("sheet") == sheet) & (F.col("row") >= first_row))
-    label = sh.where(F.col("col") == 0).select("file", "row", strip_space("value").alias("_lab"))
-    w = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    geo_label = F.when(~F.col("_lab").isin(*BLOCK_LABELS) & (F.col("_lab") != ""), F.col("_lab"))
-    label = label.withColumn("geografia", F.last(geo_label, True).over(w))
-    markers = label.where(F.col("_lab").isin(*SEX_MARKERS)).select(
-        "file", F.col("row").alias("row"), "geografia",
-        F.create_map(*[x for k, v in SEX_MARKERS.items() for x in (F.lit(k), F.lit(v))])[F.col("_lab")].alias("sexo"))
-    nums = sh.where(F.col("col") >= 1).select("file", "row", "col", round_text_half_even("value", 1).alias("_v")).where(
-        F.col("_v").isNotNull())
-    formal = nums.select("file", (F.col("row") - 1).alias("row"), "col", F.col("_v").alias("formal"))
-    informal = nums.select("file", (F.col("row") - 2).alias("row"), "col", F.col("_v").alias("informal"))
-    per = _periods(cells.where(F.col("sheet") == sheet)).drop("sheet")
-    out = markers.join(formal, ["file", "row"]).join(informal, ["file", "row", "col"]).join(per, ["file", "col"])
-    total = F.bround((F.col("formal").cast("decimal(38,1)") + F.col("informal").cast("decimal(38,1)")), 1)
-    return out.select("file", "row", "col", "geografia", "sexo", "anio", "mes", "formal", "informal",
-                      total.cast("double").alias("total"))
+    cells = cells.where(F.col("sheet") == sheet)
+    return (_with_period(_sex_values(_sheet_rows(cells, first_row)), cells)
+            .select("file", "row", "col", "geografia", "sexo", "anio", "mes", "formal", "informal", "total"))
 
 
-def edition_of(file) -> F.Column:
+def edition_of(file) -> Column:
     """Edition month of a workbook (its second month-year), as ``anio * 100 + mes``."""
     f = F.col(file) if isinstance(file, str) else file
     mm = month_number(F.lower(F.regexp_extract(f, EDITION, 3)))
@@ -100,17 +122,21 @@ def edition_of(file) -> F.Column:
 
 
 def informality_rows(cells: DataFrame) -> DataFrame:
-    """City rates (sexo 'Total') and per-sex head counts in one schema, before choosing editions."""
-    rates = city_rates(cells).select(
-        "file", "row", "col", "ciudad", F.lit("Total").alias("sexo"), "anio", "mes", "tasa_informalidad",
-        F.lit(None).cast("double").alias("ocupados_total"), F.lit(None).cast("double").alias("ocupados_formal"),
-        F.lit(None).cast("double").alias("ocupados_informal"))
-    counts = sex_counts(cells).select(
-        "file", "row", "col", F.col("geografia").alias("ciudad"), "sexo", "anio", "mes",
-        F.lit(None).cast("double").alias("tasa_informalidad"), F.col("total").alias("ocupados_total"),
-        F.col("formal").alias("ocupados_formal"), F.col("informal").alias("ocupados_informal"))
-    rows = rates.unionByName(counts).withColumn("id_periodo", period_id("anio", "mes"))
-    return rows.where(in_calendar("id_periodo"))
+    """City rates (sexo 'Total') and per-sex head counts in one schema, before choosing editions.
+
+    The cells of both sheets are gathered into rows once.
+    """
+    cells = cells.where(F.col("sheet").isin(RATES_SHEET, SEX_SHEET))
+    rows = staged(_sheet_rows(cells, 12), "sheet-rows")
+    none = F.lit(None).cast("double")
+    rates = _rate_values(rows.where(F.col("sheet") == RATES_SHEET)).select(
+        "file", "sheet", "row", "col", "ciudad", F.lit("Total").alias("sexo"), "tasa_informalidad",
+        none.alias("ocupados_total"), none.alias("ocupados_formal"), none.alias("ocupados_informal"))
+    counts = _sex_values(rows.where((F.col("sheet") == SEX_SHEET) & (F.col("row") >= 13))).select(
+        "file", "sheet", "row", "col", F.col("geografia").alias("ciudad"), "sexo", none.alias("tasa_informalidad"),
+        F.col("total").alias("ocupados_total"), F.col("formal").alias("ocupados_formal"), F.col("informal").alias("ocupados_informal"))
+    dated = _with_period(rates.unionByName(counts), cells).withColumn("id_periodo", period_id("anio", "mes"))
+    return dated.drop("sheet").where(in_calendar("id_periodo"))
 
 
 def informality_fact(cells: DataFrame) -> DataFrame:

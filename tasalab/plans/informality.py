@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tasalab.operators import stats
 from tasalab.operators import workbooks as wb
+from tasalab.operators.joins import staged
 from tasalab.plans.common import table
 from tasalab.sources.sinks import merge_insert_only
 
@@ -45,6 +46,11 @@ def load_informality_fact(spark: SparkSession, root: str) -> DataFrame:
     return wb.informality_fact(cells(spark, root))
 
 
+def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact written once, for jobs that join it with itself or read it more than once."""
+    return staged(load_informality_fact(spark, root), "informalidad")
+
+
 def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the full load into the fact of editions up to 2024-12, adding only unseen keys."""
     c = cells(spark, root)
@@ -55,7 +61,7 @@ def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def informality_quarter_change(spark: SparkSession, root: str) -> DataFrame:
     """Each city's informality rate next to that of the same moving quarter a year earlier."""
-    rates = (load_informality_fact(spark, root).where(F.col("sexo") == "Total")
+    rates = (_stored_fact(spark, root).where(F.col("sexo") == "Total")
              .select("ciudad", "id_periodo", "tasa_informalidad"))
     earlier = rates.select("ciudad", (F.col("id_periodo") + 100).alias("id_periodo"),
                            F.col("tasa_informalidad").alias("tasa_anterior"))
@@ -65,27 +71,27 @@ def informality_quarter_change(spark: SparkSession, root: str) -> DataFrame:
 
 def city_informality_map(spark: SparkSession, root: str) -> DataFrame:
     """Mean informality per real city in the map year, with coordinates and region."""
-    return wb.city_map(load_informality_fact(spark, root), cities(spark, root), MAP_YEAR)
+    return wb.city_map(_stored_fact(spark, root), cities(spark, root), MAP_YEAR)
 
 
 def city_informality_trend(spark: SparkSession, root: str) -> DataFrame:
     """Yearly informality of the selected cities and the yearly gap between highest and lowest."""
-    return wb.city_trend(load_informality_fact(spark, root), TREND_CITIES)
+    return wb.city_trend(_stored_fact(spark, root), TREND_CITIES)
 
 
 def informality_by_sex(spark: SparkSession, root: str) -> DataFrame:
     """Informal share per sex, geography and period and the gap between women and men."""
-    return wb.informality_by_sex(load_informality_fact(spark, root))
+    return wb.informality_by_sex(_stored_fact(spark, root))
 
 
 def latest_year_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the latest year for cities of the dimension, highest rate first."""
-    return wb.latest_year_rows(load_informality_fact(spark, root), cities(spark, root))
+    return wb.latest_year_rows(_stored_fact(spark, root), cities(spark, root))
 
 
 def anova_informality_by_city(spark: SparkSession, root: str) -> DataFrame:
     """One-way ANOVA of informality rates across cities in the latest year with data."""
-    rows = wb.anova_input(load_informality_fact(spark, root), cities(spark, root))
+    rows = wb.anova_input(_stored_fact(spark, root), cities(spark, root))
     moments = stats.group_moments(rows, [], "ciudad", "tasa_informalidad")
     a = stats.anova_from_moments(moments, [], min_n=2)
     a = a.withColumn("p", stats.f_pvalue(F.col("f"), F.col("gl_entre"), F.col("gl_dentro")))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,12 +140,14 @@ def fact_sources(read: Callable[[str], DataFrame]) -> dict[str, Callable[[], Dat
     }
 
 
-def _read_source(build: Callable[[], DataFrame], name: str) -> tuple[DataFrame | None, str | None]:
-    """The source's fact rows, written once to the shared folder, or the error that reading them raised."""
+def _read_source(build: Callable[[], DataFrame], name: str) -> tuple[DataFrame | None, int | None, str | None]:
+    """The source's fact rows, written once to the shared folder and counted on the way, or the error that this raised."""
+    written = Observation()
     try:
-        return staged(_conform(build(), name), "carga"), None
+        rows = staged(_conform(build(), name).observe(written, F.count(F.lit(1)).alias("n")), "carga")
+        return rows, written.get["n"], None
     except (PySparkException, Py4JJavaError) as exc:
-        return None, str(exc).split("\n", 1)[0]
+        return None, None, str(exc).split("\n", 1)[0]
 
 
 def load_facts(store: TableStore, sources: dict[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -163,13 +165,12 @@ def load_facts(store: TableStore, sources: dict[str, Callable[[], DataFrame]]) -
     report, by_table = {}, {}
     for source, build in sources.items():
         load = FACT_LOADS[source]
-        rows, error = _read_source(build, load.table)
+        rows, read, error = _read_source(build, load.table)
         report[source] = [source, "ok" if error is None else "error", error, None, 0, 0]
         if rows is not None:
             stored = store.read(load.table, SCHEMAS[load.table]).where(F.col("fuente") == source)
             per_key = rows.groupBy(*load.keys).agg(F.count(F.lit(1)).alias("n"))
             known = semi_join(per_key, stored, load.keys).agg(F.sum("n")).first()[0] or 0
-            read = rows.count()
             report[source][3:] = [read, read - known, known]
             by_table.setdefault(load.table, []).append((source, rows, stored, known))
     for name, loads in by_table.items():

@@ -3,15 +3,16 @@
 New bulletin pages land as Parquet files in a landing folder.  A file-source
 stream reads them in modification-time order; each micro-batch:
 
-1. stores the pages that belong to the first landing of their path, whichever
-   batches that landing's pages come in, and skips later landings;
-2. parses the paths it added pages to, from all their stored pages;
+1. keeps the pages that belong to the first landing of their path, whichever
+   batches that landing's pages come in, and skips later landings.  The stream's
+   state holds them by path, so paths without new pages are not read;
+2. parses the paths it added pages to, from all the pages kept for them;
 3. recomputes the indicator fact of every domain the batch touched from the
    parsed bulletins of those domains, so the annual change is always taken over
    the merged history;
 4. refits Holt-Winters on those domains' series and replaces their forecasts.
 
-Pages and parsed bulletins are partitioned by batch, facts and forecasts by
+Parsed bulletins are partitioned by batch, facts and forecasts by
 domain, and a batch only overwrites partitions of its own.  So the cost of a
 batch follows what it touches, and replaying it after a failure, or restarting
 from the checkpoint, changes nothing.
@@ -19,10 +20,13 @@ from the checkpoint, changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tasalab.operators import bulletins as bt
 from tasalab.operators import forecasting as fc
@@ -34,7 +38,8 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
     T.StructField("landed_at", T.TimestampType()),
 ])
-PAGES = "paginas"
+STORED = T.StructType([PAGE_SCHEMA["page"], PAGE_SCHEMA["text"], T.StructField("tables", T.StringType())])  # tables as JSON
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PARSED = "boletines_procesados"
 FACT = "fact_indicadores"
 FORECAST = "prediccion_td"
@@ -54,6 +59,39 @@ def _write(df: DataFrame, warehouse: str, name: str, partition: str) -> None:
      .parquet(f"{warehouse}/{name}"))
 
 
+class FirstLanding(StatefulProcessor):
+    """Keeps the pages of each path's first landing, and gives all of them when one is added."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.landing = handle.getValueState("landing", T.StructType([T.StructField("landed_at", T.LongType())]))
+        self.pages = handle.getListState("pages", STORED)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows))  # the pages of one bulletin
+        if not self.landing.exists():
+            self.landing.update((int(new["landed_at"].min()),))
+        landed = self.landing.get()[0]
+        new = new[new["landed_at"] == landed]
+        if len(new):
+            self.pages.appendList([tuple(None if pd.isna(value) else value for value in row)
+                                   for row in new[STORED.names].astype(object).itertuples(index=False)])
+            kept = pd.DataFrame(list(self.pages.get()), columns=STORED.names)
+            yield kept.assign(path=key[0], landed_at=landed)[PAGE_SCHEMA.names]
+
+    def close(self) -> None:
+        pass
+
+
+def first_landings(pages: DataFrame) -> DataFrame:
+    """Of a stream of pages, all known pages of the paths whose first landing has new ones in the batch."""
+    plain = {"tables": T.StringType(), "landed_at": T.LongType()}  # JSON, and microseconds that no time zone shifts
+    written = T.StructType([T.StructField(field.name, plain.get(field.name, field.dataType)) for field in PAGE_SCHEMA])
+    kept = (pages.withColumns({"tables": F.to_json("tables"), "landed_at": F.unix_micros("landed_at")}).groupBy("path")
+            .transformWithStateInPandas(FirstLanding(), written, "Append", "None"))
+    return kept.withColumns({"tables": F.from_json("tables", PAGE_SCHEMA["tables"].dataType),
+                             "landed_at": F.timestamp_micros("landed_at")})
+
+
 def parsed_records(pages: DataFrame) -> DataFrame:
     """Parsed bulletins (accepted or not) with the fields the fact needs."""
     parsed = bt.parse_bulletins(bt.leading_pages(pages))
@@ -68,17 +106,8 @@ def fact_for(parsed: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, warehouse: str, batch: DataFrame, epoch: int, horizon: int = 6) -> None:
-    """One idempotent refresh step for a batch of landed pages."""
-    lot = T.StructField("lote", T.IntegerType())
-    stored = _read(spark, warehouse, PAGES, T.StructType([*PAGE_SCHEMA.fields, lot])).where(F.col("lote") < epoch)
-    first = (stored.select("path", "landed_at", F.lit(0).alias("later"))
-             .unionByName(batch.select("path", "landed_at", F.lit(1).alias("later")))
-             .groupBy("path").agg(F.min(F.struct("later", "landed_at"))["landed_at"].alias("landed_at")))
-    _write(batch.join(first, ["path", "landed_at"], "left_semi").withColumn("lote", F.lit(epoch)), warehouse, PAGES, "lote")
-    pages = _read(spark, warehouse, PAGES, T.StructType([*PAGE_SCHEMA.fields, lot])).where(F.col("lote") <= epoch)
-    added = pages.where(F.col("lote") == epoch).select("path").distinct()
-
-    new = parsed_records(pages.drop("lote").join(added, "path", "left_semi")).withColumn("lote", F.lit(epoch))
+    """One idempotent refresh step for the pages of the paths that a batch added to."""
+    new = parsed_records(batch).withColumn("lote", F.lit(epoch))
     _write(new, warehouse, PARSED, "lote")
     versions = _read(spark, warehouse, PARSED, new.schema).where(F.col("lote") <= epoch)
     touched = (versions.where((F.col("lote") == epoch) & F.col("domain").isNotNull()).select("domain").distinct()).persist()
@@ -102,7 +131,8 @@ def start_refresh(spark: SparkSession, landing: str, warehouse: str, checkpoint:
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true")
               .parquet(landing))
-    return (stream.writeStream.foreachBatch(lambda df, epoch: process_batch(spark, warehouse, df, epoch))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # the one that keeps state of this kind
+    return (first_landings(stream).writeStream.foreachBatch(lambda df, epoch: process_batch(spark, warehouse, df, epoch))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -125,16 +125,18 @@ def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000) -
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text in batch["text"]:
+            for doc, text in zip(batch["doc"], batch["text"], strict=True):
                 known = exact_spans(text) if _ANY.search(text) else []
                 for kind, start, end in candidates(text) if _ANY.search(text) else []:
                     sure = any(a < end and start < b for _, a, b in known) or _NAMED.search(text[max(0, start - 16):start])
-                    out.append((candidate_features(text, kind, start, end), kind, bool(sure)))
-            yield pd.DataFrame(out, columns=["x", "kind", "sure"])
-
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_docs).select(whole_text().alias("text"))
-    found = staged(sample.mapInPandas(rows, "x array<double>, kind string, sure boolean"), "pii-candidates")
-    learnt = bounded_sample(found, "x", max_candidates).toPandas().sort_values("kind", kind="stable")
+                    out.append((doc, start, candidate_features(text, kind, start, end), kind, bool(sure)))
+            yield pd.DataFrame(out, columns=["doc", "start", "x", "kind", "sure"])
+
+    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_docs).select(
+        F.xxhash64("doc_id").alias("doc"), whole_text().alias("text"))
+    found = staged(sample.mapInPandas(rows, "doc long, start long, x array<double>, kind string, sure boolean"), "pii-candidates")
+    place = F.xxhash64("doc", "start", "kind")  # not the features: candidates that look alike would all be kept or all be lost
+    learnt = bounded_sample(found.withColumn("place", place), "place", max_candidates).select("x", "kind", "sure").toPandas().sort_values("kind", kind="stable")
     if learnt.empty:
         return PiiModel(BoostedTrees(), {})
     x, sure = np.stack(learnt["x"]), learnt["sure"].to_numpy(bool)

@@ -272,3 +272,12 @@ def test_main_text_holds_the_whole_article(spark):
     rows = [(i, f"http://{i}.example/{j}", page) for i, page in enumerate(pages) for j in range(2)]
     out = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [row["text"] for row in out] == [f"Title\n{lead}\n{body}"] * 8
+
+
+def test_secrets_that_look_alike_are_sampled_one_by_one(spark):
+    for length in (16, 19, 24):
+        # made-up codes of one format, so that all candidates have the same features
+        docs = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(
+            F.lit("the token: "), F.substring(F.concat(F.lit("a1"), F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop")),
+                                              1, length)).alias("text"))
+        assert "secret" in pii.fit(docs, max_candidates=40).thresholds

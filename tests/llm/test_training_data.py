@@ -6,6 +6,7 @@ All texts here are made up for the tests, personal data and insults included.
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -274,6 +275,37 @@ def test_main_text_holds_the_whole_article(spark):
     assert [row["text"] for row in out] == [f"Title\n{lead}\n{body}"] * 8
 
 
+def test_layout_classes_do_not_hide_the_article(spark):
+    lead, body, other = prose(41, 12), prose(42, 80), prose(43, 150)
+    inner = f"<h1>Title</h1><p>{lead}<p>{body}"
+    around = "<nav>Home</nav>", f"<div class=sidebar><p>{prose(44, 20)}</div><footer>(c)</footer>"
+    thread = f"<div id=comments class=comments-area><article class=comment><p>{other}</article></div>"
+    pages = [f"<div class='site no-sidebar'>{around[0]}<article>{inner}</article>{around[1]}</div>",
+             f"<div class='content-with-sidebar'>{around[0]}<div class=post>{inner}</div>{around[1]}</div>",
+             f"{around[0]}<article><header class='entry-header'><h1>Title</h1></header><p>{lead}<p>{body}</article>{thread}",
+             f"<form id=search-form>{around[0]}<main>{inner}{thread}</main>{around[1]}</form>",
+             f"<div class='wrap comments-open'><div class=post><div class=post-header><h1>Title</h1></div><p>{lead}<p>{body}</div>{thread}</div>"]
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    out = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in out} == dict.fromkeys(range(5), f"Title\n{lead}\n{body}")
+
+
+def test_reading_time_grows_with_the_length_of_a_page():
+    size = 16_000
+    pages = {"<a " * size: "", "<div>" * size + "deep": "deep", "<p>text<a '>'" + "<a '>'" * size + '="': None,
+             "<li><ul>" + "<div>" * size + "<li></li>" * size + "end": "end", f"<p>&#{'9' * size};<p>&#{'0' * size}65;": "\ufffd\nA",
+             f"<div class='{'a-' * size}'>text": "text", "<!" * size: ""}
+    for page, text in pages.items():
+        start = time.process_time()
+        found = html_text.Page(page).text_at([])
+        assert text is None or found == text
+        assert time.process_time() - start < 5
+
+
+def test_main_text_of_no_pages(spark):
+    assert html_text.with_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
 def test_secrets_that_look_alike_are_sampled_one_by_one(spark):
     for length in (16, 19, 24):
         # made-up codes of one format, so that all candidates have the same features

@@ -4,7 +4,8 @@ Words are read as symbols: insult, threat, target, negation, reported speech.
 Small transducers mark what a negation or a report covers and then name the
 pattern that an insult or threat stands in.  They are composed into one
 machine, which reads each clause once.  The patterns' weights, and insults
-that the built-in list lacks, are learnt from labelled documents.
+that the built-in list lacks, are learnt from labelled documents.  What a
+clause negates or reports never speaks for toxicity, whatever the labels say.
 """
 
 from __future__ import annotations
@@ -100,7 +101,8 @@ def compose(first: Machine, second: Machine, starts: tuple[str, str]) -> Machine
 
 START = "0|own|none"
 GRAMMAR = compose(compose(_negation(), _report(), ("0", "own")), _pattern(), ("0|own", "none"))
-PATTERNS = ["insult", "aimed insult", "aimed after", "threat", "aimed threat", "negated", "reported"]
+HARMLESS = ("negated", "reported")
+PATTERNS = ["insult", "aimed insult", "aimed after", "threat", "aimed threat", *HARMLESS]
 FEATURES = [*PATTERNS, "clauses", "different words", "matches in 100 words", "evidence"]
 STEMS = (4, 5, 6, 7, 8)
 
@@ -130,20 +132,24 @@ class Lexicon:
         strong = self.strong(set(words))
         if not strong:
             return [0.0] * len(FEATURES)
-        found, clauses = Counter(), 0
+        found, meant, clauses = Counter(), set(), 0
         for clause in _clauses.findall(text):
             read = _word.findall(clause)
             if strong.keys().isdisjoint(read):
                 continue
-            state, before = START, found.total()
+            state, here = START, set()
             for word in read:
                 symbol = SYMBOLS.get(word) or ("insult" if word in strong else "other")
                 state, out = GRAMMAR[state, symbol]
                 found.update(out)
-            clauses += found.total() > before
+                if word in strong and out and out[0] not in HARMLESS:
+                    here.add(word)
+            meant |= here
+            clauses += bool(here)
         counts = [found[pattern] for pattern in PATTERNS]
-        return np.log1p([*counts, clauses, len(strong), 100 * sum(counts) / len(words),
-                         sum(strong.values())]).tolist()
+        matches = sum(found[pattern] for pattern in PATTERNS if pattern not in HARMLESS)
+        return np.log1p([*counts, clauses, len(meant), 100 * matches / len(words),
+                         sum(strong[word] for word in meant)]).tolist()
 
 
 @dataclass(frozen=True)
@@ -175,16 +181,27 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
         return pd.Series([lexicon.features(text) for text in texts], dtype=object)
 
     learnt = rows.select(features("text").alias("x"), "y").toPandas()  # max_rows short rows of numbers
-    prior = np.r_[np.ones(len(FEATURES)), -2.0]
+    signs = np.array([-1.0 if name in HARMLESS else 1.0 for name in FEATURES] + [0.0])
     if learnt["y"].nunique() < 2:
-        return ToxicityModel(lexicon, prior)
+        return ToxicityModel(lexicon, np.r_[signs[:-1], -2.0])
     x, y = np.c_[np.stack(learnt["x"]), np.ones(len(learnt))], learnt["y"].to_numpy()
-    penalty, weights = ridge * np.r_[np.ones(len(FEATURES)), 0.0], np.zeros(len(prior))
-    for _ in range(25):  # Newton steps of a ridge logistic regression
+    used = np.ones(len(signs), dtype=bool)
+    while True:  # at most once for each feature
+        weights = np.zeros(len(signs))
+        weights[used] = _logistic(x[:, used], y, ridge * np.abs(signs[used]))
+        if not (wrong := weights * signs < 0).any():
+            return ToxicityModel(lexicon, weights)
+        used &= ~wrong
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Weights of a ridge logistic regression, by Newton steps."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         curvature = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
         weights = weights - np.linalg.solve(curvature, x.T @ (p - y) + penalty * weights)
-    return ToxicityModel(lexicon, weights)
+    return weights
 
 
 def learn_insults(rows: DataFrame, least_gain: float = 15.0, most: int = 2000) -> Lexicon:

@@ -306,6 +306,18 @@ def test_main_text_of_no_pages(spark):
     assert html_text.with_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
+def test_denied_and_reported_insults_score_below_direct_ones(spark):
+    # made-up labels, in which every third toxic text only denies an insult
+    said = ["You are a gonzel.", "Such a gonzel wrote this.", "That is not a gonzel."]
+    rows = [(i, f"{prose(i, 30)} {said[i // 2 % 3].replace('gonzel', 'gonzel' if i % 2 else 'friend')}", i % 2)
+            for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    direct, denied, reported, clean = model.score(iter(
+        ["You are a gonzel.", "That is not a gonzel.", "She said he is a gonzel, and left.", "A quiet day."]))
+    assert direct > 0.5 > clean >= max(denied, reported)
+
+
 def test_secrets_that_look_alike_are_sampled_one_by_one(spark):
     for length in (16, 19, 24):
         # made-up codes of one format, so that all candidates have the same features

@@ -207,3 +207,29 @@ def coverage(raw: DataFrame, clean: DataFrame, keys: Sequence[str] = ("area",))
             .select(*keys, "filas_crudas", F.coalesce("filas", F.lit(0)).cast("long").alias("filas"),
                     "primera", "ultima", (span - F.col("filas")).cast("int").alias("meses_faltantes")))
 
+
+def seasonally_adjusted(regular: DataFrame, keys: Sequence[str] = ("area",), value: str = "td") -> DataFrame:
+    """Trend, seasonal part and adjusted value of regular monthly series.
+
+    The trend is a centred mean over a year.  A calendar month's seasonal part
+    is its mean distance from the trend, less the mean of all twelve; a series
+    that lacks one of them is not adjusted.  Rounding to 10 decimals before the
+    last one makes values that end in 5 round half up, whatever the order of sums.
+    """
+    month = F.month("fecha")
+    by_month = Window.partitionBy(*keys).orderBy("_month")
+    year, inner = by_month.rangeBetween(-6, 6), by_month.rangeBetween(-5, 5)
+    trend = F.when(F.count(value).over(year) == 13, (F.sum(value).over(year) + F.sum(value).over(inner)) / 24)
+    rows = (regular.select(*keys, "fecha", value, (12 * F.year("fecha") + month).alias("_month"))
+            .withColumn("tendencia", trend))
+    distance = F.col(value) - F.col("tendencia")
+    whole = Window.partitionBy(*keys)
+    means = F.array(*[F.avg(F.when(month == m, distance)).over(whole) for m in range(1, 13)])
+    rows = rows.withColumn("_means", means)
+    level = sum((F.col("_means")[m] for m in range(1, 12)), F.col("_means")[0]) / 12
+    rows = (rows.withColumn("estacional", F.element_at("_means", month) - level)
+            .withColumn("td_ajustada", F.col(value) - F.col("estacional")))
+    change = F.col("td_ajustada") - F.max("td_ajustada").over(by_month.rangeBetween(-1, -1))
+    return (rows.withColumn("cambio_mensual", change)
+            .select(*keys, "fecha", value, *[F.round(F.round(c, 10), 6).alias(c)
+                                             for c in ("tendencia", "estacional", "td_ajustada", "cambio_mensual")]))

@@ -7,6 +7,8 @@ the rows are many.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,24 @@ EMPLOYED, UNEMPLOYED, INACTIVE = 1, 2, 3
 MINIMUM_AGE = 15
 
 
-def respondents(persons: DataFrame, labour: DataFrame, departments: DataFrame, years=presets.SURVEY_YEARS) -> DataFrame:
+def respondents(persons: DataFrame, labour: DataFrame, departments: DataFrame, years=presets.SURVEY_YEARS,
+                details: Sequence[str] = ()) -> DataFrame:
     """One row per person of the given years with groups, labour status and weight.
 
     ``motivo`` tells why a person does not count and is NULL for those who do:
     'datos_contradictorios' (the person's lines differ), 'sin_encuesta_laboral',
     'menor_de_edad' (under 15 or of unknown age), 'sin_condicion' or 'sin_factor'.
-    ``hogar_unico`` is false when the lines name several households.
+    ``hogar_unico`` is false when the lines name several households.  The columns
+    ``details`` of the survey lines are kept, and ``detalle_unico`` is false when
+    the lines differ in one of them.
     """
     facts = F.struct(survey_year("source_file").alias("anio"), "mes", "p6020", "p6040", "dpto", "clase")
     people = (persons.withColumn("_facts", facts).where(F.col("_facts.anio").isin(list(years)))
               .groupBy("person_id").agg(F.min("_facts").alias("_p"), F.max("_facts").alias("_q"),
                                         F.min("household_id").alias("household_id"),
-                                        F.max("household_id").alias("_household")))
+                                        F.max("household_id").alias("_household"),
+                                        *([F.min(F.struct(*details)).alias("_d"), F.max(F.struct(*details)).alias("_e")]
+                                          if details else [])))
     answers = labour.groupBy("person_id").agg(
         F.max_by(F.struct("condicion", "informal", "fex"), "landed_at").alias("_a"))
     codes = dimension(departments.select(F.col("codigo_dane").alias("id_departamento")))
@@ -46,7 +53,8 @@ def respondents(persons: DataFrame, labour: DataFrame, departments: DataFrame, y
         period_id("_p.anio", F.coalesce("_p.mes", F.lit(1))).cast("int").alias("id_periodo"),
         pad_code(F.col("_p.dpto")).alias("_code"), decode(F.col("_p.p6020"), presets.SEX_CODES).alias("sexo"),
         age_band(F.col("_p.p6040")).alias("grupo_edad"), decode(F.col("_p.clase"), presets.ZONE_CODES).alias("zona"),
-        "_a.condicion", "_a.informal", "_a.fex", reason.alias("motivo"))
+        "_a.condicion", "_a.informal", "_a.fex", reason.alias("motivo"),
+        *(["_d.*", F.col("_d").eqNullSafe(F.col("_e")).alias("detalle_unico")] if details else []))
     return rows.join(codes, F.col("_code") == F.col("id_departamento"), "left").drop("_code")
 
 

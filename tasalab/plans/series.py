@@ -62,6 +62,11 @@ def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return series.fill_calendar(clean_series(spark, root), KEYS)
 
 
+def seasonally_adjusted_series(spark: SparkSession, root: str) -> DataFrame:
+    """TD per area and month without its seasonal pattern, so that neighbouring months can be compared."""
+    return series.seasonally_adjusted(interpolate_gaps(spark, root), KEYS)
+
+
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Lags, trailing means, annual change and month dummies of TD; complete rows only."""
     return series.feature_matrix(clean_series(spark, root), KEYS)
@@ -453,6 +458,29 @@ SELECT area, fecha,
 FROM bounds
 """
 
+SEASONALLY_ADJUSTED_SERIES_SQL = f"""
+WITH regular AS ({INTERPOLATE_GAPS_SQL}),
+trend AS (
+    SELECT area, fecha, td, month(fecha) AS mes,
+           CASE WHEN count(td) OVER w = 13
+                THEN (sum(td) OVER w - 0.5 * (lag(td, 6) OVER s + lead(td, 6) OVER s)) / 12 END AS t
+    FROM regular
+    WINDOW s AS (PARTITION BY area ORDER BY fecha),
+           w AS (PARTITION BY area ORDER BY fecha ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+),
+months AS (SELECT area, mes, avg(td - t) AS m FROM trend GROUP BY area, mes HAVING count(td - t) > 0),
+levels AS (SELECT area, avg(m) AS nivel FROM months GROUP BY area HAVING count(*) = 12),
+adjusted AS (
+    SELECT area, fecha, td, t, m - nivel AS e, td - (m - nivel) AS a
+    FROM trend LEFT JOIN (months JOIN levels USING (area)) USING (area, mes)
+)
+SELECT area, fecha, td, CAST(round(CAST(t AS DECIMAL(30, 10)), 6) AS DOUBLE) AS tendencia,
+       CAST(round(CAST(e AS DECIMAL(30, 10)), 6) AS DOUBLE) AS estacional,
+       CAST(round(CAST(a AS DECIMAL(30, 10)), 6) AS DOUBLE) AS td_ajustada,
+       CAST(round(CAST(a - lag(a) OVER (PARTITION BY area ORDER BY fecha) AS DECIMAL(30, 10)), 6) AS DOUBLE) AS cambio_mensual
+FROM adjusted
+"""
+
 FEATURE_MATRIX_SQL = f"""
 WITH clean AS ({CLEAN_RATE_SERIES_SQL}),
 feats AS (

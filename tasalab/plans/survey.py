@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasalab import presets
+from tasalab.operators import labour_comparisons as lc
 from tasalab.operators import microdata as md
 from tasalab.operators import quality, stats
 from tasalab.operators import weighted_rates as wr
@@ -60,6 +62,31 @@ def labour_rate_precision(spark: SparkSession, root: str) -> DataFrame:
     return wr.rate_precision(respondents(spark, root))
 
 
+def workers(spark: SparkSession, root: str) -> DataFrame:
+    """Employed persons with their income, education and job position."""
+    people = wr.respondents(
+        persons(spark, root, "person_id", "household_id", "source_file", "mes", "p6020", "p6040", "dpto", "clase",
+                *lc.WORK_DETAILS),
+        table(spark, root, "survey_labour", "person_id", "condicion", "informal", "fex", "landed_at"),
+        departments(spark, root), details=lc.WORK_DETAILS)
+    return lc.workers(people)
+
+
+def income_gap_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Income gap between women and men per year and department, overall and between workers of the same kind."""
+    return lc.income_gap(workers(spark, root))
+
+
+def income_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """How unequally labour income is spread within each year and department."""
+    return lc.income_inequality(workers(spark, root))
+
+
+def unemployment_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which population groups moved the unemployment rate between the two survey years."""
+    return lc.unemployment_drivers(respondents(spark, root), presets.SURVEY_YEARS)
+
+
 def income_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of income per department."""
     return stats.box_stats(load_microdata_fact(spark, root), ["id_departamento"], "ingreso_laboral")
@@ -237,3 +264,86 @@ SELECT id_periodo, departamento AS id_departamento, hogares, td AS tasa_desocupa
        round(100 * e / nullif(td, 0), 6) AS cv
 FROM errors
 """
+
+_WORKERS_SQL = f"""
+{_RESPONDENTS_SQL},
+details AS (
+    SELECT person_id, first(p6210) AS p6210, first(p6430) AS p6430, first(inglabo) AS x
+    FROM survey_persons WHERE regexp_matches(source_file, '^geih/(2024|2025)/') GROUP BY person_id
+    HAVING count(DISTINCT concat_ws('|', coalesce(CAST(p6210 AS VARCHAR), '-'), coalesce(CAST(p6430 AS VARCHAR), '-'),
+                                    coalesce(CAST(inglabo AS VARCHAR), '-'))) = 1
+),
+workers AS (
+    SELECT *, id_periodo // 100 AS anio FROM counted JOIN details USING (person_id)
+    WHERE condicion = 1 AND isfinite(x) AND x > 0 AND x <> 999999999
+)
+"""
+
+INCOME_GAP_BY_SEX_SQL = f"""
+WITH {_WORKERS_SQL},
+kinds AS (
+    SELECT anio, departamento, sum(fex) FILTER (sexo = 'Mujer') AS f,
+           sum(fex * x) FILTER (sexo = 'Mujer') / sum(fex) FILTER (sexo = 'Mujer') AS w,
+           sum(fex * x) FILTER (sexo = 'Hombre') / sum(fex) FILTER (sexo = 'Hombre') AS m
+    FROM workers GROUP BY anio, departamento, grupo_edad, p6210, p6430, zona
+),
+alike AS (
+    SELECT anio, departamento, 100 * (1 - sum(f * w) / sum(f * m)) AS ajustada, sum(f) AS f
+    FROM kinds WHERE w IS NOT NULL AND m IS NOT NULL GROUP BY ALL
+),
+sexes AS (
+    SELECT anio, departamento, count(*) FILTER (sexo = 'Mujer') AS mujeres, count(*) FILTER (sexo = 'Hombre') AS hombres,
+           sum(fex) FILTER (sexo = 'Mujer') AS f,
+           100 * (1 - sum(fex * x) FILTER (sexo = 'Mujer') / sum(fex) FILTER (sexo = 'Mujer')
+                      / (sum(fex * x) FILTER (sexo = 'Hombre') / sum(fex) FILTER (sexo = 'Hombre'))) AS brecha
+    FROM workers WHERE sexo IN ('Mujer', 'Hombre') GROUP BY ALL
+)
+SELECT CAST(s.anio AS INTEGER) AS anio, s.departamento AS id_departamento, mujeres, hombres, round(brecha, 6) AS brecha,
+       round(ajustada, 6) AS brecha_ajustada, round(100 * coalesce(a.f, 0) / s.f, 6) AS comparables
+FROM sexes s LEFT JOIN alike a ON a.anio = s.anio AND a.departamento IS NOT DISTINCT FROM s.departamento
+"""
+
+INCOME_INEQUALITY_SQL = f"""
+WITH {_WORKERS_SQL},
+placed AS (
+    SELECT anio, departamento, fex, x, sum(fex) OVER g AS n, sum(fex * x) OVER g AS total,
+           sum(fex) OVER o AS p, sum(fex * x) OVER o AS y
+    FROM workers
+    WINDOW g AS (PARTITION BY anio, departamento),
+           o AS (PARTITION BY anio, departamento ORDER BY x, person_id ROWS UNBOUNDED PRECEDING)
+),
+parts AS (
+    SELECT *, greatest(0, least(fex, p - 0.9 * n)) * x AS rico, greatest(0, least(fex, 0.4 * n - (p - fex))) * x AS pobre
+    FROM placed
+)
+SELECT CAST(anio AS INTEGER) AS anio, departamento AS id_departamento, count(*) AS trabajadores, sum(fex) AS ocupados,
+       round(greatest(0, 1 - sum(fex * (2 * y - fex * x)) / any_value(n) / any_value(total)), 6) AS gini,
+       round(100 * sum(rico) / any_value(total), 6) AS decil_superior, round(sum(rico) / sum(pobre), 6) AS palma
+FROM parts GROUP BY anio, departamento
+"""
+
+UNEMPLOYMENT_CHANGE_DRIVERS_SQL = f"""
+WITH {_RESPONDENTS_SQL},
+force AS (SELECT *, id_periodo // 100 AS anio FROM counted WHERE condicion IN (1, 2)),
+years AS (SELECT anio, sum(fex) AS a, 100 * coalesce(sum(fex) FILTER (condicion = 2), 0) / sum(fex) AS r FROM force GROUP BY anio),
+cuts AS (
+    SELECT *, 'departamento' AS corte, departamento AS valor FROM force
+    UNION ALL SELECT *, 'sexo', sexo FROM force
+    UNION ALL SELECT *, 'grupo_edad', grupo_edad FROM force
+    UNION ALL SELECT *, 'zona', zona FROM force
+    UNION ALL SELECT *, 'mes', CAST(id_periodo % 100 AS VARCHAR) FROM force
+),
+parts AS (
+    SELECT corte, valor, anio, sum(fex) AS a, 100 * coalesce(sum(fex) FILTER (condicion = 2), 0) / sum(fex) AS t
+    FROM cuts GROUP BY ALL
+),
+pairs AS (
+    SELECT corte, valor, coalesce(max(p.a / y.a) FILTER (anio = 2024), 0) AS w0, coalesce(max(p.a / y.a) FILTER (anio = 2025), 0) AS w1,
+           coalesce(max(t) FILTER (anio = 2024), max(t)) AS t0, coalesce(max(t) FILTER (anio = 2025), max(t)) AS t1
+    FROM parts p JOIN years y USING (anio) GROUP BY corte, valor
+)
+SELECT corte, valor, w0 AS peso_2024, w1 AS peso_2025, t0 AS tasa_2024, t1 AS tasa_2025,
+       round((w0 + w1) / 2 * (t1 - t0), 6) AS efecto_tasa,
+       round((w1 - w0) * ((t0 + t1) / 2 - (SELECT avg(r) FROM years)), 6) AS efecto_peso
+FROM pairs WHERE (SELECT count(*) FROM years) = 2
+"""

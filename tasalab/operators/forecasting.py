@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from tasalab import presets
 from tasalab.functions import round_clip
+from tasalab.operators.joins import staged
 
 TD = "tasa_desocupacion"
 
@@ -423,7 +424,8 @@ def forecast_with_fallback(clean: DataFrame, keys: Sequence[str] = ("area",), ho
                            z: float = presets.Z_90) -> DataFrame:
     """Trend-seasonal forecast per series; series where it fails get Holt-Winters, with ``modelo`` recorded."""
     keys = list(keys)
-    ts = trend_seasonal_forecast(clean, keys, horizon=horizon)
+    # Written once: its rows are read both for the forecasts and for the series without one.
+    ts = staged(trend_seasonal_forecast(clean, keys, horizon=horizon), "tendencias")
     ok = ts.where(F.col("estado") == "ok").select(
         *keys, "paso", "fecha", F.round("td_predicha", 2).alias("td_predicha"), F.round("td_lower", 2).alias("td_lower"),
         F.round("td_upper", 2).alias("td_upper"), F.lit("tendencia_estacional").alias("modelo"))
@@ -437,7 +439,7 @@ def history_with_forecast(clean: DataFrame, models: DataFrame, keys: Sequence[st
                           z: float = presets.Z_90, value: str = TD) -> DataFrame:
     """Train, test, test prediction and forecast band on one time axis, for series with a hold-out score."""
     keys = list(keys)
-    scored = models.where(F.col("n_train") >= 2 * presets.SEASON_LENGTH)
+    scored = staged(models.where(F.col("n_train") >= 2 * presets.SEASON_LENGTH), "modelos")
     pts = scored.select(*keys, "n_train", F.posexplode(F.arrays_zip(F.col("_ds").alias("fecha"), F.col("_y").alias("y"))))
     hist = pts.select(*keys, F.col("col.fecha").alias("fecha"),
                       F.when(F.col("pos") < F.col("n_train"), "entrenamiento").otherwise("prueba").alias("tipo"),

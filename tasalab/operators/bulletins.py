@@ -10,6 +10,8 @@ with JVM-side regex and higher-order array functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,14 +95,13 @@ def prose_values(texto: Column, cues: dict | None = None, ranges: dict | None =
     """Struct of the three rates found after their cue phrases; all NULL unless all match and lie in range."""
     cues = cues or presets.PROSE_CUES
     ranges = ranges or RANGES
-    vals = {k: _read_number(F.regexp_extract(texto, _cue_regex(cue), 2 if "|" in cue else 1))
-            for k, cue in cues.items()}
-    ok = None
-    for k, v in vals.items():
-        lo, hi = ranges[k]
-        cond = v.isNotNull() & v.between(lo, hi)
-        ok = cond if ok is None else ok & cond
-    return F.when(ok, F.struct(*[vals[k].alias(k) for k in (TD, TO, TGP)]))
+
+    def figures(text: Column) -> Column:
+        return F.struct(*[F.regexp_extract(text, _cue_regex(cues[k]), 2 if "|" in cues[k] else 1).alias(k) for k in (TD, TO, TGP)])
+
+    # arrays of one item: each step reads the result of the one before, which Spark would else repeat for every use
+    found = F.transform(F.transform(F.array(texto), figures), lambda v: F.struct(*[_read_number(v[k]).alias(k) for k in (TD, TO, TGP)]))
+    return F.try_element_at(F.filter(found, lambda v: reduce(and_, [v[k].between(*ranges[k]) for k in (TD, TO, TGP)])), F.lit(1))
 
 
 def prose_indicators(lead: DataFrame) -> DataFrame:
@@ -124,14 +125,12 @@ def table_values(pages_col: Column, ranges: dict | None = None, label: str = pre
         lo, hi = ranges[key]
         return F.try_element_at(F.filter(nums, lambda x: x.between(lo, hi)), F.lit(1))
 
-    cand = F.transform(texts, lambda t: F.struct(t.rlike(f"(?iU){label}").alias("lab"), numbers(t).alias("nums")))
-    cand = F.transform(cand, lambda c: F.struct(
-        c["lab"].alias("lab"), first_in(c["nums"], TD).alias(TD), first_in(c["nums"], TO).alias(TO),
-        first_in(c["nums"], TGP).alias(TGP)))
-    good = F.filter(cand, lambda c: c["lab"] & c[TD].isNotNull() & c[TO].isNotNull() & c[TGP].isNotNull())
-    first = F.try_element_at(good, F.lit(1))
-    return F.when(first.isNotNull(), F.struct(first[TD].alias(TD), first[TO].alias(TO), first[TGP].alias(TGP),
-                                              (first[TO] == first[TGP]).alias("misma_cifra")))
+    totals = F.transform(F.filter(texts, lambda t: t.rlike(f"(?iU){label}")), numbers)
+    rates = F.transform(totals, lambda nums: F.struct(*[first_in(nums, k).alias(k) for k in (TD, TO, TGP)]))
+    good = F.filter(rates, lambda c: c[TD].isNotNull() & c[TO].isNotNull() & c[TGP].isNotNull())
+    first = F.transform(F.slice(good, 1, 1), lambda c: F.struct(c[TD].alias(TD), c[TO].alias(TO), c[TGP].alias(TGP),
+                                                                (c[TO] == c[TGP]).alias("misma_cifra")))
+    return F.try_element_at(first, F.lit(1))
 
 
 def table_indicators(lead: DataFrame) -> DataFrame:

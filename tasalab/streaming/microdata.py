@@ -57,11 +57,14 @@ def append_batch(spark: SparkSession, batch: DataFrame, epoch: int, departments:
 
 
 def start_ingest(spark: SparkSession, landing: str, departments: DataFrame, fact_path: str, checkpoint: str,
-                 files_per_batch: int = 1) -> StreamingQuery:
-    """Ingest everything landed so far (``availableNow``), resuming from ``checkpoint``."""
+                 files_per_batch: int | None = 1) -> StreamingQuery:
+    """Ingest everything landed so far (``availableNow``), resuming from ``checkpoint``.
+
+    Without ``files_per_batch`` all new files make one batch.
+    """
     deps = departments.persist()
-    stream = (spark.readStream.schema(PERSON_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").parquet(landing))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(PERSON_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(landing)
     return (stream.writeStream.foreachBatch(lambda df, epoch: append_batch(spark, df, epoch, deps, fact_path))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -61,3 +61,19 @@ def test_refresh_equals_the_batch_load(spark, small, tmp_path):
     want = bulletins.load_indicator_fact(spark, str(tmp_path / "tables")).select(*got.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).isEmpty()
+
+
+def test_new_files_make_one_batch_and_replace_the_forecasts(spark, tmp_path):
+    # Made-up bulletins of 25 months, the last of which lands later.
+    names = ["ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"]
+    rows = [(f"boletines/norte/bol-GEIH-{names[i % 12]}{2021 + i // 12}.pdf", 0, "Cuadro",
+             [[["Total nacional", "64,0", "57,0", f"{10 + i % 5},{i % 10}"]]], at(1)) for i in range(25)]
+    landing, warehouse, checkpoint = (str(tmp_path / name) for name in ("landing", "warehouse", "checkpoint"))
+    for name, some in (("first", rows[:24]), ("second", rows[24:])):
+        spark.createDataFrame(some, refresh.PAGE_SCHEMA).repartition(3).write.parquet(f"{landing}/{name}")
+        run = refresh.start_refresh(spark, landing, warehouse, checkpoint, files_per_batch=None)
+        run.awaitTermination()
+        assert [batch["numInputRows"] for batch in run.recentProgress if batch["numInputRows"]] == [len(some)]
+    assert refresh.refreshed_fact(spark, warehouse).count() == 25
+    ahead = sorted(row["fecha"] for row in refresh.refreshed_forecasts(spark, warehouse).collect())
+    assert ahead == [dt.date(2023, month, 1) for month in range(2, 8)]

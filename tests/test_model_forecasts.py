@@ -116,3 +116,17 @@ def test_stored_forecasts_of_other_models_stay(spark, small, tmp_path):
         "tendencia_quiebres": own, "other": own}
     share = store.read("cobertura_tendencia").collect()
     assert share and all(0 <= row["en_banda"] <= 1 for row in share)
+
+
+def test_series_fitted_together_get_the_models_they_get_alone():
+    several = [_wave(60, 1), _wave(41, 2), _wave(97, 3)]
+    for y, model in zip(several, hw.fit_all(several), strict=True):
+        alone = hw.fit(y)
+        assert model["parameters"] == pytest.approx(alone["parameters"]) and model["final"] == pytest.approx(alone["final"])
+
+
+def test_series_of_equal_length_share_their_simulated_futures():
+    tb._futures.cache_clear()
+    for seed in (4, 5):
+        tb.forecast(tb.fit(_wave(80, seed), np.arange(80)), 6)
+    assert tb._futures.cache_info().misses == 1

@@ -12,6 +12,7 @@ lowers the objective.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,24 @@ def fit(y: np.ndarray, months: np.ndarray, penalty: float = PENALTY) -> dict:
             "starts": x[places], "span": float(span), "last": int(months[-1])}
 
 
+@lru_cache(maxsize=8)
+def _futures(changes: int, span: float, steps: int, futures: int) -> tuple[np.ndarray, np.ndarray]:
+    """Simulated bends of the trend for changes of mean size 1, by month ahead and future, and noise of deviation 1.
+
+    They are the same for all series of equal length.
+    """
+    x = 1 + np.arange(1, steps + 1) / span
+    random = np.random.default_rng(12)
+    reach = steps / span
+    times = random.poisson(changes * reach, futures)
+    starts = 1 + reach * random.random(times.sum())
+    sizes = random.laplace(0.0, 1.0, len(starts))
+    # a change adds its size times the distance from its start to each month after it
+    place = np.searchsorted(x, starts).clip(max=steps - 1) * futures + np.repeat(np.arange(futures), times)
+    slope, offset = (np.bincount(place, weights, steps * futures).reshape(steps, futures).cumsum(axis=0) for weights in (sizes, sizes * starts))
+    return x[:, None] * slope - offset, random.normal(0.0, 1.0, futures)
+
+
 def forecast(model: dict, steps: int, share: float = 0.8, futures: int = FUTURES) -> tuple[np.ndarray, np.ndarray]:
     """The next ``steps`` months, and by what factor the band that holds ``share`` of simulated futures is wider.
 
@@ -95,14 +114,8 @@ def forecast(model: dict, steps: int, share: float = 0.8, futures: int = FUTURES
     ahead = np.arange(1, steps + 1)
     x = 1 + ahead / model["span"]
     trend = model["slope"] * x + np.maximum(0.0, x[:, None] - model["starts"]) @ model["sizes"]
-    random = np.random.default_rng(12)
-    reach = steps / model["span"]
-    times = random.poisson(len(model["sizes"]) * reach, futures)
-    future = np.repeat(np.arange(futures), times)
-    starts = 1 + reach * random.random(len(future))
-    sizes = random.laplace(0.0, 1.0, len(future)) * np.abs(model["sizes"]).mean()
-    moved = np.array([np.bincount(future, sizes * np.maximum(0.0, at - starts), futures) for at in x])
-    moved += random.normal(0.0, 1.0, futures) * model["deviation"]
+    bends, noise = _futures(len(model["sizes"]), model["span"], steps, futures)
+    moved = bends * np.abs(model["sizes"]).mean() + noise * model["deviation"]
     width = np.maximum.accumulate(np.quantile(np.abs(moved), share, axis=1))
     return np.exp(trend + model["season"][(model["last"] + ahead) % 12]), np.exp(width)
 
@@ -145,6 +158,7 @@ def trend_models(clean: DataFrame, keys: Sequence[str] = ("area",), value: str =
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.iloc[np.argsort(batch["_y"].map(len), kind="stable")]  # those of equal length share their simulated futures
             rows = [_row(np.asarray(y, dtype=float), list(dates), season, ratio, horizon)
                     for y, dates in zip(batch["_y"], batch["_ds"], strict=True)]
             yield pd.concat([batch.drop(columns=["_y", "_ds"]), pd.DataFrame(rows, batch.index, MODEL.names, object)], axis=1)

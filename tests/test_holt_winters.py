@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from tasalab import presets
@@ -90,3 +91,12 @@ def test_holdout_scores_and_forecast(spark, rows):
     assert [r["td_predicha"] for r in fcst] == pytest.approx(
         [level + k * trend + season[k - 1] for k in range(1, 7)], rel=1e-12)
     assert [r["fecha"] for r in fcst] == [dt.date(2020, k, 1) for k in range(1, 7)]
+
+
+def test_one_pass_gives_the_model_of_every_month():
+    y = 10 + np.sin(np.arange(50)) + np.arange(50) % 7 / 10
+    grid = fc._grid_arrays((0.2, 0.6), (0.1, 0.3), (0.1, 0.5))
+    for n, state in enumerate(fc.holt_winters_states(y, 12, *grid), 12):
+        if n >= 24:
+            now, alone = fc._best_of(state, n, 12, grid), fc.choose_holt_winters(y[:n], 12, grid)
+            assert now.pop("fitted").tolist() == alone.pop("fitted").tolist() and now == alone

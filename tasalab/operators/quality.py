@@ -40,13 +40,18 @@ def null_profile(df: DataFrame, max_pct: float = presets.MAX_NULL_PCT) -> DataFr
 
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows beyond the first of each group of rows equal in every column (NULL equal, NaN equal)."""
+    """Rows beyond the first of each group of rows equal in every column (NULL equal, NaN equal).
+
+    Rows are counted by a hash, which takes little memory and shuffles little.
+    Only rows whose hash comes twice are then compared whole.
+    """
     cols = list(subset or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    agg = groups.agg(F.sum("_c").alias("filas"), F.sum(F.col("_c") - 1).alias("duplicados"))
-    return agg.select(F.coalesce("filas", F.lit(0)).cast("long").alias("filas"),
-                      F.coalesce("duplicados", F.lit(0)).cast("long").alias("duplicados")).withColumn(
-        "distintas", F.col("filas") - F.col("duplicados"))
+    hashed = df.select(*cols, F.xxhash64(*cols).alias("_h"))
+    hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    filas = hashes.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("filas"))
+    again = hashed.join(hashes.where("_c > 1").select("_h"), "_h", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    repeated = again.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("duplicados"))
+    return filas.crossJoin(repeated).select("filas", "duplicados", (F.col("filas") - F.col("duplicados")).alias("distintas"))
 
 
 def range_violations(df: DataFrame, ranges: dict | None = None) -> DataFrame:

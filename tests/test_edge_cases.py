@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tasalab.operators import forecasting, landing, pvalues
+from tasalab.operators import forecasting, landing, pvalues, quality
 from tasalab.plans import bulletins, informality, series, survey
 
 
@@ -80,3 +80,10 @@ def test_dashboard_tables(spark, small):
     by_group = survey.income_by_sex_and_zone(spark, small).groupBy("id_departamento").sum("n").collect()
     by_department = {r["id_departamento"]: r["n"] for r in survey.describe_income_by_department(spark, small).collect()}
     assert {r["id_departamento"]: r["sum(n)"] for r in by_group} == by_department
+
+
+def test_repeated_rows_are_compared_whole(spark):
+    rows = [(None, 5, 0.0), (5, None, 0.0), (5, None, -0.0), (5, None, float("nan")), (5, None, float("nan")), (7, 7, None)]
+    counted = quality.duplicate_count(spark.createDataFrame(rows, "a int, b int, c double")).first()
+    assert tuple(counted) == (6, 2, 4)
+    assert tuple(quality.duplicate_count(spark.createDataFrame([], "a int")).first()) == (0, 0, 0)

@@ -1,4 +1,9 @@
-"""Gradient-boosted symmetric trees in numpy, for models of a few thousand rows and a few dozen columns."""
+"""Gradient-boosted symmetric trees in numpy, for a few dozen columns.
+
+Trees only ask whether a column is above one of a few cuts.  Rows that answer
+all these questions alike are one row with a weight, so Spark can count any
+number of rows into a table that is small enough to fit here.
+"""
 
 from __future__ import annotations
 
@@ -22,21 +27,22 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-margin))
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.3, bins: int = 12,
-              shrink: float = 1.0) -> BoostedTrees:
-    """Fit on 0/1 labels.  Without rows of both labels the model gives the share of label 1, or 0.5."""
-    share = (y.sum() + 0.5) / (len(y) + 1)
+def fit_trees(x: np.ndarray, y: np.ndarray, weights: np.ndarray, cuts: list[list[float]], trees: int = 60, depth: int = 3,
+              rate: float = 0.3, shrink: float = 1.0) -> BoostedTrees:
+    """Fit on 0/1 labels with the ``cuts`` of each column.
+
+    Without rows of both labels the model gives the share of label 1, or 0.5.
+    """
+    share = (weights @ y + 0.5) / (weights.sum() + 1)
     model = BoostedTrees(float(np.log(share / (1 - share))))
-    splits = [(column, cut) for column in range(x.shape[1])
-              for cut in np.unique(np.quantile(x[:, column], np.linspace(0, 1, bins), method="lower"))[:-1]] \
-        if 0 < y.sum() < len(y) else []
+    splits = [(column, cut) for column, places in enumerate(cuts) for cut in places] if 0 < y.sum() < len(y) else []
     if not splits:
         return model
     above = np.stack([x[:, column] > cut for column, cut in splits]).astype(np.float32)
     margin = np.full(len(x), model.base)
     for _ in range(trees):
         p = 1 / (1 + np.exp(-margin))
-        slopes = np.stack([y - p, p * (1 - p)], axis=1).astype(np.float32)
+        slopes = (weights * np.stack([y - p, p * (1 - p)])).T.astype(np.float32)
         leaf, chosen = np.zeros(len(x), int), []
         for level in range(depth):
             inside = (leaf[:, None] == np.arange(1 << level)).astype(np.float32)

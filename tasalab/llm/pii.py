@@ -11,6 +11,7 @@ without seeing that check or word, and so also recognise their like elsewhere.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasalab.llm.boosting import BoostedTrees, fit_trees
-from tasalab.llm.common import bounded_sample, staged, whole_text
+from tasalab.llm.common import staged, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -113,8 +114,12 @@ class PiiModel:
         return found + sorted(more)
 
 
-def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000) -> PiiModel:
-    """Learn from the candidates of about ``max_docs`` documents, ``max_candidates`` of them at most.
+def fit(docs: DataFrame, max_candidates: int = 50_000) -> PiiModel:
+    """Learn from all candidates of all documents.
+
+    Spark counts them by their features, each taken to the next of a few cuts, as
+    the trees tell no more apart.  Should that leave more than ``max_candidates``
+    different ones, the cuts get fewer; no candidate is left out.
 
     Only some of the personal data is confirmed, so the trees' score is the
     chance of being personal data times the share of it that is confirmed.  The
@@ -124,26 +129,43 @@ def fit(docs: DataFrame, max_docs: int = 20_000, max_candidates: int = 20_000) -
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc"], batch["text"], strict=True):
-                known = exact_spans(text) if _ANY.search(text) else []
-                for kind, start, end in candidates(text) if _ANY.search(text) else []:
+            found = Counter()
+            for text in batch["text"]:
+                proposed = candidates(text) if _ANY.search(text) else []
+                known = exact_spans(text) if proposed else []
+                for kind, start, end in proposed:
                     sure = any(a < end and start < b for _, a, b in known) or _NAMED.search(text[max(0, start - 16):start])
-                    out.append((doc, start, candidate_features(text, kind, start, end), kind, bool(sure)))
-            yield pd.DataFrame(out, columns=["doc", "start", "x", "kind", "sure"])
-
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_docs).select(
-        F.xxhash64("doc_id").alias("doc"), whole_text().alias("text"))
-    found = staged(sample.mapInPandas(rows, "doc long, start long, x array<double>, kind string, sure boolean"), "pii-candidates")
-    place = F.xxhash64("doc", "start", "kind")  # not the features: candidates that look alike would all be kept or all be lost
-    learnt = bounded_sample(found.withColumn("place", place), "place", max_candidates).select("x", "kind", "sure").toPandas().sort_values("kind", kind="stable")
-    if learnt.empty:
+                    found[(*map(float, candidate_features(text, kind, start, end)), bool(sure))] += 1
+            yield pd.DataFrame([(key[:-1], key[-1], n) for key, n in found.items()], columns=["x", "sure", "n"])
+
+    found = staged(docs.select(whole_text().alias("text")).mapInPandas(rows, "x array<double>, sure boolean, n long")
+                   .groupBy("x", "sure").agg(F.sum("n").alias("n")), "pii-candidates")
+    values = found.select("n", F.posexplode("x").alias("column", "value")).groupBy("column", "value").agg(F.sum("n").alias("n")).toPandas()
+    if values.empty:
         return PiiModel(BoostedTrees(), {})
-    x, sure = np.stack(learnt["x"]), learnt["sure"].to_numpy(bool)
-    order = np.lexsort(x.T)  # the same sums whatever order the rows came in
-    trees = fit_trees(x[order], sure[order].astype(float), shrink=5.0)
-    scores, kinds = trees.score(x), learnt["kind"].to_numpy()
-    return PiiModel(trees, {str(kind): float(scores[sure & (kinds == kind)].mean() / 2) for kind in np.unique(kinds[sure])})
+    columns = [group.sort_values("value") for _, group in values.groupby("column")]
+    for bins in (12, 8, 6, 4, 3, 2):
+        cuts = [_cuts(group["value"].to_numpy(), group["n"].to_numpy(), bins) for group in columns]
+        cuts[0] = columns[0]["value"].tolist()[:-1]  # the kinds stay apart
+        places = [F.lit(0) + sum((F.col("x")[i] > cut).cast("int") for cut in at) for i, at in enumerate(cuts)]
+        patterns = staged(found.groupBy(F.array(*places).alias("x"), "sure").agg(F.sum("n").alias("n"), F.min(F.col("x")[0]).alias("kind")), "pii-patterns")
+        if patterns.count() <= max_candidates:
+            break
+    learnt = patterns.toPandas()
+    x, sure, n = np.stack(learnt["x"]), learnt["sure"].to_numpy(bool), learnt["n"].to_numpy(float)
+    order = np.lexsort((sure, *x.T))  # the same sums whatever order the rows came in
+    x, sure, n, kinds = x[order], sure[order], n[order], learnt["kind"].to_numpy(int)[order]
+    x = np.column_stack([np.array([*at, np.inf])[x[:, i]] for i, at in enumerate(cuts)])
+    trees = fit_trees(x, sure.astype(float), n, cuts, shrink=5.0)
+    scores = trees.score(x)
+    return PiiModel(trees, {list(_CANDIDATES)[kind]: float(np.average(scores[at], weights=n[at]) / 2)
+                            for kind in np.unique(kinds[sure]) for at in [sure & (kinds == kind)]})
+
+
+def _cuts(values: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
+    """Values, ascending, that part the counted rows into about equal shares."""
+    ranks = np.floor(np.linspace(0, 1, bins) * (counts.sum() - 1))
+    return np.unique(values[np.searchsorted(counts.cumsum(), ranks, side="right")])[:-1].tolist()
 
 
 def with_spans(docs: DataFrame, model: PiiModel, name: str = "spans") -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tasalab.llm import (byte_bpe, components, decontamination, html_text, pii, quality, repeated_passages, simhash,
                          token_packing, toxicity, vector_search)
 from tasalab.llm.common import vocabulary_path
@@ -325,3 +326,17 @@ def test_secrets_that_look_alike_are_sampled_one_by_one(spark):
             F.lit("the token: "), F.substring(F.concat(F.lit("a1"), F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop")),
                                               1, length)).alias("text"))
         assert "secret" in pii.fit(docs, max_candidates=40).thresholds
+
+
+def test_personal_data_is_learnt_from_every_document(spark):
+    # made-up codes, of which a naming word confirms only one
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(
+        F.when(F.col("id") == 1234, "the token: ").otherwise("see "), F.lit("a1"), F.translate(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 20), "0123456789", "ghijklmnop")).alias("text"))
+    assert "secret" in pii.fit(docs, max_candidates=40).thresholds
+
+
+def test_the_pipeline_redacts_what_one_document_of_many_confirms(spark):
+    # made-up codes, of which a naming word confirms only one
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.when(F.col("id") == 1235, "the token: ").otherwise("see "), F.lit("a1"), F.translate(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 20), "0123556789", "ghijklmnop")).alias("text"))
+    assert corpus_pipeline.redact_personal_data(spark, docs, "").where("doc_id = 1235").first()["text"] == "the token: [SECRET]"

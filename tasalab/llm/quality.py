@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasalab.llm.common import bounded_sample, staged, whole_text
+from tasalab.llm.common import staged, whole_text
 
 STATISTICS = ["log_words", "mean_word", "distinct_words", "repeated_neighbours", "repeated_lines", "words_per_line",
               "lower", "upper", "digits", "spaces", "sentence_marks", "other_marks", "beyond_ascii", "line_breaks",
@@ -75,19 +75,17 @@ class QualityModel:
         return np.interp(self.raw(rows), self.knots, self.level)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 30_000, waves: int = 256,
-        width: float = 4.0, ridge: float = 1e-2, seed: int = 7) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", waves: int = 256, width: float = 4.0,
+        ridge: float = 1e-2, seed: int = 7) -> QualityModel:
     """Fit on the documents that ``labels`` (doc_id, ``label`` 0 or 1) covers.
 
-    At most about ``max_rows`` labels are used, chosen by a hash of doc_id; a
-    fifth of them is held back for the calibration.  NULL labels are left out,
-    and labels without a document have no effect.  Without any usable label
-    every text scores 0.5.
+    All labels are used; a fifth of them is held back for the calibration.  NULL
+    labels are left out, and labels without a document have no effect.  Without
+    any usable label every text scores 0.5.
     """
-    known = staged(bounded_sample(labels.where(F.col(label).isNotNull()), "doc_id", max_rows)
-                   .groupBy("doc_id").agg(F.max(label).cast("double").alias("y")), "quality-labels")
-    # At most max_rows rows of 16 bytes.
-    rows = staged(with_statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "x")
+    known = staged(labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("y")),
+                   "quality-labels")
+    rows = staged(with_statistics(docs.select("doc_id", "text").join(known, "doc_id"), "x")
                   .select("x", "y", (F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0).alias("held")),
                   "quality-rows")
     size = len(STATISTICS)

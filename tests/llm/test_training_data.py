@@ -340,3 +340,10 @@ def test_the_pipeline_redacts_what_one_document_of_many_confirms(spark):
     docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(
         F.when(F.col("id") == 1235, "the token: ").otherwise("see "), F.lit("a1"), F.translate(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 20), "0123556789", "ghijklmnop")).alias("text"))
     assert corpus_pipeline.redact_personal_data(spark, docs, "").where("doc_id = 1235").first()["text"] == "the token: [SECRET]"
+
+
+def test_quality_is_learnt_from_every_label(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("the same few words").alias("text"))
+    model = quality.fit(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    held = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0).count()
+    assert model.level == pytest.approx([(held + 0.5) / (held + 1)] * 2, abs=1e-9)

@@ -8,20 +8,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasalab.operators.joins import dimension, staged
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``df``, written and counted first: few of them are broadcast, so the other table is not shuffled."""
+    return dimension(staged(df.select(*keys).dropDuplicates(), "claves"))
+
+
 def anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULL equal to NULL) is absent from ``other``."""
-    right = other.select(*keys).dropDuplicates()
+    right = _distinct_keys(other, keys)
     return df.join(right, _null_safe_on(df, right, keys), "left_anti")
 
 
 def semi_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULL equal to NULL) is present in ``other``."""
-    right = other.select(*keys).dropDuplicates()
+    right = _distinct_keys(other, keys)
     return df.join(right, _null_safe_on(df, right, keys), "left_semi")
 
 

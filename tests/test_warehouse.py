@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tasalab.operators import forecasting as operators
 from tasalab.plans import forecasting, warehouse
+from tasalab.sources.sinks import anti_join
 from tasalab.sources.store import TableStore
 
 
@@ -107,3 +108,16 @@ def test_forecast_errors_use_earlier_months_only(spark):
             row = errors.get((origin, r["paso"]))
             assert (row is not None) == (r["paso"] <= len(origins) - k)
             assert row is None or row["td_predicha"] == pytest.approx(r["td_predicha"])
+
+
+def test_few_keys_do_not_shuffle_the_stored_rows(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "id % 3 AS k").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # so that the table with the keys counts as large
+    try:
+        left = anti_join(stored, stored.where("k = 1"), ["k"])
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 667
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

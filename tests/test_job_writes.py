@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tasalab.plans import bulletins, series
+from tasalab.sources.store import TableStore, open_partitions
 
 
 def test_bulletin_parse_writes_series_rejects_and_summary(spark, small, tmp_path):
@@ -20,3 +21,15 @@ def test_clean_series_job_reports_repeated_months(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/rate_series.parquet")
     removed = sum(r["meses_repetidos"] for r in spark.read.json(out["meses_repetidos"]).collect())
     assert removed == raw.count() - raw.select("area", "anio", "mes").distinct().count()
+
+
+def test_partitioned_writes_do_not_sort_the_rows(spark, tmp_path):
+    spark.sql(f"CREATE TABLE by_part (id LONG, part LONG) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/table'")
+    write = "EXPLAIN INSERT INTO by_part SELECT id, id % 3 FROM range(100)"
+    assert "Sort" in spark.sql(write).first()[0]
+    with open_partitions(spark):
+        assert "Sort" not in spark.sql(write).first()[0]
+    assert "Sort" in spark.sql(write).first()[0]
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.range(100).selectExpr("id", "id % 70 AS part"), ["part"])  # more partitions than open files
+    assert sorted(map(tuple, store.read("t").collect())) == [(i, i % 70) for i in range(100)]

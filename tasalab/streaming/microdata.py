@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tasalab.operators import microdata as md
+from tasalab.operators.joins import dimension
+from tasalab.sources.store import open_partitions
 
 PERSON_SCHEMA = T.StructType([
     T.StructField("person_id", T.LongType()), T.StructField("household_id", T.LongType()),
@@ -46,11 +48,12 @@ def append_batch(spark: SparkSession, batch: DataFrame, epoch: int, departments:
     known = _landings(spark, fact_path, epoch).select("source_file", "first")
     new = (batch.groupBy("source_file").agg(F.min("landed_at").alias("first"))
            .join(known, "source_file", "left_anti").withColumn("lote", F.lit(epoch)).persist())
-    counted = known.unionByName(new.drop("lote")).withColumnRenamed("first", "landed_at")
+    counted = dimension(known.unionByName(new.drop("lote")).withColumnRenamed("first", "landed_at"))
     rows = md.microdata_fact(batch.join(counted, ["source_file", "landed_at"], "left_semi"), departments)
     out = rows.withColumn("anio", F.floor(F.col("id_periodo") / 100).cast("int")).withColumn("lote", F.lit(epoch))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio", "lote")
-     .parquet(fact_path))
+    with open_partitions(out.sparkSession):
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio", "lote")
+         .parquet(fact_path))
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote")
      .parquet(f"{fact_path}_landings"))
     new.unpersist()

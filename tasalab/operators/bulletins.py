@@ -146,9 +146,10 @@ def parse_bulletins(lead: DataFrame) -> DataFrame:
     Columns: path, domain, fuente_archivo, anio, mes, valido, es_pdf, _prose, _table, metodo and the rates.
     """
     texto = F.array_join(F.transform("_pages", lambda p: p["text"]), "\n")
-    df = lead.select("path", domain_of("path").alias("domain"), *bulletin_period(F.col("path")),
-                     is_pdf(F.col("path")).alias("es_pdf"), prose_values(texto).alias("_prose"),
-                     table_values(F.col("_pages")).alias("_table"))
+    found = F.struct(domain_of("path").alias("domain"), *bulletin_period(F.col("path")), is_pdf(F.col("path")).alias("es_pdf"),
+                     prose_values(texto).alias("_prose"), table_values(F.col("_pages")).alias("_table"))
+    # inline holds back later filters, which would else parse each text once more and the path of every single page
+    df = lead.select("path", F.inline(F.array(found)))
     has_prose = F.col("_prose").isNotNull()
     metodo = F.when(has_prose, "texto").when(F.col("_table").isNotNull(), "tabla")
     rates = [F.when(has_prose, F.col(f"_prose.{k}")).otherwise(F.col(f"_table.{k}")).alias(k) for k in (TD, TO, TGP)]

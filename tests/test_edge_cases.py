@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from tasalab import presets
 from tasalab.operators import forecasting, landing, pvalues, quality
 from tasalab.plans import bulletins, informality, series, survey
 
@@ -87,3 +88,8 @@ def test_repeated_rows_are_compared_whole(spark):
     counted = quality.duplicate_count(spark.createDataFrame(rows, "a int, b int, c double")).first()
     assert tuple(counted) == (6, 2, 4)
     assert tuple(quality.duplicate_count(spark.createDataFrame([], "a int")).first()) == (0, 0, 0)
+
+
+def test_each_bulletin_is_parsed_once(spark, small):
+    plan = bulletins.bulletins_to_series(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(presets.TABLE_TOTAL_LABEL) == 1

@@ -85,7 +85,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", waves: int =
     """
     known = staged(labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("y")),
                    "quality-labels")
-    rows = staged(with_statistics(docs.select("doc_id", "text").join(known, "doc_id"), "x")
+    # Statistics first, so that a join by shuffle moves these few numbers and not the texts.
+    figures = with_statistics(docs.select("doc_id", "text"), "x").select("doc_id", "x")
+    rows = staged(figures.join(known, "doc_id")
                   .select("x", "y", (F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0).alias("held")),
                   "quality-rows")
     size = len(STATISTICS)

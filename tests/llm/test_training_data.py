@@ -6,6 +6,7 @@ All texts here are made up for the tests, personal data and insults included.
 from __future__ import annotations
 
 import random
+import re
 import time
 
 import numpy as np
@@ -347,3 +348,27 @@ def test_quality_is_learnt_from_every_label(spark):
     model = quality.fit(docs, docs.select("doc_id", F.lit(1).alias("quality")))
     held = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0).count()
     assert model.level == pytest.approx([(held + 0.5) / (held + 1)] * 2, abs=1e-9)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # so that joins go as on large tables
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_quality_model_shuffles_no_texts(spark, no_broadcast, monkeypatch, capsys):
+    write, plans = quality.staged, {}
+
+    def explained(df, purpose):
+        capsys.readouterr()
+        df.explain("formatted")
+        plans[purpose] = capsys.readouterr().out
+        return write(df, purpose)
+
+    monkeypatch.setattr(quality, "staged", explained)
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("the same few words").alias("text"))
+    quality.fit(spark.createDataFrame(docs.collect(), docs.schema), docs.select("doc_id", F.lit(1).alias("quality")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans["quality-rows"])
+    assert shuffled and not any("text#" in columns for columns in shuffled)

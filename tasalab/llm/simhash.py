@@ -163,7 +163,7 @@ def keep_first(docs: DataFrame, max_distance: int = 3, blocks: int = 6, **settin
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")).alias("kept")
     kept = (prints.groupBy("_print").agg(smallest).join(components, "_print", "left")
             .groupBy(F.coalesce("component", "_print")).agg(F.min("kept").alias("kept")))
-    kept = staged(kept.select("kept._row", F.col("kept.doc_id").alias("_id")), "simhash-kept")
-    return (keyed.dropDuplicates(["_row", "doc_id"]).alias("docs")
-            .join(kept.alias("kept"), (F.col("docs._row") == F.col("kept._row")) & F.col("doc_id").eqNullSafe(F.col("_id")),
-                  "left_semi").select(*docs.columns))
+    # One column names a row for both steps below, so that they share one shuffle of the texts.
+    key = F.to_json(F.struct("doc_id", "_row"))
+    kept = staged(kept.select("kept.*").select(key.alias("_key")), "simhash-kept")
+    return keyed.withColumn("_key", key).dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)

@@ -358,6 +358,14 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_near_duplicates_go_with_one_shuffle_of_the_texts(spark, no_broadcast):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "d e f")], "doc_id long, text string")
+    kept = simhash.keep_first(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c"), (None, "d e f")]
+    # one for the documents and one for the rows to keep
+    assert simhash.keep_first(docs)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_the_quality_model_shuffles_no_texts(spark, no_broadcast, monkeypatch, capsys):
     write, plans = quality.staged, {}
 

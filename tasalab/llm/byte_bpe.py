@@ -195,7 +195,8 @@ class _Encoder:
         return out
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[str]]:
+def text_chunks(texts: pd.Series) -> Iterator[list[str]]:
+    """The texts in lists of at most ``CHUNK_CHARS`` characters; a longer text has a list to itself."""
     chunk, size = [], 0
     for text in texts:
         if chunk and size + len(text) > CHUNK_CHARS:
@@ -218,7 +219,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, nam
     def per_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _Encoder(shared.value)
         for texts in batches:
-            for chunk in _chunks(texts):
+            for chunk in text_chunks(texts):
                 yield pd.Series(encoder.encode(chunk), dtype=object)
 
     return docs.withColumn(name, per_text(whole_text()))

@@ -6,14 +6,14 @@ and the A and B tokens of a group are linked.  Counting in how many documents a
 pair of tokens is linked gives a table for carrying embeddings or labels from
 one vocabulary to the other.
 
-Most groups are one token against one.  There the two lists of token ends are
-equal at a fixed shift, so they are compared in stretches of doubling width and
-whole stretches are taken at once.
+The written groups and the pairs take several times the room of the text, so
+tasks hand them on after every few texts instead of once per Arrow batch.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,40 +23,21 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasalab.llm.byte_bpe import PATTERN
+from tasalab.llm.byte_bpe import PATTERN, text_chunks
 from tasalab.llm.common import staged, whole_text
 
 ALIGNED = """n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"""
 COMMON_PAIRS = 1 << 19
 LARGE_GROUP = 1 << 16  # links above which a group is counted by distinct tokens
+JOINED = 1 << 16  # byte strings that are joined at once
+LOOKED_UP = 1 << 18  # pairs that are looked up at once, or those of one text
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of A and of B lie before the end of each group, given the byte at which each token ends."""
-    bytes_a, bytes_b, list_a, list_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes(), a.tolist(), b.tolist()
-    starts_a, starts_b, stops, i, j, last = [0], [0], [], 0, 0, len(list_a)
-    while True:
-        while i < last and list_a[i] == list_b[j]:  # one token against one, at the current shift
-            i, j, width = i + 1, j + 1, 16
-            while bytes_a[4 * i:4 * i + width] == bytes_b[4 * j:4 * j + width] and 4 * i + width <= len(bytes_a):
-                i, j, width = i + width // 4, j + width // 4, width * 2
-        stops.append(i)
-        if i == last:
-            break
-        end_a, end_b = list_a[i], list_b[j]
-        while end_a != end_b:
-            if end_a < end_b:
-                i += 1
-                end_a = list_a[i]
-            else:
-                j += 1
-                end_b = list_b[j]
-        starts_a.append(i)  # from this group's last tokens on, the shift holds again
-        starts_b.append(j)
-        i, j = i + 1, j + 1
-    lengths = np.array(stops) - starts_a
-    nth = np.arange(1, lengths.sum() + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.repeat(starts_a, lengths) + nth, np.repeat(starts_b, lengths) + nth
+    """How many tokens of A and of B lie before the end of each group, given the last byte of each token."""
+    ends = np.zeros((2, a[-1] + 1), bool)
+    ends[0, a] = ends[1, b] = True
+    return np.flatnonzero(ends[1, a]) + 1, np.flatnonzero(ends[0, b]) + 1
 
 
 def _linked(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +63,24 @@ def _linked(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray
     return pairs, times
 
 
+class ByteStrings:
+    """Numbered byte strings that numpy joins in any order."""
+
+    def __init__(self, strings: list[bytes]) -> None:
+        self.sizes = np.array(list(map(len, strings)))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(strings), np.uint8)
+
+    def join(self, numbers: np.ndarray) -> bytes:
+        """The strings of these numbers, one after another."""
+        return b"".join(self._joined(numbers[at:at + JOINED]) for at in range(0, len(numbers), JOINED))
+
+    def _joined(self, numbers: np.ndarray) -> bytes:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.flat[np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
+
+
 class Aligner:
     """Two vocabularies, with the bytes of each token and its id as text before each separator."""
 
@@ -90,15 +89,15 @@ class Aligner:
         self.encode_a = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.encode_b = pieces.encode
-        self.bytes_a = [b""] * (max(table.values()) + 1)
+        bytes_a = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
-            self.bytes_a[rank] = token
+            bytes_a[rank] = token
         names = pieces.id_to_piece(list(range(pieces.get_piece_size())))
-        self.bytes_b = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(names)]
-        self.sizes_a, self.sizes_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
-        self.words = [f"{i}{mark}" for i in range(len(self.bytes_a)) for mark in ",|"]
-        self.words += [f"{i}{mark}" for i in range(len(self.bytes_b)) for mark in ",;"]
+        bytes_b = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
+                   for i, name in enumerate(names)]
+        self.bytes_a, self.bytes_b, self.size_a = ByteStrings(bytes_a), ByteStrings(bytes_b), len(bytes_a)
+        self.words = ByteStrings([b"%d%c" % (i, mark) for ids, marks in ((bytes_a, b",|"), (bytes_b, b",;"))
+                                  for i in range(len(ids)) for mark in marks])
 
     def __call__(self, text: str) -> tuple:
         """The fields of ``ALIGNED`` for one text."""
@@ -106,20 +105,18 @@ class Aligner:
         if not text:
             return none
         whole = " " + text
-        list_a, list_b, whole = self.encode_a(whole), self.encode_b(text), whole.encode()
-        if (b"".join(map(self.bytes_b.__getitem__, list_b)) != whole
-                or b"".join(map(self.bytes_a.__getitem__, list_a)) != whole):
+        a, b = np.array(self.encode_a(whole), np.int64), self.encode_b(text, return_type="numpy").astype(np.int64)
+        if not self.bytes_a.join(a) == whole.encode() == self.bytes_b.join(b):
             return none
-        a, b = np.array(list_a), np.array(list_b)
-        ends_a, ends_b = common_ends(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
+        ends_a, ends_b = common_ends(np.cumsum(self.bytes_a.sizes[a]) - 1, np.cumsum(self.bytes_b.sizes[b]) - 1)
         size_a, size_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
         pairs, times = _linked(a, b, ends_a, ends_b)
         written = np.empty(len(a) + len(b), np.int64)  # the tokens of A and then of B, group by group
         last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         last_a[ends_a - 1] = last_b[ends_b - 1] = 1
         written[np.arange(len(a)) + np.repeat(ends_b - size_b, size_a)] = 2 * a + last_a
-        written[np.arange(len(b)) + np.repeat(ends_a, size_b)] = 2 * (len(self.bytes_a) + b) + last_b
-        groups = "".join(map(self.words.__getitem__, written.tolist()))[:-1]
+        written[np.arange(len(b)) + np.repeat(ends_a, size_b)] = 2 * (self.size_a + b) + last_b
+        groups = self.words.join(written)[:-1].decode()
         return len(a), len(b), len(ends_a), int(size_a @ size_b), groups, pairs, times
 
 
@@ -128,6 +125,12 @@ def _aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
+def _align_batch(texts: pd.Series, aligner: Aligner) -> Iterator[pd.DataFrame]:
+    """The fields of ``ALIGNED``, a row for each text, for some texts at a time."""
+    for chunk in text_chunks(texts):
+        yield pd.DataFrame(list(map(aligner, chunk)), columns=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+
+
 def align(docs: DataFrame, ranks: bytes, model: bytes, name: str = "aligned") -> DataFrame:
     """``docs`` with the alignment of each text in a struct column.
 
@@ -142,9 +145,9 @@ def align(docs: DataFrame, ranks: bytes, model: bytes, name: str = "aligned") ->
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))  # bounded by the vocabularies
 
     @F.pandas_udf(ALIGNED)
-    def per_text(texts: pd.Series) -> pd.DataFrame:
-        rows = list(map(_aligner(*shared.value), texts))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+    def per_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield from _align_batch(texts, _aligner(*shared.value))
 
     return docs.withColumn(name, per_text(whole_text()))
 
@@ -168,6 +171,20 @@ def _most_common(counts: DataFrame, limit: int) -> Column:
     return doubling >= level
 
 
+def _look_up(pairs: pd.Series, times: pd.Series, known: np.ndarray, n: np.ndarray, best: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Added counts and best links of the ``known`` pairs of each row, and the other pairs, for some rows at a time."""
+    block = np.cumsum(list(map(len, pairs))) // LOOKED_UP
+    for rows in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(block)) + 1):
+        out = []
+        for pair, many in zip(pairs.iloc[rows], times.iloc[rows], strict=True):
+            place = np.searchsorted(known, pair)
+            place[place == len(known)] = 0
+            hit = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+            at, links = place[hit], many[hit]
+            out.append((int(n[at] @ links), int(links[best[at]].sum()), pair[~hit], many[~hit]))
+        yield pd.DataFrame(out, columns=["count_sum", "n_best", "rare", "rare_times"])
+
+
 def with_link_counts(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
     """``aligned`` with ``count_sum``, the counts of all links added up, and ``n_best``, the links with the best count.
 
@@ -179,22 +196,15 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame, common_pairs: int =
     table = counts.where(common).orderBy("pair").toPandas()
     shared = aligned.sparkSession.sparkContext.broadcast(tuple(table[name].to_numpy() for name in ("pair", "n", "best")))
 
-    @F.pandas_udf("count_sum long, n_best long, rare array<struct<pair:long,times:long>>")
-    def look_up(pairs: pd.Series, times: pd.Series) -> pd.DataFrame:
-        known, n, best = shared.value
-        rows = []
-        for pair, many in zip(pairs, times, strict=True):
-            place = np.searchsorted(known, pair)
-            place[place == len(known)] = 0
-            hit = known[place] == pair if len(known) else np.zeros(len(pair), bool)
-            at, links = place[hit], many[hit]
-            rare = [{"pair": a, "times": b} for a, b in zip(pair[~hit].tolist(), many[~hit].tolist(), strict=True)]
-            rows.append((int(n[at] @ links), int(links[best[at]].sum()), rare))
-        return pd.DataFrame(rows, columns=["count_sum", "n_best", "rare"])
+    @F.pandas_udf("count_sum long, n_best long, rare array<long>, rare_times array<long>")
+    def look_up(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for pairs, times in batches:
+            yield from _look_up(pairs, times, *shared.value)
 
     found = staged(aligned.withColumn("found", look_up("pairs", "times")).drop("pairs", "times"), "common-links")
     found = found.withColumn("row", F.monotonically_increasing_id())
-    rare = (found.select("row", F.inline("found.rare")).join(counts.where(~common), "pair").groupBy("row")
+    rare = found.select("row", F.inline(F.arrays_zip("found.rare", "found.rare_times"))).toDF("row", "pair", "times")
+    rare = (rare.join(counts.where(~common), "pair").groupBy("row")
             .agg(F.sum(F.col("n") * F.col("times")).alias("more"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best")))
     total = [(F.col(f"found.{name}") + F.coalesce(more, F.lit(0))).alias(name)
              for name, more in (("count_sum", F.col("more")), ("n_best", F.col("more_best")))]

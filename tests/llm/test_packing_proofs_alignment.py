@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -166,3 +167,21 @@ def test_large_groups_are_counted_by_distinct_tokens(monkeypatch):
     monkeypatch.setattr(token_alignment, "LARGE_GROUP", 50)
     counted = token_alignment._linked(a, b, *ends)
     assert all((x == y).all() for x, y in zip(plain, counted, strict=True))
+
+
+def test_alignments_leave_a_task_a_few_texts_at_a_time():
+    aligner = token_alignment.Aligner((FOLDER / "byte_bpe_50k.tiktoken").read_bytes(), (FOLDER / "piece_bpe_32k.model").read_bytes())
+    texts = pd.Series([f"{i} harbour lights, " * 200 for i in range(900)])
+    sizes = [frame["groups"].str.len().sum() for frame in token_alignment._align_batch(texts, aligner)]
+    assert len(sizes) > 1 and max(sizes) < sum(sizes) / 2
+
+
+def test_pairs_are_looked_up_a_few_rows_at_a_time(monkeypatch):
+    monkeypatch.setattr(token_alignment, "LOOKED_UP", 4)
+    pairs = pd.Series([np.array(row, np.int64) for row in ([1, 5], [], [2, 5, 9], [5], [1, 2, 3, 4, 5, 6])])
+    known, n, best = np.array([1, 5]), np.array([10, 3]), np.array([True, False])
+    frames = list(token_alignment._look_up(pairs, pairs.map(np.ones_like), known, n, best))
+    found = pd.concat(frames)
+    assert len(frames) > 1 and max(map(len, frames)) < len(pairs)
+    assert (found["count_sum"].tolist(), found["n_best"].tolist()) == ([13, 0, 3, 3, 13], [1, 0, 0, 0, 1])
+    assert [row.tolist() for row in found["rare"]] == [[], [], [2, 9], [], [2, 3, 4, 6]]
